@@ -18,7 +18,7 @@ matching keys and overwrites just those partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from skyfold.operators.staging import STAGE_FORECASTS_SQL, STAGE_OBSERVATIONS_SQL
 from skyfold.sources import tables
@@ -167,3 +167,60 @@ from (
   from ({STAGE_FORECASTS_SQL})
 ) where rn = 1
 """
+
+
+def batch_hour(ts_col: str = "pg_loaded_at") -> Column:
+    return F.date_trunc("hour", F.col(ts_col))
+
+
+def replay_report(stg_observations: DataFrame) -> DataFrame:
+    """What an hour-by-hour replay of the loads does to the observation history.
+
+    Per load hour: ``new_rows`` staged rows arrive, and the history then holds
+    one row per distinct key seen so far, so ``history_rows`` is the running
+    count of keys by the hour of their first load.  Computed in aggregates;
+    only the per-hour series (one row per load hour) is ordered.
+    """
+    per_hour = stg_observations.groupBy(batch_hour().alias("batch_hour")).agg(F.count(F.lit(1)).alias("new_rows"))
+    first_seen = (
+        stg_observations.groupBy(*OBS_KEY).agg(F.min(batch_hour()).alias("batch_hour"))
+        .groupBy("batch_hour").agg(F.count(F.lit(1)).alias("added"))
+    )
+    running = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        per_hour.join(first_seen, "batch_hour", "left")
+        .select("batch_hour", "new_rows",
+                F.sum(F.coalesce("added", F.lit(0))).over(running).cast("bigint").alias("history_rows"))
+    )
+
+
+REPLAY_LOG_SCHEMA = "batch_hour timestamp, new_rows bigint, history_rows bigint"
+
+
+def replay_batches(spark: SparkSession, stg_observations: DataFrame, history_path: str, log_path: str,
+                   max_batches: int | None = None) -> DataFrame:
+    """Replay the loads hour by hour into the history table, committing after each batch.
+
+    Each batch runs the incremental upsert; its hour is then appended to the
+    replay log.  A restart reads the log and resumes at the first hour not in
+    it.  ``max_batches`` stops after that many batches (a planned pause).
+    Returns the log.
+    """
+    hours = sorted(r[0] for r in stg_observations.select(batch_hour().alias("h")).distinct().collect())
+    done = set()
+    if tables.exists(spark, log_path):
+        done = {r[0] for r in spark.read.schema(REPLAY_LOG_SCHEMA).parquet(log_path).select("batch_hour").collect()}
+    ran = 0
+    for h in hours:
+        if h in done:
+            continue
+        if max_batches is not None and ran >= max_batches:
+            break
+        batch = stg_observations.where(batch_hour() == F.lit(h))
+        _upsert(spark, batch, history_path, observation_history, OBS_KEY, OBS_COLUMNS,
+                         OBS_PARTITION, "observation_dt", full_refresh=False)
+        new_rows = batch.count()
+        size = spark.read.parquet(history_path).count()
+        spark.createDataFrame([(h, new_rows, size)], REPLAY_LOG_SCHEMA).write.mode("append").parquet(log_path)
+        ran += 1
+    return spark.read.schema(REPLAY_LOG_SCHEMA).parquet(log_path)

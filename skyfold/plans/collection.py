@@ -37,12 +37,14 @@ def run_payload_rejection_summary(spark: SparkSession, base_dir: str) -> DataFra
     return payloads.payload_rejection_summary(Inputs(spark, base_dir).api_payloads)
 
 
-def ingest(spark: SparkSession, api_payloads: DataFrame, landing_dir: str, quarantine_dir: str) -> DataFrame:
+def ingest(spark: SparkSession, api_payloads: DataFrame, landing_dir: str,
+           quarantine_dir: str) -> tuple[DataFrame, int]:
     """Validate payloads, quarantine rejects and append new landing documents.
 
     The payloads are validated once and the result written under the work
     folder, so the flatten, explode and quarantine writes read that copy.
-    Returns one row per distinct payload (status and documents landed).
+    Returns one row per distinct payload (status and documents it carries) and
+    the number of documents newly appended to the landing tables.
     """
     checked = tables.materialize(spark, payloads.with_rejection(api_payloads).drop("v"), "checked-payloads")
     checked = checked.withColumn("v", F.try_parse_json("body"))
@@ -52,10 +54,11 @@ def ingest(spark: SparkSession, api_payloads: DataFrame, landing_dir: str, quara
         rejected = rejected.join(spark.read.parquet(quarantine_dir).select("payload_id"), "payload_id", "left_anti")
     tables.append(tables.materialize(spark, rejected, "quarantine-batch"), quarantine_dir)
     steps = payloads.explode_forecast_rows(checked)
-    landing.append_new_documents(spark, landing.observation_documents(payloads.flatten_observation_rows(checked)),
-                                 f"{landing_dir}/current_weather")
-    landing.append_new_documents(spark, landing.forecast_documents(steps), f"{landing_dir}/forecasts")
-    return payloads.ingest_outcome(checked, steps)
+    landed = landing.append_new_documents(
+        spark, landing.observation_documents(payloads.flatten_observation_rows(checked)),
+        f"{landing_dir}/current_weather")
+    landed += landing.append_new_documents(spark, landing.forecast_documents(steps), f"{landing_dir}/forecasts")
+    return payloads.ingest_outcome(checked, steps), landed
 
 
 def run_ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,8 +69,8 @@ def run_ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     i = Inputs(spark, base_dir)
     run = new_run_dir(spark, "ingest")
-    first = tables.materialize(spark, ingest(spark, i.api_payloads, f"{run}/landing", f"{run}/quarantine"),
-                               "ingest-outcome")
+    outcome, _ = ingest(spark, i.api_payloads, f"{run}/landing", f"{run}/quarantine")
+    first = tables.materialize(spark, outcome, "ingest-outcome")
     ingest(spark, i.api_payloads, f"{run}/landing", f"{run}/quarantine")
     return first
 

@@ -89,13 +89,13 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: s
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     remove_own_folder(spark, staging)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -106,4 +106,4 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """
     path = new_run_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -83,3 +83,8 @@ def assert_same(df: DataFrame, con, sql: str, columns_only: bool = False) -> int
             f"rows differ: spark {len(srows)} duckdb {len(drows)}\nspark only: {only_s}\nduckdb only: {only_d}"
         )
     return len(srows)
+
+
+def rows_of(df: DataFrame) -> Counter:
+    """The rows of a frame as a multiset, with times as epoch numbers."""
+    return Counter(tuple(_norm(v) for v in r) for r in _spark_rows(df))

@@ -85,6 +85,7 @@ def test_ingest_is_idempotent(spark, tmp_path):
     land, quarantine = str(tmp_path / "landing"), str(tmp_path / "quarantine")
     collection.ingest(spark, df, land, quarantine)
     counts = [spark.read.parquet(f"{land}/{t}").count() for t in ("current_weather", "forecasts")]
-    collection.ingest(spark, df.unionByName(df), land, quarantine)
+    _, again = collection.ingest(spark, df.unionByName(df), land, quarantine)
+    assert again == 0
     assert [spark.read.parquet(f"{land}/{t}").count() for t in ("current_weather", "forecasts")] == counts
     assert spark.read.parquet(f"{land}/current_weather").select("_id").distinct().count() == counts[0]
