@@ -69,6 +69,24 @@ def _norm(v):
     return v
 
 
+def _coarse(r):
+    return tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else str(v)) for v in r)
+
+
+def _close(a: list[tuple], b: list[tuple]) -> bool:
+    """Same rows when floats may differ in the last places (summation order)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(sorted(a, key=_coarse), sorted(b, key=_coarse)):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def assert_same(df: DataFrame, con, sql: str, columns_only: bool = False) -> int:
     """Assert the Spark frame and the DuckDB statement return the same rows."""
     names, drows = _duck_rows(con, sql)
@@ -76,7 +94,7 @@ def assert_same(df: DataFrame, con, sql: str, columns_only: bool = False) -> int
     srows = _spark_rows(df)
     s = Counter(tuple(_norm(v) for v in r) for r in srows)
     d = Counter(tuple(_norm(v) for v in r) for r in drows)
-    if s != d:
+    if s != d and not _close(srows, drows):
         only_s = list((s - d).elements())[:5]
         only_d = list((d - s).elements())[:5]
         raise AssertionError(
