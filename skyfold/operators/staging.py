@@ -109,3 +109,138 @@ select
   timezone('UTC', loaded_at) as pg_loaded_at
 from raw_forecasts
 """
+
+
+# Time fields of each raw document kind, and the typed fields staging converts.
+TIME_FIELDS = {"observation": ("dt", "collected_ts"), "forecast": ("forecast_dt", "collection_dt")}
+CAST_FIELDS = {
+    "observation": (("dt", "time"), ("collected_ts", "time"), ("temp", "decimal"), ("feels_like", "decimal"),
+                    ("pressure", "int"), ("humidity", "int")),
+    "forecast": (("forecast_dt", "time"), ("collection_dt", "time"), ("temp", "decimal"), ("humidity", "int")),
+}
+
+
+def _fields_long(parsed: DataFrame, fields) -> DataFrame:
+    """One row per (raw_id, field) with the field's text (null when missing)."""
+    d = F.col("d")
+    return parsed.select(
+        F.col("id").alias("raw_id"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), d[f].alias("text")) for f in fields])).alias("x"),
+    ).select("raw_id", "x.field", "x.text")
+
+
+def parse_document_times(raw_current_weather: DataFrame, raw_forecasts: DataFrame) -> DataFrame:
+    """Every time field of every raw document: its text, the form it was written in and its value."""
+    from skyfold.functions.columns import time_form
+
+    rows = _fields_long(parse_observation_docs(raw_current_weather), TIME_FIELDS["observation"]).unionByName(
+        _fields_long(parse_forecast_docs(raw_forecasts), TIME_FIELDS["forecast"]))
+    return rows.select("raw_id", "field", "text", time_form(F.col("text")).alias("form"),
+                       flexible_timestamp(F.col("text")).alias("ts"))
+
+
+def _converted(text, kind: str):
+    if kind == "time":
+        return flexible_timestamp(text)
+    if kind == "decimal":
+        return text_to_decimal(text)
+    return text_to_int(text)
+
+
+def stage_cast_failures(raw_current_weather: DataFrame, raw_forecasts: DataFrame) -> DataFrame:
+    """Raw fields that are present and non-null but that staging turns into null."""
+    from skyfold.functions.columns import is_digits
+
+    parts = []
+    for source, raw, parse in (("observation", raw_current_weather, parse_observation_docs),
+                               ("forecast", raw_forecasts, parse_forecast_docs)):
+        d = F.col("d")
+        fields = CAST_FIELDS[source]
+        failed = parse(raw).select(
+            F.col("id").alias("raw_id"),
+            F.explode(F.array(*[
+                F.struct(F.lit(f).alias("field"), d[f].alias("text"),
+                         (d[f].isNotNull() & _converted(d[f], kind).isNull()
+                          & ~(is_digits(d[f]) if kind == "time" else F.lit(False))).alias("failed"))
+                for f, kind in fields])).alias("x"),
+        ).where(F.col("x.failed")).select(F.lit(source).alias("source"), "raw_id", "x.field", "x.text")
+        parts.append(failed)
+    return parts[0].unionByName(parts[1])
+
+
+def canonical_city_names(raw_current_weather: DataFrame, raw_forecasts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every distinct city spelling in the raw documents resolved against the city list and its aliases.
+
+    A spelling matches a city when its lower-cased text equals the city's name
+    or an alias lower-cased; several matches take the smallest ``city_id``.
+    Unmatched spellings keep their text and get a null id.
+    """
+    from skyfold.operators.serving import city_lookup
+
+    spellings = (
+        parse_observation_docs(raw_current_weather).select(F.col("d.city").alias("raw_city"))
+        .unionByName(parse_forecast_docs(raw_forecasts).select(F.col("d.city").alias("raw_city")))
+        .where(F.col("raw_city").isNotNull())
+        .groupBy("raw_city").agg(F.count(F.lit(1)).alias("documents"))
+    )
+    names = cities.select("city_id", F.col("city").alias("name"))
+    resolved = city_lookup(cities).join(names, "city_id")
+    return (
+        spellings.join(resolved, F.lower(spellings["raw_city"]) == resolved["spelling"], "left")
+        .select("raw_city", F.coalesce("name", "raw_city").alias("city"), "city_id", "documents")
+    )
+
+
+def _time_sql(text: str) -> str:
+    return (f"case when regexp_full_match({text}, '[0-9]+') then timezone('UTC', to_timestamp(cast({text} as bigint)))"
+            f" else timezone('UTC', try_cast({text} as timestamptz)) end")
+
+
+def _form_sql(text: str) -> str:
+    return (f"case when {text} is null then 'missing' when regexp_full_match({text}, '[0-9]+') then 'epoch' "
+            f"when try_cast({text} as timestamptz) is not null then 'text' else 'unreadable' end")
+
+
+def _parse_times_sql() -> str:
+    parts = []
+    for source, table in (("observation", "raw_current_weather"), ("forecast", "raw_forecasts")):
+        for f in TIME_FIELDS[source]:
+            t = f"json_extract_string(doc, '$.{f}')"
+            parts.append(f"select id as raw_id, '{f}' as field, {t} as text, {_form_sql(t)} as form, "
+                         f"{_time_sql(t)} as ts from {table}")
+    return "\nunion all\n".join(parts)
+
+
+def _cast_failures_sql() -> str:
+    parts = []
+    for source, table in (("observation", "raw_current_weather"), ("forecast", "raw_forecasts")):
+        for f, kind in CAST_FIELDS[source]:
+            t = f"json_extract_string(doc, '$.{f}')"
+            if kind == "time":
+                bad = f"not regexp_full_match({t}, '[0-9]+') and try_cast({t} as timestamptz) is null"
+            elif kind == "decimal":
+                bad = f"try_cast({t} as decimal(18,6)) is null"
+            else:
+                bad = f"not regexp_full_match({t}, '[+-]?[0-9]+')"
+            parts.append(f"select '{source}' as source, id as raw_id, '{f}' as field, {t} as text from {table} "
+                         f"where {t} is not null and {bad}")
+    return "\nunion all\n".join(parts)
+
+
+PARSE_DOCUMENT_TIMES_SQL = _parse_times_sql()
+STAGE_CAST_FAILURES_SQL = _cast_failures_sql()
+
+CANONICAL_CITY_NAMES_SQL = """
+with spellings as (
+  select raw_city, count(*) as documents from (
+    select json_extract_string(doc, '$.city') as raw_city from raw_current_weather
+    union all select json_extract_string(doc, '$.city') from raw_forecasts
+  ) where raw_city is not null group by all
+), lookup as (
+  select lower(s) as spelling, min(city_id) as city_id
+  from (select city_id, unnest(list_prepend(city, coalesce(aliases, []))) as s from cities)
+  where s is not null group by all
+)
+select sp.raw_city, coalesce(c.city, sp.raw_city) as city, l.city_id, sp.documents
+from spellings sp left join lookup l on lower(sp.raw_city) = l.spelling left join cities c on c.city_id = l.city_id
+"""
