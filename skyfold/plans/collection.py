@@ -101,3 +101,21 @@ def run_load_raw_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = new_run_dir(spark, "warehouse")
     seed_raw_tables(spark, i, wh)
     return load_raw_documents(spark, i.current_weather, i.forecasts, wh, i.landing_as_of)
+
+
+# DuckDB statement of the load at the default landing run time (3-hour window).
+def _load_raw_sql() -> str:
+    from skyfold.runtime import LANDING_AS_OF_SQL as AS_OF
+
+    parts = []
+    for target, landing, col in (("raw_current_weather", "current_weather", "collected_ts"),
+                                 ("raw_forecasts", "forecasts", "collection_dt")):
+        parts.append(f"""
+select '{target}' as target, (select count(*) from {target}) as existing,
+       count(*) filter (where r.id is null) as inserted, count(*) filter (where r.id is not null) as skipped
+from {landing} l left join {target} r on r.id = l._id
+where timezone('UTC', l.{col}) >= {AS_OF} - interval 3 hour""")
+    return "\nunion all\n".join(parts)
+
+
+LOAD_RAW_DOCUMENTS_SQL = _load_raw_sql()

@@ -25,23 +25,32 @@ _PARTIALS = "partials"
 
 
 class _BatchLog:
-    """Committed batch ids and their greatest event time, read from the partials once per run."""
+    """Committed batch ids and their greatest event time, read from the partials once per run.
+
+    Times are kept as epoch microseconds: event times may lie beyond the
+    years a Python datetime can hold.
+    """
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark, self.path = spark, f"{state}/{_PARTIALS}"
         rows = []
         if tables.exists(spark, self.path):
-            rows = spark.read.parquet(self.path).groupBy("batch_id").agg(F.max("max_event").alias("m")).collect()
+            rows = (spark.read.parquet(self.path).groupBy("batch_id")
+                    .agg(F.max(F.unix_micros("max_event")).alias("m")).collect())
         self.events = {r.batch_id: r.m for r in rows}
 
     def latest(self):
         return max((t for t in self.events.values() if t is not None), default=None)
 
 
-def watermark(spark: SparkSession, state: str, lateness: _dt.timedelta = LATENESS):
-    """The current watermark: greatest event time committed so far minus the lateness (None before any)."""
+def _micros(d: _dt.timedelta) -> int:
+    return (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
+
+
+def watermark_micros(spark: SparkSession, state: str, lateness: _dt.timedelta = LATENESS):
+    """The current watermark in epoch microseconds: greatest committed event time minus the lateness."""
     latest = _BatchLog(spark, state).latest()
-    return None if latest is None else latest - lateness
+    return None if latest is None else latest - _micros(lateness)
 
 
 def add_batch(spark: SparkSession, staged: DataFrame, batch_id: int, state: str, log: _BatchLog | None = None,
@@ -57,9 +66,9 @@ def add_batch(spark: SparkSession, staged: DataFrame, batch_id: int, state: str,
     if batch_id in log.events:
         return
     latest = log.latest()
-    wm = None if latest is None else latest - lateness
+    wm = None if latest is None else latest - _micros(lateness)
     rows = staged.where(F.col("observation_dt").isNotNull())
-    kept = F.lit(True) if wm is None else F.col("observation_dt") >= F.lit(wm)
+    kept = F.lit(True) if wm is None else F.unix_micros("observation_dt") >= F.lit(wm)
     t = F.when(kept, F.col("temp"))
     partial = rows.groupBy(F.to_date("observation_dt").alias("stat_date"), "city").agg(
         F.sum(t).alias("temp_sum"), F.count(t).alias("temp_count"), F.min(t).alias("min_temp"),
@@ -67,7 +76,7 @@ def add_batch(spark: SparkSession, staged: DataFrame, batch_id: int, state: str,
         F.max("observation_dt").alias("max_event"),
     ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     seen = Observation(f"daily-stats-{batch_id}")
-    tables.append(partial.observe(seen, F.max("max_event").alias("m")), log.path)
+    tables.append(partial.observe(seen, F.max(F.unix_micros("max_event")).alias("m")), log.path)
     newest = seen.get.get("m")
     log.events[batch_id] = max([x for x in (newest, latest) if x is not None], default=None)
 

@@ -68,3 +68,19 @@ def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "payload_id string, pos int, kind string, city string, event_time bigint, "
                                          "temp double, collected_ts timestamp")
     return spark.read.parquet(path).select(*DOCUMENT_COLUMNS)
+
+
+# DuckDB statement of the final landed documents: every flattened observation
+# and exploded forecast step of the accepted payloads.
+def _documents_sql() -> str:
+    from skyfold.sources.payloads import EXPLODE_FORECASTS_SQL, FLATTEN_OBSERVATIONS_SQL
+
+    return f"""
+select payload_id, 0 as pos, 'observation' as kind, city, dt as event_time, temp, collected_ts
+from ({FLATTEN_OBSERVATIONS_SQL})
+union all
+select payload_id, pos, 'forecast', city, forecast_dt, temp, collection_dt from ({EXPLODE_FORECASTS_SQL})
+"""
+
+
+STREAM_INGEST_PAYLOADS_SQL = _documents_sql()

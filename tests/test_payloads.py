@@ -20,6 +20,7 @@ CASES = [
     ("ingest_summary", collection.run_ingest_summary, P.INGEST_SUMMARY_SQL),
     ("payload_rejection_summary", collection.run_payload_rejection_summary, P.PAYLOAD_REJECTION_SUMMARY_SQL),
     ("ingest_payloads", collection.run_ingest_payloads, P.INGEST_PAYLOADS_SQL),
+    ("load_raw_documents", collection.run_load_raw_documents, collection.LOAD_RAW_DOCUMENTS_SQL),
 ]
 
 

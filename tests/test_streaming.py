@@ -30,6 +30,14 @@ def test_stream_ingest_equals_batch(spark):
     assert rows_of(got) == rows_of(_expected_documents(Inputs(spark, base).api_payloads))
 
 
+def test_stream_ingest_matches_statement(spark):
+    from skyfold.streaming.ingest import STREAM_INGEST_PAYLOADS_SQL
+    from tests.oracle import assert_same, duck
+
+    base = data_dir("sf0.01")
+    assert_same(streams.run_stream_ingest_payloads(spark, base), duck(base), STREAM_INGEST_PAYLOADS_SQL)
+
+
 def test_stream_ingest_restart_and_redelivery(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     p = i.api_payloads
