@@ -31,12 +31,28 @@ SIGMAS = 3.0
 
 def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min_history: int = MIN_HISTORY,
           sigmas: float = SIGMAS) -> DataFrame:
-    """Add ``mean``, ``stddev`` and ``is_anomaly`` to a dense ``keys..., day, value`` frame."""
-    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(-lookback, -1)
-    v = F.col("value")
-    mean, sd, n = F.avg(v).over(w), F.stddev_samp(v).over(w), F.count(v).over(w)
-    scored = series.select(*keys, "day", v.cast("double").alias("value"), mean.alias("mean"), sd.alias("stddev"),
-                           n.alias("_n"))
+    """Add ``mean``, ``stddev`` and ``is_anomaly`` to a dense ``keys..., day, value`` frame.
+
+    The preceding values are ``lag(value, 1..lookback)`` over one sort per
+    series; mean and two-pass sample deviation are plain arithmetic on them,
+    so no per-row frame is re-aggregated.  A history whose values are all
+    equal has deviation exactly 0.
+    """
+    w = Window.partitionBy(*keys).orderBy("day")
+    v = F.col("value").cast("double")
+    lagged = series.select(*keys, "day", v.alias("value"),
+                           *[F.lag(v, k).over(w).alias(f"_l{k}") for k in range(1, lookback + 1)])
+    prev = [F.col(f"_l{k}") for k in range(1, lookback + 1)]
+    n = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in prev), F.lit(0))
+    total = sum((F.coalesce(x, F.lit(0.0)) for x in prev), F.lit(0.0))
+    mean = F.when(n > 0, total / n)
+    lo, hi = F.least(*prev), F.greatest(*prev)
+    squares = sum((F.when(x.isNotNull(), (x - F.col("mean")) * (x - F.col("mean"))).otherwise(0.0) for x in prev),
+                  F.lit(0.0))
+    sd = F.when(n > 1, F.when(F.col("_lo") == F.col("_hi"), F.lit(0.0)).otherwise(F.sqrt(squares / (n - 1))))
+    scored = lagged.select(*keys, "day", "value", *prev, mean.alias("mean"), n.alias("_n"), lo.alias("_lo"),
+                           hi.alias("_hi"))
+    scored = scored.select(*keys, "day", "value", "mean", sd.alias("stddev"), "_n")
     flag = (
         F.when(F.col("value").isNull() | (F.col("_n") < min_history), F.lit(False))
         .when(F.col("stddev") == 0, F.col("value") != F.col("mean"))
@@ -56,8 +72,15 @@ def calendar(first_day: Column, as_of: _dt.datetime) -> Column:
 
 
 def _dense(daily: DataFrame, keys: list[str], first: DataFrame, as_of: _dt.datetime, fill) -> DataFrame:
-    """Join per-day values onto each series' calendar; missing days take ``fill``."""
-    days = first.select(*keys, F.explode(calendar(F.col("first_day"), as_of)).alias("day"))
+    """Join per-day values onto each series' calendar; missing days take ``fill``.
+
+    The series list is small and adaptive execution would leave it in one
+    partition, so it is spread round-robin over the shuffle width first: the
+    calendar rows are generated and joined by many tasks, and the scoring
+    window's shuffle sizes its partitions by the rows generated.
+    """
+    width = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = first.repartition(width).select(*keys, F.explode(calendar(F.col("first_day"), as_of)).alias("day"))
     vals = daily.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("day").alias("_day"),
                         F.col("value").alias("_value"))
     cond = F.col("day") == F.col("_day")
