@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyfold.operators import history, staging
 from skyfold.runtime import landing_as_of, warehouse_as_of
 from skyfold.session import configure
-from skyfold.sources.tables import read_input
+from skyfold.sources.tables import read_input, spread_for_parsing
 
 
 class Inputs:
@@ -25,11 +25,11 @@ class Inputs:
 
     @cached_property
     def raw_current_weather(self) -> DataFrame:
-        return self.table("raw_current_weather")
+        return spread_for_parsing(self.table("raw_current_weather"))
 
     @cached_property
     def raw_forecasts(self) -> DataFrame:
-        return self.table("raw_forecasts")
+        return spread_for_parsing(self.table("raw_forecasts"))
 
     @cached_property
     def current_weather(self) -> DataFrame:
@@ -41,7 +41,7 @@ class Inputs:
 
     @cached_property
     def api_payloads(self) -> DataFrame:
-        return self.table("api_payloads")
+        return spread_for_parsing(self.table("api_payloads"))
 
     @cached_property
     def cities(self) -> DataFrame:

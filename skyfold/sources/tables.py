@@ -28,6 +28,20 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{base_dir}/{name}.parquet")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before per-row parsing when the scan is too narrow.
+
+    A table stored as few large row groups is scanned by few tasks; parsing
+    its JSON text there would leave most cores idle.  When the scan has fewer
+    partitions than the default parallelism, rows are redistributed
+    round-robin first; a scan that is already wide is returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
