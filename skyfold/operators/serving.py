@@ -39,13 +39,15 @@ def collection_stats(current_weather: DataFrame, forecasts: DataFrame, as_of: _d
     """
     since = as_of - _dt.timedelta(hours=hours)
     recent = F.when(F.col("collected_ts") >= F.lit(since), F.col("temp").cast("decimal(18,6)"))
-    cw = current_weather.agg(
-        F.count(F.lit(1)).alias("current_weather_count"),
-        F.round(F.avg(recent), 2).cast("double").alias("avg_temp_24h"),
+    rows = current_weather.select(F.lit(1).alias("cw"), F.lit(None).cast("int").alias("fc"), recent.alias("t"))
+    rows = rows.unionByName(forecasts.select(F.lit(None).cast("int").alias("cw"), F.lit(1).alias("fc"),
+                                             F.lit(None).cast("decimal(18,6)").alias("t")))
+    return rows.agg(
+        F.count("cw").alias("current_weather_count"),
+        F.count("fc").alias("forecasts_count"),
+        F.round(F.avg("t"), 2).cast("double").alias("avg_temp_24h"),
+        F.lit(hours).cast("int").alias("hours"),
     )
-    fc = forecasts.agg(F.count(F.lit(1)).alias("forecasts_count"))
-    return cw.crossJoin(fc).select(
-        "current_weather_count", "forecasts_count", "avg_temp_24h", F.lit(hours).cast("int").alias("hours"))
 
 
 def latest_observation(current_weather: DataFrame) -> DataFrame:
