@@ -38,6 +38,12 @@ PAIR_COLUMNS = (
 def verify_forecast_points(forecasts: DataFrame, current_weather: DataFrame,
                            window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Forecast steps paired with the first observation of their city within the window, with point errors."""
+    return pair_forecasts(forecasts, current_weather, window_seconds).select(*PAIR_COLUMNS)
+
+
+def pair_forecasts(forecasts: DataFrame, current_weather: DataFrame,
+                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The verified pairs with both conditions kept (``forecast_condition``, ``observed_condition``)."""
     obs = (
         current_weather.where(F.col("city").isNotNull() & F.col("dt").isNotNull())
         .select(canonical_city(F.col("city")).alias("city"), "dt", "_id", "temp", "humidity", "pressure",
@@ -80,6 +86,8 @@ def verify_forecast_points(forecasts: DataFrame, current_weather: DataFrame,
         F.col("pressure").alias("pressure_forecast"),
         (F.col("pressure") - F.col("m.pressure")).alias("pressure_error"),
         (F.col("weather_main") == F.col("m.weather_main")).alias("weather_match"),
+        F.col("weather_main").alias("forecast_condition"),
+        F.col("m.weather_main").alias("observed_condition"),
     )
 
 
@@ -98,6 +106,33 @@ def accuracy_by_lead_time(pairs: DataFrame) -> DataFrame:
     )
 
 
+def condition_confusion(pairs: DataFrame) -> DataFrame:
+    """Per lead time, how often each forecast condition met each observed condition.
+
+    ``share`` is the fraction of the lead time's pairs with that forecast
+    condition; null conditions are their own value.
+    """
+    lead = lead_hours(pairs).alias("lead_hours")
+    counts = pairs.groupBy(lead, "forecast_condition", "observed_condition").agg(F.count(F.lit(1)).alias("pairs"))
+    totals = pairs.groupBy(lead_hours(pairs).alias("lead_hours"), "forecast_condition").agg(
+        F.count(F.lit(1)).alias("_total"))
+    on = (counts["lead_hours"] == totals["lead_hours"]) & counts["forecast_condition"].eqNullSafe(
+        totals["forecast_condition"])
+    return counts.join(totals, on).select(
+        counts["lead_hours"], counts["forecast_condition"], "observed_condition", "pairs",
+        (F.col("pairs") / F.col("_total")).alias("share"))
+
+
+def skill_by_issue_hour(pairs: DataFrame) -> DataFrame:
+    """Per city and UTC hour of issue: pairs, mean absolute temperature error and bias."""
+    hour = (F.floor(F.col("collection_dt") / 3600) % 24).cast("int")
+    return pairs.groupBy("city", hour.alias("issue_hour")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("temp_absolute_error").alias("mae"),
+        F.avg("temp_error").alias("bias"),
+    )
+
+
 # Relative rank error of the quantile sketch: 1/accuracy, far inside the 1% allowed.
 QUANTILE_ACCURACY = 10000
 
@@ -170,6 +205,23 @@ m as (
 select * exclude (rn) from m where rn = 1
 """
 
+CONDITION_CONFUSION_SQL = f"""
+with p as (select cast(floor((forecast_dt - collection_dt) / 10800) * 3 as int) as lead_hours,
+                  forecast_condition, observed_condition
+           from ({VERIFY_FORECAST_POINTS_SQL.replace("as weather_match,", "as weather_match, "
+                                                      "f.weather_main as forecast_condition, "
+                                                      "o.weather_main as observed_condition,")}))
+select lead_hours, forecast_condition, observed_condition, count(*) as pairs,
+       count(*) / sum(count(*)) over (partition by lead_hours, forecast_condition) as share
+from p group by lead_hours, forecast_condition, observed_condition
+"""
+
+SKILL_BY_ISSUE_HOUR_SQL = f"""
+select city, cast(floor(collection_dt / 3600) % 24 as int) as issue_hour, count(*) as pairs,
+       avg(temp_absolute_error) as mae, avg(temp_error) as bias
+from ({VERIFY_FORECAST_POINTS_SQL}) group by all
+"""
+
 ACCURACY_BY_LEAD_TIME_SQL = f"""
 select city, cast(floor((forecast_dt - collection_dt) / 10800) * 3 as int) as lead_hours,
        count(*) as pairs, avg(temp_absolute_error) as mae, avg(temp_error) as bias,

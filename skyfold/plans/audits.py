@@ -68,3 +68,15 @@ def run_approx_distinct_documents_per_day(spark: SparkSession, base_dir: str) ->
 def run_daily_temperature_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate daily temperature percentiles per city."""
     return audit.daily_temperature_percentiles(Inputs(spark, base_dir).observation_history)
+
+
+def run_condition_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast versus observed condition counts per lead time."""
+    i = Inputs(spark, base_dir)
+    return verification.condition_confusion(verification.pair_forecasts(i.forecasts, i.current_weather))
+
+
+def run_skill_by_issue_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast skill per city and UTC hour of issue."""
+    i = Inputs(spark, base_dir)
+    return verification.skill_by_issue_hour(verification.verify_forecast_points(i.forecasts, i.current_weather))

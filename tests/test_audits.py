@@ -25,6 +25,8 @@ CASES = [
     ("late_document_audit", audits.run_late_document_audit, audit.LATE_DOCUMENT_AUDIT_SQL),
     ("reconcile_landing_raw", audits.run_reconcile_landing_raw, audit.RECONCILE_LANDING_RAW_SQL),
     ("duplicate_observation_keys", audits.run_duplicate_observation_keys, audit.DUPLICATE_OBSERVATION_KEYS_SQL),
+    ("condition_confusion", audits.run_condition_confusion, verification.CONDITION_CONFUSION_SQL),
+    ("skill_by_issue_hour", audits.run_skill_by_issue_hour, verification.SKILL_BY_ISSUE_HOUR_SQL),
 ]
 
 
