@@ -18,9 +18,10 @@ matching keys and overwrites just those partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from skyfold.operators.staging import STAGE_FORECASTS_SQL, STAGE_OBSERVATIONS_SQL
+from skyfold.schemas import FORECAST_HISTORY, OBSERVATION_HISTORY
 from skyfold.sources import tables
 
 OBS_KEY = ("city", "observation_dt")
@@ -106,7 +107,8 @@ def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, colum
         rows = build(staged).withColumn(part_col, partition_value(part_src))
         tables.replace_table(spark, rows, path, partition_by=part_col)
         return {"mode": "full", "new_rows": None}
-    target = spark.read.parquet(path)
+    schema = OBSERVATION_HISTORY if part_col == OBS_PARTITION else FORECAST_HISTORY
+    target = spark.read.schema(T.StructType(schema.fields + [T.StructField(part_col, T.StringType())])).parquet(path)
     mark = target.agg(F.max("loaded_at")).first()[0]
     new = build(after_high_water_mark(staged, mark)).withColumn(part_col, partition_value(part_src))
     new = tables.materialize(spark, new, "upsert-batch")

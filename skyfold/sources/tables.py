@@ -36,10 +36,12 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     partitions than the default parallelism, rows are redistributed
     round-robin first; a scan that is already wide is returned unchanged.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < parallelism
+    except Exception:
+        return df
+    return df.repartition(parallelism) if narrow else df
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,8 +98,15 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: s
     """Rebuild a table from ``df`` and return a reader of the new contents.
 
     ``df`` is computed into a staging folder of this run first; the table is
-    overwritten from the staged files only after that succeeded.
+    overwritten from the staged files only after that succeeded.  A table
+    that does not exist yet is written directly: there is nothing to protect.
     """
+    if not exists(spark, path):
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     staging = new_run_dir(spark, "staging")
     writer = df.write.mode("overwrite")
     if partition_by:
