@@ -31,8 +31,13 @@ def parse_forecast_docs(raw: DataFrame) -> DataFrame:
     return raw.select("id", F.from_json("doc", RAW_FORECAST_DOC).alias("d"), "loaded_at")
 
 
-def stage_observations(raw_current_weather: DataFrame) -> DataFrame:
-    """Typed observations, one row per raw envelope (11 columns)."""
+def stage_observations(raw_current_weather: DataFrame, flat_fallback: bool = True) -> DataFrame:
+    """Typed observations, one row per raw envelope (11 columns).
+
+    The condition is the first element of the nested ``weather`` array, else
+    the flat ``weather_main`` field; ``flat_fallback=False`` reads the nested
+    array only.
+    """
     d = F.col("d")
     return parse_observation_docs(raw_current_weather).select(
         F.col("id").alias("raw_id"),
@@ -43,14 +48,14 @@ def stage_observations(raw_current_weather: DataFrame) -> DataFrame:
         text_to_decimal(d["feels_like"]).alias("feels_like"),
         text_to_int(d["pressure"]).alias("pressure"),
         text_to_int(d["humidity"]).alias("humidity"),
-        first_condition(d["weather"], d["weather_main"]).alias("weather_main"),
+        first_condition(d["weather"], d["weather_main"] if flat_fallback else None).alias("weather_main"),
         flexible_timestamp(d["collected_ts"]).alias("mongo_collection_ts"),
         F.col("loaded_at").alias("pg_loaded_at"),
     )
 
 
-def stage_forecasts(raw_forecasts: DataFrame) -> DataFrame:
-    """Typed forecast steps, one row per raw envelope (9 columns)."""
+def stage_forecasts(raw_forecasts: DataFrame, flat_fallback: bool = True) -> DataFrame:
+    """Typed forecast steps, one row per raw envelope (9 columns); conditions as in ``stage_observations``."""
     d = F.col("d")
     return parse_forecast_docs(raw_forecasts).select(
         F.col("id").alias("raw_id"),
@@ -60,7 +65,7 @@ def stage_forecasts(raw_forecasts: DataFrame) -> DataFrame:
         flexible_timestamp(d["collection_dt"]).alias("mongo_collection_ts"),
         text_to_decimal(d["temp"]).alias("temp"),
         text_to_int(d["humidity"]).alias("humidity"),
-        first_condition(d["weather"], d["weather_main"]).alias("forecast_weather_main"),
+        first_condition(d["weather"], d["weather_main"] if flat_fallback else None).alias("forecast_weather_main"),
         F.col("loaded_at").alias("pg_loaded_at"),
     )
 

@@ -90,3 +90,21 @@ def test_ingest_is_idempotent(spark, tmp_path):
     assert again == 0
     assert [spark.read.parquet(f"{land}/{t}").count() for t in ("current_weather", "forecasts")] == counts
     assert spark.read.parquet(f"{land}/current_weather").select("_id").distinct().count() == counts[0]
+
+
+def test_raw_load_first_write_wins(spark, tmp_path):
+    from skyfold.schemas import CURRENT_WEATHER
+    from skyfold.sources import landing
+
+    def doc(temp):
+        return spark.createDataFrame([dict({f.name: None for f in CURRENT_WEATHER.fields}, _id="a", temp=temp,
+                                           collected_ts=T0)], CURRENT_WEATHER)
+
+    path = str(tmp_path / "raw")
+    first = landing.load_raw(spark, doc(1.0), path, T0)
+    second = landing.load_raw(spark, doc(2.0), path, T0 + dt.timedelta(hours=1))
+    assert (first["inserted"], second["existing"], second["inserted"], second["skipped"]) == (1, 1, 0, 1)
+    rows = spark.read.parquet(path).collect()
+    assert len(rows) == 1 and json.loads(rows[0].doc)["temp"] == 1.0 and rows[0].loaded_at == T0
+    assert json.loads(rows[0].doc)["collected_ts"] == "2025-11-01 12:00:00.000000"
+    assert "created_at" in json.loads(rows[0].doc)

@@ -51,3 +51,9 @@ def test_condition_prefers_nested_then_flat(spark):
          ("d", '{"weather": []}', dt.datetime(2025, 1, 1))], "id string, doc string, loaded_at timestamp")
     got = {r.raw_id: r.weather_main for r in staging.stage_observations(raw).collect()}
     assert got == {"a": "Rain", "b": "Snow", "c": "Fog", "d": None}
+
+
+def test_condition_nested_only(spark):
+    raw = spark.createDataFrame([("a", '{"weather_main": "Rain"}', dt.datetime(2025, 1, 1))],
+                                "id string, doc string, loaded_at timestamp")
+    assert staging.stage_observations(raw, flat_fallback=False).first().weather_main is None
