@@ -29,13 +29,19 @@ ACCURACY_COLUMNS = (
 )
 
 
+def day_of(ts: str, zone: str | None = None) -> Column:
+    """The calendar day of a timestamp: UTC by default, or the local day in ``zone``."""
+    c = F.col(ts)
+    return F.to_date(c if zone is None else F.from_utc_timestamp(c, zone))
+
+
 def mean_of(c: str) -> Column:
     """Mean of the non-null values as double: ``sum / count`` (null when none)."""
     return F.sum(c).cast("double") / F.count(c)
 
 
 def daily_stats(observation_history: DataFrame, as_of: _dt.datetime,
-                since: _dt.datetime | None = None) -> DataFrame:
+                since: _dt.datetime | None = None, zone: str | None = None) -> DataFrame:
     """Mean, minimum, maximum temperature and row count per UTC date and city.
 
     ``records_count`` counts rows with a null temperature too.  ``since``
@@ -45,7 +51,7 @@ def daily_stats(observation_history: DataFrame, as_of: _dt.datetime,
     if since is not None:
         h = h.where(F.col("observation_dt") >= F.lit(since))
     return (
-        h.groupBy(F.to_date("observation_dt").alias("stat_date"), "city")
+        h.groupBy(day_of("observation_dt", zone).alias("stat_date"), "city")
         .agg(
             mean_of("temp").alias("avg_temp"),
             F.min("temp").alias("min_temp"),
@@ -57,11 +63,11 @@ def daily_stats(observation_history: DataFrame, as_of: _dt.datetime,
 
 
 def daily_actuals(observation_history: DataFrame, as_of: _dt.datetime,
-                  lookback_days: int = ACCURACY_LOOKBACK_DAYS) -> DataFrame:
+                  lookback_days: int = ACCURACY_LOOKBACK_DAYS, zone: str | None = None) -> DataFrame:
     """Observed daily mean, maximum and minimum temperature per city over the lookback."""
     return (
         observation_history.where(F.col("observation_dt") >= F.lit(day_start(as_of, lookback_days)))
-        .groupBy("city", F.to_date("observation_dt").alias("weather_date"))
+        .groupBy("city", day_of("observation_dt", zone).alias("weather_date"))
         .agg(
             mean_of("temp").alias("actual_avg_temp"),
             F.max("temp").alias("actual_max_temp"),
@@ -71,14 +77,14 @@ def daily_actuals(observation_history: DataFrame, as_of: _dt.datetime,
 
 
 def daily_forecasts(forecast_history: DataFrame, as_of: _dt.datetime,
-                    lookback_days: int = ACCURACY_LOOKBACK_DAYS) -> DataFrame:
+                    lookback_days: int = ACCURACY_LOOKBACK_DAYS, zone: str | None = None) -> DataFrame:
     """Forecast daily mean, maximum, minimum and count per city and valid date.
 
     Every issue and lead time counts alike (the pooled forecast of the day).
     """
     return (
         forecast_history.where(F.col("forecast_timestamp") >= F.lit(day_start(as_of, lookback_days)))
-        .groupBy("city", F.to_date("forecast_timestamp").alias("forecast_date"))
+        .groupBy("city", day_of("forecast_timestamp", zone).alias("forecast_date"))
         .agg(
             mean_of("temp").alias("forecast_avg_temp"),
             F.max("temp").alias("forecast_max_temp"),
@@ -89,15 +95,17 @@ def daily_forecasts(forecast_history: DataFrame, as_of: _dt.datetime,
 
 
 def forecast_accuracy(observation_history: DataFrame, forecast_history: DataFrame,
-                      as_of: _dt.datetime, lookback_days: int = ACCURACY_LOOKBACK_DAYS) -> DataFrame:
+                      as_of: _dt.datetime, lookback_days: int = ACCURACY_LOOKBACK_DAYS,
+                      zone: str | None = None) -> DataFrame:
     """How far the pooled daily forecast was from the observed daily statistics.
 
     A full outer join of daily actuals and daily forecasts on (city, date);
     null cities never match, so they stay one-sided.  Rows whose coalesced
     date is null are dropped.  Percent error divides by the signed actual.
+    Days are UTC unless ``zone`` names another time zone.
     """
-    a = daily_actuals(observation_history, as_of, lookback_days).alias("a")
-    f = daily_forecasts(forecast_history, as_of, lookback_days).alias("f")
+    a = daily_actuals(observation_history, as_of, lookback_days, zone).alias("a")
+    f = daily_forecasts(forecast_history, as_of, lookback_days, zone).alias("f")
     joined = a.join(
         f, (F.col("a.city") == F.col("f.city")) & (F.col("a.weather_date") == F.col("f.forecast_date")), "full_outer"
     )

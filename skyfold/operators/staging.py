@@ -31,15 +31,36 @@ def parse_forecast_docs(raw: DataFrame) -> DataFrame:
     return raw.select("id", F.from_json("doc", RAW_FORECAST_DOC).alias("d"), "loaded_at")
 
 
-def stage_observations(raw_current_weather: DataFrame, flat_fallback: bool = True) -> DataFrame:
+def _fail_on_lost_fields(parsed: DataFrame, typed: list, fields: dict[str, str]) -> DataFrame:
+    """Project ``typed`` and fail the query on the first present field its conversion turned into null."""
+    d = F.col("d")
+    out = parsed.select(*typed, *[d[src].alias(f"_src_{src}") for src in fields.values()])
+    lost = None
+    for name, src in fields.items():
+        c = F.col(f"_src_{src}").isNotNull() & F.col(name).isNull()
+        lost = c if lost is None else lost | c
+    message = F.concat(F.lit("staging cannot convert a field of raw document "), F.col("raw_id"))
+    out = out.where(F.coalesce(F.when(lost, F.raise_error(message)).cast("boolean"), F.lit(True)))
+    return out.drop(*[f"_src_{src}" for src in fields.values()])
+
+
+OBSERVATION_TYPED_FIELDS = {"observation_dt": "dt", "mongo_collection_ts": "collected_ts", "temp": "temp",
+                            "feels_like": "feels_like", "pressure": "pressure", "humidity": "humidity"}
+FORECAST_TYPED_FIELDS = {"forecast_timestamp": "forecast_dt", "mongo_collection_ts": "collection_dt",
+                         "temp": "temp", "humidity": "humidity"}
+
+
+def stage_observations(raw_current_weather: DataFrame, flat_fallback: bool = True, strict: bool = False
+                       ) -> DataFrame:
     """Typed observations, one row per raw envelope (11 columns).
 
     The condition is the first element of the nested ``weather`` array, else
     the flat ``weather_main`` field; ``flat_fallback=False`` reads the nested
-    array only.
+    array only.  Unconvertible fields become null; with ``strict=True`` the
+    query fails on the first one instead.
     """
     d = F.col("d")
-    return parse_observation_docs(raw_current_weather).select(
+    typed = [
         F.col("id").alias("raw_id"),
         canonical_city(d["city"]).alias("city"),
         d["country"].alias("country"),
@@ -51,13 +72,17 @@ def stage_observations(raw_current_weather: DataFrame, flat_fallback: bool = Tru
         first_condition(d["weather"], d["weather_main"] if flat_fallback else None).alias("weather_main"),
         flexible_timestamp(d["collected_ts"]).alias("mongo_collection_ts"),
         F.col("loaded_at").alias("pg_loaded_at"),
-    )
+    ]
+    parsed = parse_observation_docs(raw_current_weather)
+    if strict:
+        return _fail_on_lost_fields(parsed, typed, OBSERVATION_TYPED_FIELDS)
+    return parsed.select(*typed)
 
 
-def stage_forecasts(raw_forecasts: DataFrame, flat_fallback: bool = True) -> DataFrame:
-    """Typed forecast steps, one row per raw envelope (9 columns); conditions as in ``stage_observations``."""
+def stage_forecasts(raw_forecasts: DataFrame, flat_fallback: bool = True, strict: bool = False) -> DataFrame:
+    """Typed forecast steps, one row per raw envelope (9 columns); options as in ``stage_observations``."""
     d = F.col("d")
-    return parse_forecast_docs(raw_forecasts).select(
+    typed = [
         F.col("id").alias("raw_id"),
         canonical_city(d["city"]).alias("city"),
         d["country"].alias("country"),
@@ -67,7 +92,11 @@ def stage_forecasts(raw_forecasts: DataFrame, flat_fallback: bool = True) -> Dat
         text_to_int(d["humidity"]).alias("humidity"),
         first_condition(d["weather"], d["weather_main"] if flat_fallback else None).alias("forecast_weather_main"),
         F.col("loaded_at").alias("pg_loaded_at"),
-    )
+    ]
+    parsed = parse_forecast_docs(raw_forecasts)
+    if strict:
+        return _fail_on_lost_fields(parsed, typed, FORECAST_TYPED_FIELDS)
+    return parsed.select(*typed)
 
 
 # DuckDB statements of the staging rules over the raw tables, used by the tests

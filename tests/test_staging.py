@@ -57,3 +57,28 @@ def test_condition_nested_only(spark):
     raw = spark.createDataFrame([("a", '{"weather_main": "Rain"}', dt.datetime(2025, 1, 1))],
                                 "id string, doc string, loaded_at timestamp")
     assert staging.stage_observations(raw, flat_fallback=False).first().weather_main is None
+
+
+def test_strict_staging_fails_on_lost_fields(spark):
+    # Made-up raw envelopes for the test.
+    good = spark.createDataFrame([("a", '{"dt": 1762000000, "humidity": 66}', dt.datetime(2025, 1, 1))],
+                                 "id string, doc string, loaded_at timestamp")
+    assert staging.stage_observations(good, strict=True).count() == 1
+    bad = spark.createDataFrame([("b", '{"dt": 1762000000, "humidity": 66.0}', dt.datetime(2025, 1, 1))],
+                                "id string, doc string, loaded_at timestamp")
+    assert staging.stage_observations(bad).first().humidity is None
+    with pytest.raises(Exception, match="cannot convert"):
+        staging.stage_observations(bad, strict=True).collect()
+
+
+def test_local_day_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from skyfold.operators import marts
+
+    h = spark.createDataFrame([("X", dt.datetime(2025, 1, 1, 23, 30), 1.0)],
+                              "city string, observation_dt timestamp, temp double").withColumn(
+        "temp", F.col("temp").cast("decimal(18,6)"))
+    as_of = dt.datetime(2025, 1, 3)
+    assert marts.daily_stats(h, as_of).first().stat_date == dt.date(2025, 1, 1)
+    assert marts.daily_stats(h, as_of, zone="Europe/Kaliningrad").first().stat_date == dt.date(2025, 1, 2)
