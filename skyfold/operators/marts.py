@@ -10,8 +10,9 @@ computed as double.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from skyfold.functions.columns import absolute_error, day_start, percent_error
 from skyfold.operators.history import FORECAST_HISTORY_SQL, OBSERVATION_HISTORY_SQL
@@ -156,10 +157,10 @@ def append_accuracy(spark: SparkSession, observation_history: DataFrame, forecas
         if log.where(F.col("calculated_at") == F.lit(as_of).cast("timestamp")).limit(1).count():
             return 0
         acc = acc.where(F.col("accuracy_date") >= F.lit(as_of.date() - _dt.timedelta(days=append_days)))
-    acc = tables.materialize(spark, acc.withColumn("accuracy_day", F.col("accuracy_date").cast("string")),
-                             "accuracy-snapshot")
-    tables.append(acc, path, partition_by="accuracy_day")
-    return acc.count()
+    written = Observation(f"accuracy-snapshot-{uuid.uuid4().hex[:8]}")
+    acc = acc.withColumn("accuracy_day", F.col("accuracy_date").cast("string"))
+    tables.append(acc.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by="accuracy_day")
+    return written.get["rows"]
 
 
 def latest_accuracy(log: DataFrame) -> DataFrame:
