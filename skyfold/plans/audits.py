@@ -80,3 +80,10 @@ def run_skill_by_issue_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast skill per city and UTC hour of issue."""
     i = Inputs(spark, base_dir)
     return verification.skill_by_issue_hour(verification.verify_forecast_points(i.forecasts, i.current_weather))
+
+
+def run_collection_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from observation to collection per city and day, from accepted responses."""
+    from skyfold.sources import payloads
+
+    return audit.collection_latency(payloads.flatten_observations(Inputs(spark, base_dir).api_payloads))

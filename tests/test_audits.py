@@ -27,6 +27,7 @@ CASES = [
     ("duplicate_observation_keys", audits.run_duplicate_observation_keys, audit.DUPLICATE_OBSERVATION_KEYS_SQL),
     ("condition_confusion", audits.run_condition_confusion, verification.CONDITION_CONFUSION_SQL),
     ("skill_by_issue_hour", audits.run_skill_by_issue_hour, verification.SKILL_BY_ISSUE_HOUR_SQL),
+    ("collection_latency", audits.run_collection_latency, audit.COLLECTION_LATENCY_SQL),
 ]
 
 
