@@ -126,13 +126,14 @@ def stale_cities(cities: DataFrame, current_weather: DataFrame, as_of: _dt.datet
                  max_age_hours: float = 3) -> DataFrame:
     """Active cities whose newest observation at or before ``as_of`` is older than the threshold, or absent."""
     lookup = city_lookup(cities)
-    last = (
+    # One row per spelling before the join, so a hot city's rows are combined map-side.
+    by_spelling = (
         current_weather.where(F.col("collected_ts") <= F.lit(as_of))
-        .select(F.lower("city").alias("spelling"), "collected_ts")
-        .join(lookup, "spelling")
-        .groupBy("city_id")
+        .groupBy(F.lower("city").alias("spelling"))
         .agg(F.max("collected_ts").alias("last_collected"))
     )
+    last = by_spelling.join(lookup, "spelling").groupBy("city_id").agg(
+        F.max("last_collected").alias("last_collected"))
     cutoff = as_of - _dt.timedelta(hours=max_age_hours)
     age = (F.lit(as_of).cast("timestamp").cast("double") - F.col("last_collected").cast("double")) / 3600.0
     return (
