@@ -9,7 +9,6 @@ all of them and the result is unpivoted into one row per rule.  Key rules
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 

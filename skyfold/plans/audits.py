@@ -87,3 +87,9 @@ def run_collection_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     from skyfold.sources import payloads
 
     return audit.collection_latency(payloads.flatten_observations(Inputs(spark, base_dir).api_payloads))
+
+
+def run_load_lag_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from collection to raw load per source and hour of loading."""
+    i = Inputs(spark, base_dir)
+    return audit.load_lag_by_hour(i.stg_observations, i.stg_forecasts)

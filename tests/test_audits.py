@@ -28,6 +28,7 @@ CASES = [
     ("condition_confusion", audits.run_condition_confusion, verification.CONDITION_CONFUSION_SQL),
     ("skill_by_issue_hour", audits.run_skill_by_issue_hour, verification.SKILL_BY_ISSUE_HOUR_SQL),
     ("collection_latency", audits.run_collection_latency, audit.COLLECTION_LATENCY_SQL),
+    ("load_lag_by_hour", audits.run_load_lag_by_hour, audit.LOAD_LAG_BY_HOUR_SQL),
 ]
 
 
