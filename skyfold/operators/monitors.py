@@ -276,6 +276,27 @@ def schema_drift(raw_current_weather: DataFrame, raw_forecasts: DataFrame) -> Da
         one("forecast", raw_forecasts, FORECAST_DOC_KEYS))
 
 
+def schema_changes(df: DataFrame, baseline) -> DataFrame:
+    """Columns of a model added, removed or retyped against its declared schema (metadata only).
+
+    One row per changed column: ``column_name``, ``status`` ('added',
+    'removed', 'retyped'), ``expected`` and ``actual`` type names.
+    """
+    expected = {f.name: f.dataType.simpleString() for f in baseline.fields}
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    rows = []
+    for name in list(expected) + [n for n in actual if n not in expected]:
+        e, a = expected.get(name), actual.get(name)
+        if e is None:
+            rows.append((name, "added", None, a))
+        elif a is None:
+            rows.append((name, "removed", e, None))
+        elif e != a:
+            rows.append((name, "retyped", e, a))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, status string, expected string, actual string")
+
+
 def _series_text(*cols: str) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 

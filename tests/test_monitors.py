@@ -71,3 +71,13 @@ def test_freshness_sees_a_load_gap(spark):
                     & (F.col("loaded_at") < F.lit(dt.datetime(2025, 1, 10, 15)))))
     got = monitors.freshness_anomalies(gap, gap.limit(0), dt.datetime(2025, 1, 12, 12)).where("is_anomaly").collect()
     assert [(r.model, r.day.day) for r in got] == [("ods_weather_history", 10)]
+
+
+def test_schema_changes_against_declared_schema(spark):
+    from skyfold.schemas import OBSERVATION_HISTORY
+
+    h = _history(spark, [1]).drop("weather_main").withColumn("humidity", F.col("humidity").cast("string")) \
+        .withColumn("source", F.lit("x"))
+    got = {(r.column_name, r.status) for r in monitors.schema_changes(h, OBSERVATION_HISTORY).collect()}
+    assert got == {("weather_main", "removed"), ("humidity", "retyped"), ("source", "added")}
+    assert monitors.schema_changes(_history(spark, [1]), OBSERVATION_HISTORY).count() == 0
