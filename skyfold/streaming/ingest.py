@@ -31,8 +31,14 @@ def landed_documents(checked: DataFrame) -> DataFrame:
     return docs.withColumn("_id", payloads.document_id(F.col("payload_id"), F.col("pos")))
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
-    """Validate one micro-batch, quarantine rejects and append unseen documents."""
+def ingest_batch(spark: SparkSession, batch: DataFrame, out_dir: str, raw_dir: str | None = None) -> None:
+    """Validate one micro-batch, quarantine rejects and append unseen documents.
+
+    With ``raw_dir``, the batch's documents are also loaded into the raw
+    tables there (insert-only, first write wins), stamped with the batch's
+    latest request time, so the raw layer follows the stream without the
+    overlapping extract windows.
+    """
     checked = tables.materialize(spark, payloads.with_rejection(batch).drop("v"), "stream-checked")
     checked = checked.withColumn("v", F.try_parse_json("body"))
     rejects = checked.where(F.col("reason").isNotNull()).select(
@@ -41,22 +47,30 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     if tables.exists(spark, q):
         rejects = rejects.join(spark.read.parquet(q).select("payload_id"), "payload_id", "left_anti")
     tables.append(rejects, q)
-    landing.append_new_documents(spark, landing.observation_documents(payloads.flatten_observation_rows(checked)),
-                                 f"{out_dir}/current_weather")
-    landing.append_new_documents(spark, landing.forecast_documents(payloads.explode_forecast_rows(checked)),
-                                 f"{out_dir}/forecasts")
+    obs_docs = landing.observation_documents(payloads.flatten_observation_rows(checked))
+    fc_docs = landing.forecast_documents(payloads.explode_forecast_rows(checked))
+    landing.append_new_documents(spark, obs_docs, f"{out_dir}/current_weather")
+    landing.append_new_documents(spark, fc_docs, f"{out_dir}/forecasts")
     landing.append_new_documents(spark, landed_documents(checked), f"{out_dir}/documents")
+    if raw_dir is not None:
+        loaded_at = checked.agg(F.max("requested_at")).first()[0]
+        if loaded_at is not None:
+            landing.load_raw(spark, obs_docs, f"{raw_dir}/raw_current_weather", loaded_at)
+            landing.load_raw(spark, fc_docs, f"{raw_dir}/raw_forecasts", loaded_at)
 
 
 def stream_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest every response file available under ``source``; returns the landed documents so far."""
+                  max_files_per_trigger: int | None = None, raw_dir: str | None = None) -> DataFrame:
+    """Ingest every response file available under ``source``; returns the landed documents so far.
+
+    ``raw_dir``, when given, also receives raw envelopes of every landed document.
+    """
     stream = (
         read_stream(spark, source, API_PAYLOADS, max_files_per_trigger)
         .withWatermark("requested_at", DEDUP_HORIZON)
         .dropDuplicatesWithinWatermark(["payload_id"])
     )
-    writer = stream.writeStream.foreachBatch(lambda df, _: ingest_batch(spark, df, out_dir)) \
+    writer = stream.writeStream.foreachBatch(lambda df, _: ingest_batch(spark, df, out_dir, raw_dir)) \
         .option("checkpointLocation", checkpoint)
     run_available(writer)
     return read_documents(spark, out_dir)

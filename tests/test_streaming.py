@@ -79,3 +79,19 @@ def test_latest_per_city_ignores_arrival_order(spark):
     cw.where(F.unix_micros("collected_ts") <= mid).write.mode("append").parquet(f"{run}/inbox")
     got = latest.stream_latest_per_city(spark, f"{run}/inbox", f"{run}/served", f"{run}/ck")
     assert rows_of(got) == rows_of(serving.latest_observation_per_city(cw))
+
+
+def test_stream_ingest_feeds_the_raw_layer(spark):
+    from skyfold.operators import staging
+    from skyfold.schemas import RAW
+
+    i = Inputs(spark, data_dir("sf0.001"))
+    run = new_run_dir(spark, "test-stream-raw")
+    i.api_payloads.write.mode("append").parquet(f"{run}/inbox")
+    ingest.stream_ingest(spark, f"{run}/inbox", f"{run}/out", f"{run}/ck", raw_dir=f"{run}/raw")
+    raw = spark.read.schema(RAW).parquet(f"{run}/raw/raw_current_weather")
+    landed = spark.read.parquet(f"{run}/out/current_weather")
+    assert raw.count() == landed.count() > 0
+    staged = staging.stage_observations(raw).select("raw_id", "temp").collect()
+    by_id = {r._id: r.temp for r in landed.select("_id", "temp").collect()}
+    assert all((r.temp is None and by_id[r.raw_id] is None) or float(r.temp) == by_id[r.raw_id] for r in staged)
