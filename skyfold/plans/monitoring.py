@@ -56,10 +56,14 @@ def run_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_anomaly_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All flagged anomalies with severities, written once and returned."""
+    """All flagged anomalies with severities, written once and returned.
+
+    The observation history feeds five monitors, so it is written once and
+    read back; the forecast history feeds one and stays a plan.
+    """
     i = Inputs(spark, base_dir)
     obs = _history(i)
-    fc = materialize(spark, i.forecast_history, "forecast-history")
+    fc = i.forecast_history
     as_of = i.warehouse_as_of
     report = monitors.anomaly_report(
         monitors.volume_anomalies(obs, as_of),
