@@ -116,3 +116,27 @@ def test_hourly_run_rerun_writes_nothing(spark):
     again = {r.step: r.rows_written for r in runs.hourly_collection_run(spark, wh, i.api_payloads, as_of).collect()}
     assert again == first
     assert spark.read.parquet(f"{wh}/raw_current_weather").count() == raw_before
+
+
+def test_hourly_run_resumes_at_the_unfinished_step(spark, monkeypatch):
+    i = Inputs(spark, data_dir("sf0.001"))
+    from skyfold.session import new_run_dir
+
+    wh = new_run_dir(spark, "test-warehouse")
+    runs.seed_warehouse(i, wh, ("current_weather", "forecasts", "raw_current_weather", "raw_forecasts"))
+    as_of = i.api_payloads.agg(F.max("requested_at")).first()[0]
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped during transform")
+
+    real_transform = runs.transform
+    monkeypatch.setattr(runs, "transform", stop)
+    with pytest.raises(RuntimeError):
+        runs.hourly_collection_run(spark, wh, i.api_payloads, as_of)
+    landed = spark.read.parquet(f"{wh}/current_weather").count()
+    raw = spark.read.parquet(f"{wh}/raw_current_weather").count()
+    monkeypatch.setattr(runs, "transform", real_transform)
+    steps = {r.step: r.rows_written for r in runs.hourly_collection_run(spark, wh, i.api_payloads, as_of).collect()}
+    assert set(steps) == {"ingest", "load", "transform"}
+    assert spark.read.parquet(f"{wh}/current_weather").count() == landed
+    assert spark.read.parquet(f"{wh}/raw_current_weather").count() == raw
