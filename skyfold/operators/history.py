@@ -100,6 +100,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: tuple[str, ...]) -> Co
     return cond
 
 
+def read_partitions(table: DataFrame, part_col: str, labels: list) -> DataFrame:
+    """Rows of the given partition labels only; the filter prunes the scan to those folders."""
+    keep = F.col(part_col).isin([v for v in labels if v is not None])
+    if None in labels:
+        keep = keep | F.col(part_col).isNull()
+    return table.where(keep)
+
+
 def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, columns, part_col, part_src,
             full_refresh: bool) -> dict:
     """Shared incremental step; returns counts of what it did."""
@@ -115,10 +123,7 @@ def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, colum
     touched = [r[0] for r in new.select(part_col).distinct().collect()]
     if not touched:
         return {"mode": "incremental", "new_rows": 0}
-    in_touched = F.col(part_col).isin([d for d in touched if d is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(part_col).isNull()
-    old = target.where(in_touched)
+    old = read_partitions(target, part_col, touched)
     kept = old.join(new, _null_safe_on(old, new, key), "left_anti")
     merged = kept.select(*columns, part_col).unionByName(new.select(*columns, part_col))
     merged = tables.materialize(spark, merged, "upsert-merged")

@@ -47,3 +47,21 @@ def test_time_window_is_pushed_to_the_scan(spark, run, column):
 def test_staging_reads_only_needed_columns(spark):
     plan = _plan(warehouse.run_daily_stats(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<id:string,doc:string,loaded_at:timestamp>" in plan
+
+
+def test_incremental_upsert_reads_only_touched_partitions(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from skyfold.operators import history
+    from skyfold.plans.inputs import Inputs
+    from skyfold.schemas import OBSERVATION_HISTORY
+
+    i = Inputs(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "h")
+    history.upsert_observations(spark, i.stg_observations, path)
+    schema = T.StructType(OBSERVATION_HISTORY.fields + [T.StructField(history.OBS_PARTITION, T.StringType())])
+    table = spark.read.schema(schema).parquet(path)
+    picked = history.read_partitions(table, history.OBS_PARTITION, ["2025-11-02"])
+    plan = _plan(picked)
+    assert "PartitionFilters: [" in plan and "observation_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert picked.count() == table.where("observation_date = '2025-11-02'").count() > 0
