@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyfold.llm import byte_bpe, fingerprints, hidden_markov, host_rules, mixing, personal_data, warc
+from skyfold.llm import byte_bpe, fingerprints, hidden_markov, host_rules, mixing, near_duplicates, personal_data, warc
 from skyfold.llm.columns import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -56,3 +56,8 @@ def run_archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages written as web archives and read back."""
     records = warc.archive_pages(read_table(spark, base_dir, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents linked by at least 85 % shared runs of three words."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85)
