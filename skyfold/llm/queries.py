@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyfold.llm import byte_bpe, fingerprints, hidden_markov, host_rules, mixing, near_duplicates, personal_data, warc
+from skyfold.llm import (
+    byte_bpe, fingerprints, hidden_markov, host_rules, mixing, near_duplicates, passage_dedup, personal_data, suffix_dedup, warc)
 from skyfold.llm.columns import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -61,3 +62,13 @@ def run_archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents linked by at least 85 % shared runs of three words."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85)
+
+
+def run_remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that occur elsewhere."""
+    return suffix_dedup.remove_repeated_strings(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def run_remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without passages of 50 words that an earlier one has."""
+    return passage_dedup.remove_repeated_passages(read_table(spark, base_dir, "documents")).drop("kept_text")
