@@ -28,6 +28,8 @@ OBS_KEY = ("city", "observation_dt")
 FC_KEY = ("city", "forecast_timestamp", "mongo_collection_ts")
 OBS_PARTITION = "observation_date"
 FC_PARTITION = "forecast_date"
+#: Columns that decide between copies loaded at the same time; stored, but not part of the history's rows.
+OBS_TIES = ("mongo_collection_ts", "raw_id")
 OBS_COLUMNS = ("city", "observation_dt", "temp", "humidity", "weather_main", "loaded_at")
 FC_COLUMNS = (
     "raw_id", "city", "country", "forecast_timestamp", "mongo_collection_ts", "temp",
@@ -50,8 +52,11 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...], order: tuple[str, ...],
     return df.groupBy(*key).agg(best).select(*key, *[F.col("_best")[c].alias(c) for c in seen])
 
 
-def observation_history(stg_observations: DataFrame, dedupe: bool = True) -> DataFrame:
-    """The observation history from staged rows: last load wins per (city, observation_dt)."""
+def observation_history(stg_observations: DataFrame, dedupe: bool = True, ties: bool = False) -> DataFrame:
+    """The observation history from staged rows: last load wins per (city, observation_dt).
+
+    With ``ties``, rows also carry the columns that decided between copies of one load.
+    """
     if dedupe:
         best = latest_per_key(
             stg_observations, OBS_KEY, ("pg_loaded_at", "mongo_collection_ts", "raw_id"),
@@ -61,7 +66,7 @@ def observation_history(stg_observations: DataFrame, dedupe: bool = True) -> Dat
         best = stg_observations
     return best.select(
         "city", "observation_dt", "temp", "humidity", "weather_main",
-        F.col("pg_loaded_at").alias("loaded_at"),
+        F.col("pg_loaded_at").alias("loaded_at"), *(OBS_TIES if ties else ()),
     )
 
 
@@ -92,14 +97,6 @@ def after_high_water_mark(staged: DataFrame, mark) -> DataFrame:
     return staged.where(F.col("pg_loaded_at") > F.lit(mark))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: tuple[str, ...]) -> Column:
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def read_partitions(table: DataFrame, part_col: str, labels: list) -> DataFrame:
     """Rows of the given partition labels only; the filter prunes the scan to those folders."""
     keep = F.col(part_col).isin([v for v in labels if v is not None])
@@ -108,49 +105,63 @@ def read_partitions(table: DataFrame, part_col: str, labels: list) -> DataFrame:
     return table.where(keep)
 
 
-def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, columns, part_col, part_src,
-            full_refresh: bool) -> dict:
-    """Shared incremental step; returns counts of what it did."""
+OBS_STORED = T.StructType(OBSERVATION_HISTORY.fields + [
+    T.StructField("mongo_collection_ts", T.TimestampType()), T.StructField("raw_id", T.StringType())])
+
+
+def _stored_observations(staged: DataFrame) -> DataFrame:
+    return observation_history(staged, ties=True)
+
+
+def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, order, schema: T.StructType, part_col, part_src,
+            full_refresh: bool, ordered_loads: bool) -> dict:
+    """Shared incremental step; returns counts of what it did.
+
+    Each key keeps its greatest row by ``order``, stored or new, so it doesn't
+    matter how often or in which order rows arrive.  With ``ordered_loads``,
+    every load is complete when it comes, and rows up to the stored mark are
+    skipped unread.
+    """
     if full_refresh or not tables.exists(spark, path):
         rows = build(staged).withColumn(part_col, partition_value(part_src))
         tables.replace_table(spark, rows, path, partition_by=part_col)
         return {"mode": "full", "new_rows": None}
-    schema = OBSERVATION_HISTORY if part_col == OBS_PARTITION else FORECAST_HISTORY
-    target = spark.read.schema(T.StructType(schema.fields + [T.StructField(part_col, T.StringType())])).parquet(path)
-    mark = target.agg(F.max("loaded_at")).first()[0]
+    target = tables.read_table(spark, path, T.StructType(schema.fields + [T.StructField(part_col, T.StringType())]))
+    mark = target.agg(F.max("loaded_at")).first()[0] if ordered_loads else None
     new = build(after_high_water_mark(staged, mark)).withColumn(part_col, partition_value(part_src))
     new = tables.materialize(spark, new, "upsert-batch")
     touched = [r[0] for r in new.select(part_col).distinct().collect()]
     if not touched:
         return {"mode": "incremental", "new_rows": 0}
-    old = read_partitions(target, part_col, touched)
-    kept = old.join(new, _null_safe_on(old, new, key), "left_anti")
-    merged = kept.select(*columns, part_col).unionByName(new.select(*columns, part_col))
-    merged = tables.materialize(spark, merged, "upsert-merged")
-    tables.overwrite_partitions(merged, path, part_col)
+    both = read_partitions(target, part_col, touched).unionByName(new)
+    rest = tuple(c for c in both.columns if c not in key + order)
+    merged = latest_per_key(both, key, order, rest).select(*both.columns)
+    tables.overwrite_partitions(tables.materialize(spark, merged, "upsert-merged"), path, part_col)
     return {"mode": "incremental", "new_rows": new.count()}
 
 
 def upsert_observations(spark: SparkSession, stg_observations: DataFrame, path: str,
-                        full_refresh: bool = False) -> dict:
+                        full_refresh: bool = False, ordered_loads: bool = True) -> dict:
     """Bring the observation history table at ``path`` up to date with staged rows."""
-    return _upsert(spark, stg_observations, path, observation_history, OBS_KEY, OBS_COLUMNS,
-                   OBS_PARTITION, "observation_dt", full_refresh)
+    return _upsert(spark, stg_observations, path, _stored_observations, OBS_KEY, ("loaded_at", *OBS_TIES), OBS_STORED,
+                   OBS_PARTITION, "observation_dt", full_refresh, ordered_loads)
 
 
 def upsert_forecasts(spark: SparkSession, stg_forecasts: DataFrame, path: str,
-                     full_refresh: bool = False) -> dict:
+                     full_refresh: bool = False, ordered_loads: bool = True) -> dict:
     """Bring the forecast history table at ``path`` up to date with staged rows."""
-    return _upsert(spark, stg_forecasts, path, forecast_history, FC_KEY, FC_COLUMNS,
-                   FC_PARTITION, "forecast_timestamp", full_refresh)
+    return _upsert(spark, stg_forecasts, path, forecast_history, FC_KEY, ("loaded_at", "raw_id"), FORECAST_HISTORY,
+                   FC_PARTITION, "forecast_timestamp", full_refresh, ordered_loads)
 
 
 def read_observation_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*OBS_COLUMNS)
+    """The observation history at ``path``; no rows when nothing was written yet."""
+    return tables.read_table(spark, path, OBSERVATION_HISTORY)
 
 
 def read_forecast_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FC_COLUMNS)
+    """The forecast history at ``path``; no rows when nothing was written yet."""
+    return tables.read_table(spark, path, FORECAST_HISTORY)
 
 
 # DuckDB statements of the histories built from the whole raw layer.
@@ -224,8 +235,7 @@ def replay_batches(spark: SparkSession, stg_observations: DataFrame, history_pat
         if max_batches is not None and ran >= max_batches:
             break
         batch = stg_observations.where(batch_hour() == F.lit(h))
-        _upsert(spark, batch, history_path, observation_history, OBS_KEY, OBS_COLUMNS,
-                         OBS_PARTITION, "observation_dt", full_refresh=False)
+        upsert_observations(spark, batch, history_path)
         new_rows = batch.count()
         size = spark.read.parquet(history_path).count()
         spark.createDataFrame([(h, new_rows, size)], REPLAY_LOG_SCHEMA).write.mode("append").parquet(log_path)

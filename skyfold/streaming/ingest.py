@@ -1,10 +1,9 @@
 """Continuous ingest of API response files into the landing store.
 
-Re-delivered files (same ``payload_id``) arriving within the de-duplication
-horizon of their request time are dropped by ``dropDuplicatesWithinWatermark``;
-anything older that slips through is still caught by the landing write, which
-appends only ids it does not hold.  Ids depend only on payload and step, so a
-replayed micro-batch lands nothing twice.
+Responses may arrive late, in any order and more than once.  There is no
+watermark, so none is dropped for its age; the landing write appends only ids it
+does not hold.  Ids depend only on payload and step, so neither a file delivered
+again nor a replayed micro-batch lands anything twice.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from skyfold.schemas import API_PAYLOADS
 from skyfold.sources import landing, payloads, tables
 from skyfold.streaming.files import read_stream, run_available
 
-DEDUP_HORIZON = "3 hours"
 DOCUMENT_COLUMNS = ("payload_id", "pos", "kind", "city", "event_time", "temp", "collected_ts")
 
 
@@ -65,11 +63,7 @@ def stream_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
     ``raw_dir``, when given, also receives raw envelopes of every landed document.
     """
-    stream = (
-        read_stream(spark, source, API_PAYLOADS, max_files_per_trigger)
-        .withWatermark("requested_at", DEDUP_HORIZON)
-        .dropDuplicatesWithinWatermark(["payload_id"])
-    )
+    stream = read_stream(spark, source, API_PAYLOADS, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, _: ingest_batch(spark, df, out_dir, raw_dir)) \
         .option("checkpointLocation", checkpoint)
     run_available(writer)

@@ -2,8 +2,9 @@
 
 Both raw tables stream into one query (tagged by source); each micro-batch is
 staged and upserted into both histories, then the daily mart is refreshed.
-The upserts skip rows at or below each history's high-water mark, so a
-micro-batch replayed after a failure changes nothing.
+A load can be split over several micro-batches, and files can arrive in any
+order, so every row is compared with the stored one of its key and the greater
+one stays.  A micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, wh: str) -> None:
         as_of = batch.agg(F.max("loaded_at")).first()[0]
         if as_of is None:
             return
-        history.upsert_observations(spark, staging.stage_observations(obs_raw), f"{wh}/{OBS_HISTORY}")
-        history.upsert_forecasts(spark, staging.stage_forecasts(fc_raw), f"{wh}/{FC_HISTORY}")
+        history.upsert_observations(spark, staging.stage_observations(obs_raw), f"{wh}/{OBS_HISTORY}",
+                                    ordered_loads=False)
+        history.upsert_forecasts(spark, staging.stage_forecasts(fc_raw), f"{wh}/{FC_HISTORY}", ordered_loads=False)
         from skyfold.sources import tables
 
         if tables.exists(spark, f"{wh}/{OBS_HISTORY}"):

@@ -95,3 +95,25 @@ def test_stream_ingest_feeds_the_raw_layer(spark):
     staged = staging.stage_observations(raw).select("raw_id", "temp").collect()
     by_id = {r._id: r.temp for r in landed.select("_id", "temp").collect()}
     assert all((r.temp is None and by_id[r.raw_id] is None) or float(r.temp) == by_id[r.raw_id] for r in staged)
+
+
+def test_stream_refresh_takes_one_load_in_any_number_of_batches(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    run = new_run_dir(spark, "test-split-load")
+    load = i.raw_current_weather.withColumn("loaded_at", F.lit("2026-01-15 10:05:00").cast("timestamp"))
+    load.repartition(4).write.parquet(f"{run}/obs")
+    i.raw_forecasts.limit(0).write.parquet(f"{run}/fc")
+    got = refresh.stream_refresh(spark, f"{run}/obs", f"{run}/fc", f"{run}/wh", f"{run}/ck", max_files_per_trigger=1)
+    from skyfold.operators import history, staging
+
+    assert rows_of(got) == rows_of(history.observation_history(staging.stage_observations(load)))
+
+
+def test_stream_ingest_keeps_responses_that_arrive_late(spark):
+    p = Inputs(spark, data_dir("sf0.001")).api_payloads
+    mid = p.agg(F.percentile_approx(F.unix_micros("requested_at"), 0.5)).first()[0]
+    run = new_run_dir(spark, "test-late-responses")
+    for newer in (True, False):
+        p.where((F.unix_micros("requested_at") > mid) == newer).write.mode("append").parquet(f"{run}/inbox")
+        got = ingest.stream_ingest(spark, f"{run}/inbox", f"{run}/out", f"{run}/ck")
+    assert rows_of(got) == rows_of(_expected_documents(p))
