@@ -17,7 +17,9 @@ Writes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from skyfold.schemas import TABLE_SCHEMAS
 from skyfold.session import new_run_dir
@@ -29,19 +31,8 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before per-row parsing when the scan is too narrow.
-
-    A table stored as few large row groups is scanned by few tasks; parsing
-    its JSON text there would leave most cores idle.  When the scan has fewer
-    partitions than the default parallelism, rows are redistributed
-    round-robin first; a scan that is already wide is returned unchanged.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < parallelism
-    except Exception:
-        return df
-    return df.repartition(parallelism) if narrow else df
+    """Deal rows out over the cluster before their JSON text is parsed, as a few large files are scanned by few tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,18 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table this package wrote."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table this package wrote; one that was never written, or only without rows, has none."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -82,11 +66,11 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace exactly the partitions that occur in ``df``; others stay untouched.
 
-    Rows are clustered by the partition column first so that each date is
-    written by few tasks (few files per partition).
+    Rows are clustered by the partition column first so that small dates get
+    one file; adaptive execution splits a date that is too large for one task.
     """
     (
-        df.repartition(partition_by)
+        df.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -97,27 +81,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Rebuild a table from ``df`` and return a reader of the new contents.
 
-    ``df`` is computed into a staging folder of this run first; the table is
-    overwritten from the staged files only after that succeeded.  A table
-    that does not exist yet is written directly: there is nothing to protect.
+    The new table is written beside the old one and takes its name only when it
+    is complete, so a failed run leaves the old table as it was.  The old files
+    stay beside it, under a name with ``.replaced-``, until the folder's
+    retention policy expires them.
     """
-    if not exists(spark, path):
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    staging = new_run_dir(spark, "staging")
-    writer = df.write.mode("overwrite")
+    name = uuid.uuid4().hex[:12]
+    building, replaced = f"{path}.building-{name}", f"{path}.replaced-{name}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    remove_own_folder(spark, staging)
+    writer.parquet(building)
+    fs, live = _fs(spark, path)
+    new, old = _fs(spark, building)[1], _fs(spark, replaced)[1]
+    had_table = fs.exists(live)
+    if had_table and not fs.rename(live, old):
+        raise OSError(f"{path} can't be moved aside")
+    if not fs.rename(new, live):
+        if had_table:
+            fs.rename(old, live)
+        raise OSError(f"{building} can't take the name {path}")
+    spark.catalog.refreshByPath(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
