@@ -62,11 +62,19 @@ def _int(v: Column, path: str) -> Column:
     return integral_int(_get(v, path, "double"))
 
 
+def _seconds(v: Column, path: str) -> Column:
+    """A whole number of seconds; a number with a fraction is null."""
+    d = _get(v, path, "double")
+    return F.when(d == F.floor(d), _get(v, path, "bigint"))
+
+
 def with_rejection(api_payloads: DataFrame) -> DataFrame:
     """Distinct payloads with ``v`` (parsed body) and ``reason`` (null when accepted)."""
-    p = distinct_payloads(api_payloads).withColumn("v", F.try_parse_json("body"))
+    # Read as the only item of a list: text after the object makes the list unreadable or longer.
+    listed = _get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    p = distinct_payloads(api_payloads).withColumn("v", F.when(F.size(listed) == 1, F.get(listed, 0)))
     v = F.col("v")
-    is_object = v.isNotNull() & F.ltrim(F.col("body")).startswith("{")
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     items = _get(v, "$.list", "array<variant>")
     weather_endpoint = F.col("endpoint") == "weather"
     forecast_endpoint = F.col("endpoint") == "forecast"
@@ -101,7 +109,7 @@ def flatten_observation_rows(checked: DataFrame) -> DataFrame:
         "payload_id",
         _defaulted(v, "$.name", "string", DEFAULT_CITY).alias("city"),
         _defaulted(v, "$.sys.country", "string", DEFAULT_COUNTRY, parent="$.sys").alias("country"),
-        _get(v, "$.dt", "bigint").alias("dt"),
+        _seconds(v, "$.dt").alias("dt"),
         _get(v, "$.main.temp", "double").alias("temp"),
         _get(v, "$.main.feels_like", "double").alias("feels_like"),
         _int(v, "$.main.pressure").alias("pressure"),
@@ -135,7 +143,7 @@ def explode_forecast_rows(checked: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         "city",
         "country",
-        _get(s, "$.dt", "bigint").alias("forecast_dt"),
+        _seconds(s, "$.dt").alias("forecast_dt"),
         "collection_dt",
         _get(s, "$.main.temp", "double").alias("temp"),
         _get(s, "$.main.feels_like", "double").alias("feels_like"),

@@ -108,3 +108,15 @@ def test_raw_load_first_write_wins(spark, tmp_path):
     assert len(rows) == 1 and json.loads(rows[0].doc)["temp"] == 1.0 and rows[0].loaded_at == T0
     assert json.loads(rows[0].doc)["collected_ts"] == "2025-11-01 12:00:00.000000"
     assert "created_at" in json.loads(rows[0].doc)
+
+
+def test_bodies_must_be_one_object_and_times_whole_seconds(spark):
+    # Made-up response bodies for the test.
+    good = {"name": "Oslo", "dt": 1762000000, "main": {"temp": 1.0}, "weather": [{"main": "Snow"}]}
+    text = json.dumps(good)
+    bodies = {"newline": "\n" + text, "trailing": text + " junk", "two": text + text, "pair": text + "," + text,
+              "list": f"[{text}]", "fraction": json.dumps(dict(good, dt=1762000000.5))}
+    p = _payloads(spark, [(name, "weather", 200, body) for name, body in bodies.items()])
+    rejected = {r.payload_id: r.reason for r in P.quarantine_payloads(p).collect()}
+    assert rejected == dict.fromkeys(["trailing", "two", "pair", "list"], "invalid_json")
+    assert {r.payload_id: r.dt for r in P.flatten_observations(p).collect()} == {"newline": 1762000000, "fraction": None}
