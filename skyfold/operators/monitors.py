@@ -45,8 +45,9 @@ def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min
     prev = [F.col(f"_l{k}") for k in range(1, lookback + 1)]
     n = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in prev), F.lit(0))
     total = sum((F.coalesce(x, F.lit(0.0)) for x in prev), F.lit(0.0))
-    mean = F.when(n > 0, total / n)
     lo, hi = F.least(*prev), F.greatest(*prev)
+    # A sum of equal values divided by their number can miss the value by a rounding error.
+    mean = F.when(n > 0, F.when(lo == hi, lo).otherwise(total / n))
     squares = sum((F.when(x.isNotNull(), (x - F.col("mean")) * (x - F.col("mean"))).otherwise(0.0) for x in prev),
                   F.lit(0.0))
     sd = F.when(n > 1, F.when(F.col("_lo") == F.col("_hi"), F.lit(0.0)).otherwise(F.sqrt(squares / (n - 1))))
@@ -132,7 +133,7 @@ def _freshness_values(loads: DataFrame, as_of: _dt.datetime) -> DataFrame:
         .agg(F.max("us").alias("last_us"))
     )
     first = t.groupBy("model").agg(F.min("day").alias("first_day"))
-    cal = first.select("model", F.explode(calendar(F.col("first_day"), as_of)).alias("day"))
+    cal = first.select("model", "first_day", F.explode(calendar(F.date_sub("first_day", 1), as_of)).alias("day"))
     carried = (
         cal.join(ends, ["model", "day"], "left")
         .withColumn("last_us", F.last("last_us", ignorenulls=True).over(
@@ -141,7 +142,8 @@ def _freshness_values(loads: DataFrame, as_of: _dt.datetime) -> DataFrame:
     )
     day_end_us = F.unix_micros(F.date_add("day", 1).cast("timestamp"))
     open_gap = (day_end_us - F.col("last_us")) / 1e6
-    return carried.select("model", "day", F.greatest("closed_gap", open_gap).alias("value"))
+    # The day before the first only passes on a load at midnight.
+    return carried.where("day >= first_day").select("model", "day", F.greatest("closed_gap", open_gap).alias("value"))
 
 
 def freshness_anomalies(observation_history: DataFrame, forecast_history: DataFrame,

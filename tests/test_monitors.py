@@ -81,3 +81,23 @@ def test_schema_changes_against_declared_schema(spark):
     got = {(r.column_name, r.status) for r in monitors.schema_changes(h, OBSERVATION_HISTORY).collect()}
     assert got == {("weather_main", "removed"), ("humidity", "retyped"), ("source", "added")}
     assert monitors.schema_changes(_history(spark, [1]), OBSERVATION_HISTORY).count() == 0
+
+
+@pytest.mark.parametrize("value", [0.1, 2.7, 12.4])
+def test_constant_series_raises_no_alarm(spark, value):
+    series = spark.range(25).select(F.date_add(F.lit(dt.date(2025, 1, 1)), F.col("id").cast("int")).alias("day"),
+                                    F.lit(1).alias("s"), F.lit(value).alias("value"))
+    assert monitors.score(series, ["s"]).where("is_anomaly").count() == 0
+
+
+def test_first_load_at_midnight_opens_a_gap_of_a_day(spark):
+    h = _history(spark, [1]).withColumn("loaded_at", F.lit("2025-01-01 00:00:00").cast("timestamp"))
+    got = monitors.freshness_anomalies(h, h.limit(0), dt.datetime(2025, 1, 3)).orderBy("day").collect()
+    assert [r.value for r in got] == [86_400.0, 172_800.0]
+
+
+def test_all_columns_monitor_finds_a_planted_fault(spark):
+    h = _history(spark, [24] * 16)
+    broken = F.when(F.to_date("observation_dt") == F.lit(dt.date(2025, 1, 16)), F.lit(None)).otherwise(F.col("humidity"))
+    got = monitors.all_columns_anomalies(h.withColumn("humidity", broken), dt.datetime(2025, 1, 17)).where("is_anomaly")
+    assert {r.column_name for r in got.collect()} == {"humidity"}
