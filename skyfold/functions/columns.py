@@ -32,19 +32,24 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"\A[0-9]+\z")
 
 
+def _dated_text(text: Column) -> Column:
+    """A timestamp from text that starts with a year and a hyphen; other text is null."""
+    return F.when(text.rlike(r"\A\s*[+-]?[0-9]{4,}-"), text.try_cast("timestamp"))
+
+
 def flexible_timestamp(text: Column) -> Column:
     """Read a document time written in any of the forms the collectors produce.
 
     Only ASCII digits means epoch seconds (no magnitude check, so milliseconds
     land far in the future and ``20251101`` is 1970-08-23).  Any other text is
     read as a timestamp, an offset converted to UTC and none meaning UTC.
-    Unreadable text gives null.
+    Text without a date, which would take today's, and unreadable text give null.
     """
     seconds = text.try_cast("long")
     return F.when(
         is_digits(text),
         F.when(seconds <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds)),
-    ).otherwise(text.try_cast("timestamp"))
+    ).otherwise(_dated_text(text))
 
 
 def time_form(text: Column) -> Column:
@@ -52,7 +57,7 @@ def time_form(text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("missing"))
         .when(is_digits(text), F.lit("epoch"))
-        .when(text.try_cast("timestamp").isNotNull(), F.lit("text"))
+        .when(_dated_text(text).isNotNull(), F.lit("text"))
         .otherwise(F.lit("unreadable"))
     )
 
@@ -95,4 +100,4 @@ def percent_error(actual: Column, forecast: Column) -> Column:
 def day_start(as_of: _dt.datetime, days_back: int) -> _dt.datetime:
     """Midnight of ``date(as_of) - days_back``: the start of a calendar lookback."""
     d = as_of.date() - _dt.timedelta(days=days_back)
-    return _dt.datetime(d.year, d.month, d.day)
+    return _dt.datetime(d.year, d.month, d.day, tzinfo=as_of.tzinfo)

@@ -60,5 +60,5 @@ def run_check_humidity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All 31 checks with failures, severity and status."""
-    return quality.quality_report(build_models(Inputs(spark, base_dir)))
+    """All 31 checks with failures, severity and status, written as a table and returned."""
+    return materialize(spark, quality.quality_report(build_models(Inputs(spark, base_dir))), "quality-report")

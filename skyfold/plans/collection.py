@@ -13,8 +13,8 @@ from skyfold.sources import landing, payloads, tables
 
 
 def run_quarantine_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected API responses with their reason."""
-    return payloads.quarantine_payloads(Inputs(spark, base_dir).api_payloads)
+    """Rejected API responses with their reason, written as a quarantine table and returned."""
+    return tables.materialize(spark, payloads.quarantine_payloads(Inputs(spark, base_dir).api_payloads), "quarantine")
 
 
 def run_flatten_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,17 +62,11 @@ def ingest(spark: SparkSession, api_payloads: DataFrame, landing_dir: str,
 
 
 def run_ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest every delivered response file into a fresh landing store.
-
-    The job is run twice over the same files; the second run lands nothing
-    new, and the outcome of the first is returned.
-    """
+    """Ingest every delivered response file into a fresh landing store."""
     i = Inputs(spark, base_dir)
     run = new_run_dir(spark, "ingest")
     outcome, _ = ingest(spark, i.api_payloads, f"{run}/landing", f"{run}/quarantine")
-    first = tables.materialize(spark, outcome, "ingest-outcome")
-    ingest(spark, i.api_payloads, f"{run}/landing", f"{run}/quarantine")
-    return first
+    return tables.materialize(spark, outcome, "ingest-outcome")
 
 
 def seed_raw_tables(spark: SparkSession, i: Inputs, warehouse_dir: str) -> None:

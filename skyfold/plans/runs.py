@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from skyfold.operators import history, marts, quality, staging
 from skyfold.plans.inputs import Inputs
 from skyfold.schemas import CURRENT_WEATHER, FORECASTS, RAW
+from skyfold.runtime import payloads_as_of
 from skyfold.session import new_run_dir
 from skyfold.sources import tables
 
@@ -43,7 +44,7 @@ def _finished(spark: SparkSession, wh: str, job: str, as_of: _dt.datetime) -> di
 
 
 def _mark_finished(spark: SparkSession, wh: str, job: str, as_of: _dt.datetime, step: str, n: int) -> None:
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    now = _dt.datetime.now(_dt.timezone.utc)
     spark.createDataFrame([(job, as_of, step, int(n), now)], _RUN_LOG_SCHEMA).write.mode("append").parquet(
         f"{wh}/{RUN_LOG}")
 
@@ -73,10 +74,11 @@ def transform(spark: SparkSession, wh: str, as_of: _dt.datetime, full_refresh: b
         dm_daily_stats=spark.read.parquet(f"{wh}/{DAILY_STATS}").select(*marts.DAILY_STATS_COLUMNS),
         dm_forecast_accuracy=log.where(F.col("calculated_at") == F.lit(as_of).cast("timestamp")),
     )
-    report = quality.quality_report(models).withColumn("as_of", F.lit(as_of).cast("timestamp"))
-    tables.append(tables.materialize(spark, report, "quality-report"), f"{wh}/{REPORT}")
-    return (spark.read.parquet(f"{wh}/{REPORT}")
-            .where(F.col("as_of") == F.lit(as_of).cast("timestamp")).drop("as_of"))
+    # A repeated run replaces its own report.
+    report = quality.quality_report(models).withColumn("run_micros", F.unix_micros(F.lit(as_of).cast("timestamp")).cast("string"))
+    report = tables.materialize(spark, report, "quality-report")
+    tables.overwrite_partitions(report, f"{wh}/{REPORT}", "run_micros")
+    return report.drop("run_micros")
 
 
 def seed_warehouse(i: Inputs, wh: str, names=("raw_current_weather", "raw_forecasts")) -> None:
@@ -241,7 +243,7 @@ def hourly_collection_run(spark: SparkSession, wh: str, api_payloads: DataFrame,
 def run_hourly_collection_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """One hourly run at the latest request time over copies of the landing and raw tables."""
     i = Inputs(spark, base_dir)
-    as_of = i.api_payloads.agg(F.max("requested_at")).first()[0] or i.landing_as_of
+    as_of = payloads_as_of(i.api_payloads)
     wh = new_run_dir(spark, "warehouse")
     seed_warehouse(i, wh, ("current_weather", "forecasts", "raw_current_weather", "raw_forecasts"))
     return tables.materialize(spark, hourly_collection_run(spark, wh, i.api_payloads, as_of), "hourly-run")

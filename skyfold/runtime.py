@@ -18,11 +18,11 @@ def _latest(*frames_and_columns: tuple[DataFrame, str]) -> _dt.datetime:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    value = union.agg(F.max("t")).first()[0]
-    if value is None:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        return now.replace(microsecond=0)
-    return value
+    # As a number: a timestamp would arrive in the time zone of the driver's machine.
+    micros = union.agg(F.unix_micros(F.max("t"))).first()[0]
+    if micros is None:
+        return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+    return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
 def warehouse_as_of(raw_current_weather: DataFrame, raw_forecasts: DataFrame) -> _dt.datetime:
@@ -35,6 +35,11 @@ def landing_as_of(current_weather: DataFrame, forecasts: DataFrame) -> _dt.datet
     return _latest((current_weather, "collected_ts"), (forecasts, "collection_dt"))
 
 
+def payloads_as_of(api_payloads: DataFrame) -> _dt.datetime:
+    """The latest request time of the API responses (now, when there are none)."""
+    return _latest((api_payloads, "requested_at"))
+
+
 # The same defaults in DuckDB, over tables registered under their names.
 WAREHOUSE_AS_OF_SQL = (
     "(select timezone('UTC', max(t)) from (select max(loaded_at) as t from raw_current_weather"

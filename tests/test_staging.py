@@ -82,3 +82,31 @@ def test_local_day_buckets(spark):
     as_of = dt.datetime(2025, 1, 3)
     assert marts.daily_stats(h, as_of).first().stat_date == dt.date(2025, 1, 1)
     assert marts.daily_stats(h, as_of, zone="Europe/Kaliningrad").first().stat_date == dt.date(2025, 1, 2)
+
+
+def test_time_without_a_date_is_unreadable(spark):
+    from skyfold.functions.columns import flexible_timestamp, time_form
+
+    t = F.lit("12:30:00")
+    assert spark.range(1).select(flexible_timestamp(t), time_form(t)).first()[:] == (None, "unreadable")
+
+
+def test_days_do_not_follow_the_zone_of_the_machine(spark):
+    """The run time and its days are those of UTC, wherever Spark's driver runs."""
+    import os
+    import time
+
+    from skyfold.functions.columns import day_start
+    from skyfold.runtime import warehouse_as_of
+
+    raw = spark.sql("select timestamp '2025-01-10 20:00:00' as loaded_at")
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "Asia/Tokyo"
+    time.tzset()
+    try:
+        as_of = warehouse_as_of(raw, raw)
+        got = spark.range(1).select(F.lit(day_start(as_of, 3)).cast("timestamp").cast("string")).first()[0]
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
+    assert (as_of.day, as_of.hour, got) == (10, 20, "2025-01-07 00:00:00")
