@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
 #: Byte b stands as the character U+0100 + b: 256 letters that sentencepiece treats alike.
 _TO_LETTERS = {b: 0x100 + b for b in range(256)}
 #: Parts remembered by each Python worker.
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
 
 
 def _letters(raw: bytes) -> str:
@@ -115,7 +115,7 @@ class ByteBpe:
         return ",".join(map(self._digits.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(model: bytes) -> ByteBpe:
     """Built once for each model in a Python worker."""
     return ByteBpe(model)

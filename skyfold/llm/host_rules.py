@@ -15,9 +15,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from skyfold.llm.columns import per_text, replace_columns
+from skyfold.sources.tables import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
+#: Up to so many hosts, their verdicts are sent to every executor.
+BROADCAST_HOSTS = 100_000
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Odd multipliers that combine the hashes of consecutive words into one.
@@ -113,7 +116,10 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
     measures = _measures(F.col(text))
     held = replace_columns(docs, {"_measures": measures})
     measured = replace_columns(held, {name: F.col(f"_measures.{name}") for name in MEASURES}).drop("_measures")
-    rates = host_rates(measured, host).select(F.col("host").alias("_host"), F.col("host_rate").alias("_rate"))
+    rates = materialize(docs.sparkSession, host_rates(measured, host).select(
+        F.col("host").alias("_host"), F.col("host_rate").alias("_rate")), "host-rates")
+    if rates.count() <= BROADCAST_HOSTS:  # else texts are shuffled by host
+        rates = F.broadcast(rates)
     joined = measured.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
     return replace_columns(joined, {
         "base_failed": base_failed(),
