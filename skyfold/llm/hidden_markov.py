@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skyfold.sources.tables import materialize
 
@@ -80,7 +80,11 @@ class Vocabulary:
 def choose_vocabulary(counts: DataFrame, symbols: int, known: int) -> Vocabulary:
     """The ``known`` most frequent tokens, of which ``symbols`` get an entry in the model."""
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(known).toPandas()
+    # How often a token must occur to be among them, so that only these reach the driver.
+    by_count = counts.groupBy("n").agg(F.count("*").alias("types"))
+    as_frequent = by_count.withColumn("upto", F.sum("types").over(Window.orderBy(F.desc("n"))))
+    least = as_frequent.agg(F.coalesce(F.min(F.when(F.col("upto") <= known, F.col("n"))), F.max("n"))).first()[0]
+    top = counts.where(F.col("n") >= (least or 0)).orderBy(F.desc("n"), "token").limit(known).toPandas()
     return Vocabulary({bytes(token): i for i, token in enumerate(top["token"])}, top["n"].to_numpy(np.int64),
                       min(symbols, len(top)), int(total or 0), int(distinct))
 
