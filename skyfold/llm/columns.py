@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: A word is a run of characters other than space, tab, line feed, vertical tab,
 #: form feed and carriage return: the white space that ``bytes.split`` splits on.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-_AT_ONCE = 256
+#: Characters of text whose results are held as Python objects at once.
+_AT_ONCE = 1 << 20
 
 
 def read_table(spark, base_dir: str, name: str) -> DataFrame:
@@ -39,16 +40,21 @@ def per_text(function: Callable[[str], tuple], **fields: T.DataType) -> Callable
     kind = T.StructType([T.StructField(name, field) for name, field in fields.items()])
     arrow = [(name, to_arrow_type(field)) for name, field in fields.items()]
 
-    def rows(texts: pa.Array) -> pa.Array:
-        columns = [[] for _ in arrow]
-        for text in texts:
-            for column, value in zip(columns, function(text.as_py() or "")):
-                column.append(value)
+    def packed(columns: list[list]) -> pa.Array:
         return pa.StructArray.from_arrays(
             [pa.array(column, of) for column, (_, of) in zip(columns, arrow)], fields=[pa.field(*f) for f in arrow])
 
     def apply(texts: pa.Array) -> pa.Array:
-        # A few hundred at a time, so that Python objects never pile up for a whole batch.
-        return pa.concat_arrays([rows(texts.slice(i, _AT_ONCE)) for i in range(0, max(len(texts), 1), _AT_ONCE)])
+        # Packed now and then, so that Python objects never pile up for a whole batch.
+        done, columns, held = [], [[] for _ in arrow], 0
+        for text in texts:
+            text = text.as_py() or ""
+            for column, value in zip(columns, function(text)):
+                column.append(value)
+            held += len(text)
+            if held > _AT_ONCE:
+                done.append(packed(columns))
+                columns, held = [[] for _ in arrow], 0
+        return pa.concat_arrays([*done, packed(columns)])
 
     return arrow_udf(apply, kind)

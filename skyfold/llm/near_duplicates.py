@@ -9,9 +9,11 @@ and the full sets decide.
 Exact copies are merged first and take part once.  A list that is too long is
 split by the next retained hashes, which alike documents also share; what is
 still too long is dealt out in blocks, and the documents most typical of the list
-join every block.  So no task holds a group that grows with the corpus, and a
-list never leaves as pairs: each block returns a link from a document to the
-first one of those it is connected with.
+join every block.  That connects nearly all of a group of copies.  For the rest,
+the documents of long lists meet once more, by their rarest hashes: two alike sets
+always share one of those, and few other documents do.  No task holds a group
+that grows with the corpus, and a list never leaves as pairs: each block returns
+a link from a document to the first one of those it is connected with.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from skyfold.llm.shingles import run_hashes, word_hashes
 from skyfold.sources.tables import materialize
@@ -29,6 +31,10 @@ RETAINED = 8
 _ESTIMATED_FROM = 64
 _BLOCK = 256
 _TYPICAL = 4
+#: Counters that tell rare hashes from common ones; several hashes may share a counter.
+_COUNTERS = 1 << 16
+#: Elements of a membership matrix held at once.
+_CELLS = 1 << 22
 
 
 def text_set(text: str | None, width: int) -> np.ndarray:
@@ -59,8 +65,8 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
         sketches, "doc_id long, n_shingles long, set_hash string, sketch array<long>")
 
 
-def inverted_lists(firsts: DataFrame) -> DataFrame:
-    """The lists and blocks in which documents meet: ``list`` and ``doc_id``, without lists of one document."""
+def inverted_lists(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists and blocks in which documents meet (``list``, ``doc_id``), and the ``doc_id`` of all in long lists."""
     at = F.explode(F.sequence(F.lit(1), F.least(F.size("sketch"), F.lit(RETAINED))))
     postings = firsts.where("n_shingles > 0").select("doc_id", "sketch", at.alias("at")).select(
         "doc_id", F.element_at("sketch", F.col("at")).alias("value"),
@@ -81,7 +87,62 @@ def inverted_lists(firsts: DataFrame) -> DataFrame:
     dealt = parts.withColumn("block", F.pmod(F.xxhash64("value", "doc_id"), F.col("blocks")))
     blocks = dealt.select("value", "next_values", "block", "doc_id").union(
         everywhere.select("value", "next_values", "block", "doc_id")).distinct()
-    return short.union(blocks.select(F.xxhash64("value", "next_values", "block"), "doc_id"))
+    return short.union(blocks.select(F.xxhash64("value", "next_values", "block"), "doc_id")), typical.select("doc_id")
+
+
+def rare_hash_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """``list`` and ``doc_id``: each document under the rarest hashes of its set.
+
+    Alike sets share at least ``percent`` hundredths of either one, so when both
+    are in the same order, the hashes beyond that share and one more can't all
+    differ.  Any common order will do; with rare hashes first, lists stay short.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for members in batch.column("set"):
+                counts += np.bincount(np.frombuffer(members.as_py(), np.uint32) % _COUNTERS, minlength=_COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"counter": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
+
+    counted = sets.select("set").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    common = np.zeros(_COUNTERS, np.int64)
+    for counter, n in counted.collect():  # one row for each counter at most
+        common[counter] = n
+    common = sets.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, members in zip(batch.column("doc_id"), batch.column("set")):
+                own = np.frombuffer(members.as_py(), np.uint32)
+                first = own[np.lexsort((own, common.value[own % _COUNTERS]))][:len(own) + 1 - -(-percent * len(own) // 100)]
+                yield pa.record_batch({"list": pa.array(first, pa.int64()), "doc_id": pa.array([doc_id.as_py()] * len(first), pa.int64())})
+
+    return sets.mapInArrow(rarest, "list long, doc_id long").distinct()
+
+
+def lists_of_those_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks in which the documents outside a list's largest component meet all others of the list."""
+    placed = lists.join(components, "doc_id", "left").select(
+        "list", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("list").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+    half = _BLOCK // 2
+    counted = placed.join(mixed.select(
+        "list", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / half).alias("columns"),
+        F.ceil((F.col("n") - F.col("largest.n")) / half).alias("rows")), "list")
+
+    def dealt(over: str) -> Column:
+        return F.pmod(F.xxhash64("list", "doc_id"), F.col(over))
+
+    def every(over: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(over) - 1))
+
+    others = counted.select("list", "doc_id", dealt("columns").alias("column"), every("rows").alias("row"))
+    apart = counted.where("component != largest").select(
+        "list", "doc_id", every("columns").alias("column"), dealt("rows").alias("row"))
+    return others.union(apart).select(F.xxhash64("list", "column", "row").alias("list"), "doc_id").distinct()
 
 
 def _together(sets: list[np.ndarray]) -> np.ndarray:
@@ -89,11 +150,19 @@ def _together(sets: list[np.ndarray]) -> np.ndarray:
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shared = np.bincount(places) > 1
-    column = np.cumsum(shared) - 1
-    has = np.zeros((len(sets), int(shared.sum())), np.float32)
     kept = shared[places]
-    has[owner[kept], column[places[kept]]] = 1
-    return has @ has.T
+    owner, column = owner[kept], (np.cumsum(shared) - 1)[places[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    # Very long texts share many elements, so the matrix is built a few columns at a time.
+    width = max(_CELLS // len(sets), 1)
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(shared.sum()), width):
+        here = slice(*np.searchsorted(column, (start, start + width)))
+        has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
+        has[owner[here], column[here] - start] = 1
+        common += has @ has.T
+    return common
 
 
 def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -117,13 +186,19 @@ def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[i
         label = lowest
 
 
-def find_links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a`` and ``b``: links between documents that meet in a list and whose full sets are alike."""
+def full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` with the bytes of each text's ``set`` in place of its ``text``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [text_set(text.as_py(), width).tobytes() for text in batch.column("text")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "lists": batch.column("lists"), "set": pa.array(own, pa.binary())})
+            yield batch.drop_columns(["text"]).append_column("set", pa.array(own, pa.binary()))
+
+    kept = docs.drop("text")
+    return docs.select(*kept.columns, "text").mapInArrow(sets, T.StructType([*kept.schema, T.StructField("set", T.BinaryType())]))
+
 
+def find_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b``: links between documents that share one of their ``lists`` and whose full sets are alike."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ids, own = None, [], []
 
@@ -141,10 +216,7 @@ def find_links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> D
                 own.append(np.frombuffer(members.as_py(), np.uint32))
         yield from found()
 
-    meeting = lists.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # few lists for each document
-    placed = docs.select("doc_id", "text").join(meeting, "doc_id").select("doc_id", "lists", "text").mapInArrow(
-        sets, "doc_id long, lists array<long>, set binary")
-    return placed.select(F.explode("lists").alias("list"), "doc_id", "set").repartition("list").sortWithinPartitions(
+    return sets.select(F.explode("lists").alias("list"), "doc_id", "set").repartition("list").sortWithinPartitions(
         "list").mapInArrow(links, "a long, b long").distinct()
 
 
@@ -185,7 +257,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     firsts = sketches.where("set_hash is not null").groupBy("set_hash").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     firsts = materialize(spark, firsts.where("doc_id is not null"), "distinct-sets")
-    components = connect(spark, find_links(rows, inverted_lists(firsts), width, percent))
+    lists, in_long = inverted_lists(firsts)
+    lists = lists.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # few lists for each document
+    links = materialize(spark, find_links(full_sets(rows.join(lists, "doc_id"), width), percent), "links")
+    components = connect(spark, links)
+
+    sets = materialize(spark, full_sets(rows.join(in_long, "doc_id", "left_semi"), width), "sets-of-long-lists")
+    apart = materialize(spark, lists_of_those_apart(rare_hash_lists(sets, percent), components), "lists-of-those-apart")
+    if not apart.isEmpty():
+        lists = apart.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
+        more = materialize(spark, find_links(sets.join(lists, "doc_id"), percent), "links")
+        components = connect(spark, links.union(more))
     labelled = firsts.join(components, "doc_id", "left").select(
         "set_hash", F.coalesce("component_id", "doc_id").alias("_component"))
     joined = sketches.drop("sketch").join(labelled, "set_hash", "left")

@@ -147,6 +147,18 @@ def test_near_duplicates_by_brute_force(spark, docs, texts, width, percent):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_long_lists_lose_no_link(spark, monkeypatch):
+    """Texts that are linked with their neighbours only, in lists far longer than a block."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 4)
+    words = [f"w{i}" for i in range(1000)]
+    chains = [words[start + shift:start + shift + 100] for start in (0, 500) for shift in range(0, 240, 6)]
+    rest = [["w700", *random.Random(i).choices(words, k=60), *words[100:130]] for i in range(40)]  # share one passage
+    docs = make_docs(spark, [" ".join(w) for w in chains + rest])
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, width=3, percent=85).collect()}
+    assert [got[i] for i in range(80)] == [0] * 40 + [40] * 40
+    assert all(got[i] == i for i in range(80, 120))
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
     r = random.Random(3)
     tongues = [[f"{c}{i}" for i in range(30)] for c in "abc"]  # three made-up languages
