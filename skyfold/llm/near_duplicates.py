@@ -145,6 +145,13 @@ def lists_of_those_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
     return others.union(apart).select(F.xxhash64("list", "column", "row").alias("list"), "doc_id").distinct()
 
 
+def without_repeats(lists: DataFrame) -> DataFrame:
+    """Each list once: long texts with much in common would meet under hundreds of hashes."""
+    members = lists.groupBy("list").agg(F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.count("*").alias("n"))
+    first = members.where("n > 1").groupBy("members", "n").agg(F.min("list").alias("list"))
+    return lists.join(first, "list", "left_semi")
+
+
 def _together(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two of the sets share."""
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -265,7 +272,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = materialize(spark, full_sets(rows.join(in_long, "doc_id", "left_semi"), width), "sets-of-long-lists")
     apart = materialize(spark, lists_of_those_apart(rare_hash_lists(sets, percent), components), "lists-of-those-apart")
     if not apart.isEmpty():
-        lists = apart.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
+        lists = without_repeats(apart).groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
         more = materialize(spark, find_links(sets.join(lists, "doc_id"), percent), "links")
         components = connect(spark, links.union(more))
     labelled = firsts.join(components, "doc_id", "left").select(
