@@ -93,7 +93,7 @@ def compare_by_automaton(width: int, group: list[Context]) -> Iterator[tuple[int
             if length >= width and first is None:
                 first = end - width
             elif length < width and first is not None:
-                yield context.key, context.start + first, context.start + end - 1 - width
+                yield context.hash, first, end - 1 - width
                 first = None
 
 

@@ -10,7 +10,8 @@ Most repeats are settled by hashes of whole contexts: where a context occurs
 again as a whole, so do all its windows.  What is left are contexts that share an
 anchor but differ somewhere, around the ends of copied passages.  One of each
 kind is sent to where its anchor is gathered, and a caller's function compares
-them unit by unit.
+them unit by unit.  What it finds holds wherever the first document with that
+context has it.
 """
 
 from __future__ import annotations
@@ -32,15 +33,14 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 @dataclass(frozen=True)
 class Context:
-    """A stretch of windows with one anchor: which text, its first window, and the units that its windows span."""
+    """A stretch of windows with one anchor: its hash, the first document that has it, and the units that its windows span."""
 
-    key: int
+    hash: int
     doc_id: int
-    start: int
     units: bytes
 
 
-#: Gets the differing contexts of one anchor by document id; yields (key, first window, last window) of repeated ones.
+#: Gets the differing contexts of one anchor by document id; yields (hash, first window, last window) of repeated ones, counted from the context's start.
 Compare = Callable[[list[Context]], Iterator[tuple[int, int, int]]]
 
 
@@ -107,23 +107,21 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
         file, "key long, doc_id long, anchor long, context long, first int, last int"), "contexts")
     kinds = filed.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first", "last")).alias("one"))
-    again = kinds.where("n > 1").select("anchor", "context", F.col("one.doc_id").alias("_earliest"))
-    whole = filed.join(again, ["anchor", "context"])
-    if earlier_only:
-        whole = whole.where("doc_id > _earliest")
+    whole = kinds.where("n > 1").select("anchor", "context", F.col("one.doc_id").alias("_earliest"),
+                                        F.lit(None).cast("int").alias("_from"), F.lit(None).cast("int").alias("_to"))
 
     differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    sent = kinds.join(differing, "anchor").select("anchor", "one.*").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("places"))
+    sent = kinds.join(differing, "anchor").select("anchor", "context", "one.*").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "context", "first", "last")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, doc_id, places, text in zip(*(batch.column(c) for c in ("key", "doc_id", "places", "text"))):
+            for doc_id, places, text in zip(*(batch.column(c) for c in ("doc_id", "places", "text"))):
                 own, at = units(text.as_py() or ""), places.as_py()
                 yield pa.record_batch({
                     "anchor": pa.array([p["anchor"] for p in at], pa.int64()),
-                    "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()), "key": pa.array([key.as_py()] * len(at), pa.int64()),
-                    "start": pa.array([p["first"] for p in at], pa.int64()),
+                    "context": pa.array([p["context"] for p in at], pa.int64()),
+                    "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()),
                     "units": pa.array([own[p["first"]:p["last"] + window].tobytes() for p in at], pa.binary())})
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,21 +130,31 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
         def found() -> Iterator[pa.RecordBatch]:
             rows = list(compare(group)) if len(group) > 1 else []
             if rows:
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names=["key", "first", "last"])
+                earliest = {context.hash: context.doc_id for context in group}
+                hashes, first, last = zip(*rows)
+                yield pa.record_batch({
+                    "anchor": pa.array([held] * len(rows), pa.int64()), "context": pa.array(hashes, pa.int64()),
+                    "_earliest": pa.array([earliest[h] for h in hashes], pa.int64()),
+                    "_from": pa.array(first, pa.int32()), "_to": pa.array(last, pa.int32())})
 
         for batch in batches:
-            for of, key, doc_id, start, own in zip(*(batch.column(c).to_pylist() for c in ("anchor", "key", "doc_id", "start", "units"))):
+            for of, *context in zip(*(batch.column(c).to_pylist() for c in ("anchor", "context", "doc_id", "units"))):
                 if of != held:
                     yield from found()
                     held, group = of, []
-                group.append(Context(key, doc_id, start, own))
+                group.append(Context(*context))
         yield from found()
 
-    cuts = docs.select("key", "doc_id", "text").join(sent, "key").mapInArrow(cut, "anchor long, doc_id long, key long, start long, units binary")
-    partly = cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "key", "start").mapInArrow(
-        settle, "key long, first long, last long")
-    runs = whole.select("key", F.col("first").cast("long"), F.col("last").cast("long")).union(partly)
-    return runs.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
+    cuts = docs.select("key", "doc_id", "text").join(sent, "key").mapInArrow(cut, "anchor long, context long, doc_id long, units binary")
+    partly = cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "context").mapInArrow(
+        settle, "anchor long, context long, _earliest long, _from int, _to int")
+    # A context that occurs again goes as a whole; its first document loses what others have too, at each of its places.
+    again = F.col("doc_id") > F.col("_earliest") if earlier_only else F.lit(True)
+    runs = filed.join(whole.union(partly), ["anchor", "context"]).where(
+        F.when(F.col("_from").isNull(), again).otherwise(F.col("doc_id").eqNullSafe(F.col("_earliest"))))
+    return runs.groupBy("key").agg(F.collect_set(F.struct(
+        (F.col("first") + F.coalesce("_from", F.lit(0))).alias("first"),
+        F.coalesce(F.col("first") + F.col("_to"), "last").alias("last"))).alias("windows"))
 
 
 def text_key(doc_id: Column, text: Column) -> Column:

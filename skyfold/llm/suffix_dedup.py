@@ -37,10 +37,10 @@ def compare_by_sorting(width: int, group: list[Context]) -> Iterator[tuple[int,
         first = last = None
         for i in sorted(starts):
             if last is not None and i > last + 1:
-                yield group[at].key, group[at].start + first, group[at].start + last
+                yield group[at].hash, first, last
                 first = i
             first, last = i if first is None else first, i
-        yield group[at].key, group[at].start + first, group[at].start + last
+        yield group[at].hash, first, last
 
 
 def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_bytes: int = 400) -> DataFrame:

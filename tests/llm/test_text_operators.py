@@ -102,13 +102,13 @@ def test_repeated_strings_by_brute_force(spark, docs, texts):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == (len(b), sum(gone), len(re.findall(b"\1+", gone)), kept)
 
 
-def test_repeated_passages_by_brute_force(spark, docs, texts):
+def check_passages(spark, texts):
     first = {}
     for i, text in enumerate(texts):
         w = words_of(text)
         for s in range(len(w) - 49):
             first.setdefault(tuple(w[s:s + 50]), i)
-    for r in passage_dedup.remove_repeated_passages(docs).collect():
+    for r in passage_dedup.remove_repeated_passages(make_docs(spark, texts)).collect():
         w = words_of(texts[r.doc_id])
         gone = set()
         for s in range(len(w) - 49):
@@ -117,6 +117,16 @@ def test_repeated_passages_by_brute_force(spark, docs, texts):
         assert (r.n_words, r.kept_text) == (len(w), " ".join(x for i, x in enumerate(w) if i not in gone))
 
 
+def test_repeated_passages_by_brute_force(spark, texts):
+    check_passages(spark, texts)
+
+
+def test_passages_repeated_within_their_first_document(spark):
+    block = [f"w{i}" for i in range(200)]
+    twice = [*block, *(f"between{i}" for i in range(70)), *block]
+    check_passages(spark, [" ".join(words) for words in (block[70:130], twice, ["other", *block])])
+
+
 def test_suffix_automaton_matches_by_brute_force():
     r = random.Random(2)
     for _ in range(200):
