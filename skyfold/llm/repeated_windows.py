@@ -12,6 +12,10 @@ anchor but differ somewhere, around the ends of copied passages.  One of each
 kind is sent to where its anchor is gathered, and a caller's function compares
 them unit by unit.  What it finds holds wherever the first document with that
 context has it.
+
+A passage that many documents hold in different surroundings leaves an anchor with
+about as many contexts.  No task gathers those: their windows are hashed one by
+one, and equal ones meet under their own hash.
 """
 
 from __future__ import annotations
@@ -21,12 +25,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from skyfold.llm.shingles import mixed
 from skyfold.sources.tables import materialize
 
 _PLACE_BITS = np.uint64(24)
+#: Contexts of one anchor that a task compares at once; of more, each window is looked up by its hash.
+_GATHERED = 500
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -110,9 +116,13 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
     whole = kinds.where("n > 1").select("anchor", "context", F.col("one.doc_id").alias("_earliest"),
                                         F.lit(None).cast("int").alias("_from"), F.lit(None).cast("int").alias("_to"))
 
-    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    sent = kinds.join(differing, "anchor").select("anchor", "context", "one.*").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "context", "first", "last")).alias("places"))
+    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+
+    def send(anchors: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """One of each kind of context of these anchors, cut from its text."""
+        places = kinds.join(anchors.select("anchor"), "anchor").select("anchor", "context", "one.*").groupBy("key").agg(
+            F.collect_list(F.struct("anchor", "context", "first", "last")).alias("places"))
+        return docs.select("key", "doc_id", "text").join(places, "key").mapInArrow(cut, f"anchor long, context long, doc_id long, {schema}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,6 +134,17 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
                     "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()),
                     "units": pa.array([own[p["first"]:p["last"] + window].tobytes() for p in at], pa.binary())})
 
+    def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, places, text in zip(*(batch.column(c) for c in ("doc_id", "places", "text"))):
+                own, at = rolling(hashes(text.as_py() or ""), window), places.as_py()
+                n = [p["last"] + 1 - p["first"] for p in at]
+                yield pa.record_batch({
+                    "anchor": pa.array(np.repeat([p["anchor"] for p in at], n)), "context": pa.array(np.repeat([p["context"] for p in at], n)),
+                    "doc_id": pa.array([doc_id.as_py()] * sum(n), pa.int64()),
+                    "place": pa.array(np.concatenate([np.arange(i, dtype=np.int32) for i in n])),
+                    "window": pa.array(np.concatenate([own[p["first"]:p["last"] + 1] for p in at]).view(np.int64))})
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, group = None, []
 
@@ -145,12 +166,23 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
                 group.append(Context(*context))
         yield from found()
 
-    cuts = docs.select("key", "doc_id", "text").join(sent, "key").mapInArrow(cut, "anchor long, context long, doc_id long, units binary")
+    cuts = send(differing.where(F.col("kinds") <= _GATHERED), cut, "units binary")
     partly = cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "context").mapInArrow(
         settle, "anchor long, context long, _earliest long, _from int, _to int")
+
+    equal = Window.partitionBy("window")
+    elsewhere = F.min("doc_id").over(equal) < F.col("doc_id") if earlier_only else F.count("*").over(equal) > 1
+    crowded = send(differing.where(F.col("kinds") > _GATHERED), cut_windows, "place int, window long").withColumn("elsewhere", elsewhere)
+    crowded = crowded.where("elsewhere").groupBy("anchor", "context", "doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    # Neighbouring windows form one run.
+    starts = F.filter("places", lambda place, i: F.coalesce(F.get("places", i - 1) != place - 1, F.lit(True)))
+    ends = F.filter("places", lambda place, i: F.coalesce(F.get("places", i + 1) != place + 1, F.lit(True)))
+    crowded = crowded.select("anchor", "context", "doc_id", F.inline(F.zip_with(
+        starts, ends, lambda start, end: F.struct(start.alias("_from"), end.alias("_to")))))
+
     # A context that occurs again goes as a whole; its first document loses what others have too, at each of its places.
     again = F.col("doc_id") > F.col("_earliest") if earlier_only else F.lit(True)
-    runs = filed.join(whole.union(partly), ["anchor", "context"]).where(
+    runs = filed.join(whole.union(partly).union(crowded), ["anchor", "context"]).where(
         F.when(F.col("_from").isNull(), again).otherwise(F.col("doc_id").eqNullSafe(F.col("_earliest"))))
     return runs.groupBy("key").agg(F.collect_set(F.struct(
         (F.col("first") + F.coalesce("_from", F.lit(0))).alias("first"),

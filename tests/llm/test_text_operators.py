@@ -7,12 +7,15 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyfold.llm import (
     byte_bpe, fingerprints, hidden_markov, host_rules, mixing, near_duplicates, passage_dedup, personal_data, suffix_dedup, warc)
+from skyfold.llm import repeated_windows as repeats
 from skyfold.llm.queries import vocabulary_path
+from skyfold.llm.shingles import word_hashes
 from skyfold.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -86,7 +89,9 @@ def test_changed_sections_are_located(spark):
     assert row.select(changed).first()[0] == [1]
 
 
-def test_repeated_strings_by_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("gathered", [1, 500])
+def test_repeated_strings_by_brute_force(spark, docs, texts, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "_GATHERED", gathered)
     raw = [(t or "").encode() for t in texts]
     seen = {}
     for b in raw:
@@ -117,16 +122,44 @@ def check_passages(spark, texts):
         assert (r.n_words, r.kept_text) == (len(w), " ".join(x for i, x in enumerate(w) if i not in gone))
 
 
-def test_repeated_passages_by_brute_force(spark, texts):
+@pytest.mark.parametrize("gathered", [1, 500])
+def test_repeated_passages_by_brute_force(spark, texts, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "_GATHERED", gathered)
     check_passages(spark, texts)
 
 
-def test_passages_repeated_within_their_first_document(spark):
+@pytest.mark.parametrize("gathered", [1, 500])
+def test_passages_repeated_within_their_first_document(spark, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "_GATHERED", gathered)
     block = [f"w{i}" for i in range(200)]
     twice = [*block, *(f"between{i}" for i in range(70)), *block]
     check_passages(spark, [" ".join(words) for words in (block[70:130], twice, ["other", *block])])
 
 
+def test_no_task_gathers_a_passage_of_many_documents(spark):
+    """One passage in ever new surroundings, twice in the first text, must not meet in one comparison."""
+    passage = [f"w{i}" for i in range(30)]
+    texts = [[*(f"a{i}.{k}" for k in range(12)), *passage, *(f"b{i}.{k}" for k in range(12))] for i in range(600)]
+    texts[0] += texts[0]
+    rows = make_docs(spark, map(" ".join, texts)).withColumn("key", F.col("doc_id"))
+
+    def compare(group):
+        assert len(group) <= 500
+        return passage_dedup.compare_by_automaton(10, group)
+
+    def hashes(text):
+        return word_hashes(text.encode().split())
+
+    def units(text):
+        return (hashes(text) >> np.uint64(32)).astype(np.uint32)
+
+    found = repeats.repeated_windows(rows, 10, 4, hashes, units, compare, earlier_only=True)
+    windows = {r.key: r.windows for r in found.collect()}
+    for i, text in enumerate(texts):
+        gone = [w for w, hit in zip(text, repeats.covered(windows.get(i), 10, len(text))) if hit]
+        assert gone == (passage if i else [])
+
+
 def test_suffix_automaton_matches_by_brute_force():
     r = random.Random(2)
     for _ in range(200):
