@@ -38,14 +38,18 @@ _CELLS = 1 << 22
 
 
 def text_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted 32-bit hashes of the text's runs of ``width`` words, A-Z in lower case.
+    """Sorted 64-bit hashes of the text's runs of ``width`` words, A-Z in lower case.
 
-    A text with fewer words has the whole of them as its one run.  Two of a
-    thousand runs share a hash once in about ten thousand texts.
+    A text with fewer words has the whole of them as its one run.
     """
     hashes = word_hashes((text or "").encode().lower().split())
     runs = run_hashes(hashes, min(width, len(hashes))) if len(hashes) else hashes
-    return np.unique((runs >> np.uint64(32)).astype(np.uint32))
+    return np.unique(runs)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper halves, in the same order: enough to find candidates, and half the size."""
+    return (hashes >> np.uint64(32)).astype(np.int64)
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -59,7 +63,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_hash": pa.array([xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets], pa.string()),
-                "sketch": pa.array([s[:RETAINED + 2].astype(np.int64) for s in sets], pa.list_(pa.int64()))})
+                "sketch": pa.array([_short(s[:RETAINED + 2]) for s in sets], pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(
         sketches, "doc_id long, n_shingles long, set_hash string, sketch array<long>")
@@ -101,7 +105,7 @@ def rare_hash_lists(sets: DataFrame, percent: int) -> DataFrame:
         counts = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
             for members in batch.column("set"):
-                counts += np.bincount(np.frombuffer(members.as_py(), np.uint32) % _COUNTERS, minlength=_COUNTERS)
+                counts += np.bincount((np.frombuffer(members.as_py(), np.uint64) % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"counter": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
 
@@ -114,9 +118,9 @@ def rare_hash_lists(sets: DataFrame, percent: int) -> DataFrame:
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, members in zip(batch.column("doc_id"), batch.column("set")):
-                own = np.frombuffer(members.as_py(), np.uint32)
-                first = own[np.lexsort((own, common.value[own % _COUNTERS]))][:len(own) + 1 - -(-percent * len(own) // 100)]
-                yield pa.record_batch({"list": pa.array(first, pa.int64()), "doc_id": pa.array([doc_id.as_py()] * len(first), pa.int64())})
+                own = np.frombuffer(members.as_py(), np.uint64)
+                first = own[np.lexsort((own, common.value[own % np.uint64(_COUNTERS)]))][:len(own) + 1 - -(-percent * len(own) // 100)]
+                yield pa.record_batch({"list": pa.array(_short(first)), "doc_id": pa.array([doc_id.as_py()] * len(first), pa.int64())})
 
     return sets.mapInArrow(rarest, "list long, doc_id long").distinct()
 
@@ -220,7 +224,7 @@ def find_links(sets: DataFrame, percent: int) -> DataFrame:
                     yield from found()
                     held, ids, own = key.as_py(), [], []
                 ids.append(doc_id.as_py())
-                own.append(np.frombuffer(members.as_py(), np.uint32))
+                own.append(np.frombuffer(members.as_py(), np.uint64))
         yield from found()
 
     return sets.select(F.explode("lists").alias("list"), "doc_id", "set").repartition("list").sortWithinPartitions(

@@ -190,6 +190,10 @@ def test_near_duplicates_by_brute_force(spark, docs, texts, width, percent):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_runs_of_a_very_long_text_stay_apart():
+    assert len(near_duplicates.text_set(" ".join(map(str, range(300_000))), 5)) == 299_996
+
+
 def test_long_lists_lose_no_link(spark, monkeypatch):
     """Texts that are linked with their neighbours only, in lists far longer than a block."""
     monkeypatch.setattr(near_duplicates, "_BLOCK", 4)
