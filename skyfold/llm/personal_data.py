@@ -5,7 +5,8 @@ rewrites disguises to plain characters: letters and digits from other scripts or
 wide forms, spelled-out digits, and the words "at" and "dot" in place of the
 signs.  It keeps, for each rewritten character, the source characters that it
 came from, so what is found in the rewritten text is reported at its place in
-the original.
+the original.  Numbers that are spelled only in part, and spelled IP addresses,
+are sought in a second rewriting, which adds to what the first one shows.
 """
 
 from __future__ import annotations
@@ -40,16 +41,30 @@ _NUMBER_WORD = "(?:plus|" + "|".join(_DIGITS) + "|[0-9])"
 _BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
 _AT, _DOT = _BRACKETED.format("(?:at|@)"), _BRACKETED.format(r"(?:dot|\.)")
 _SPOKEN = r"(?<=[A-Za-z0-9])\s+{}\s+(?=[A-Za-z0-9])"
+_SIGN = (
+    rf"(?P<at>{_AT}|{_SPOKEN.format('at')}(?=[A-Za-z0-9-]+(?:\s+dot\s|{_DOT})))"
+    rf"|(?P<dot>{_DOT}|{_SPOKEN.format('dot')})")
+_ODD = rf"(?P<odd>[{_INVISIBLE}Ͱ-ԯ٠-٩۰-۹‐-―−！-～\U0001d400-\U0001d7ff])"
 #: One disguise at a time: a sign in brackets, a spoken sign, a run of spelled digits, or one odd character.
 _DISGUISE = re.compile(
-    rf"(?P<at>{_AT}|{_SPOKEN.format('at')}(?=[A-Za-z0-9-]+(?:\s+dot\s|{_DOT})))"
-    rf"|(?P<dot>{_DOT}|{_SPOKEN.format('dot')})"
+    rf"{_SIGN}"
     rf"|(?P<digits>(?<![A-Za-z0-9]){_NUMBER_WORD}(?:[\s,.-]{{1,3}}{_NUMBER_WORD}){{7,}}(?![A-Za-z0-9]))"
-    rf"|(?P<odd>[{_INVISIBLE}Ͱ-ԯ٠-٩۰-۹‐-―−！-～\U0001d400-\U0001d7ff])",
-    re.IGNORECASE)
+    rf"|{_ODD}", re.IGNORECASE)
+_WORD = "(?:" + "|".join(_DIGITS) + ")"
+_OCTET = rf"(?:{_WORD}|[0-9]{{1,3}})(?:[\s-](?:{_WORD}|[0-9]{{1,3}})){{0,2}}"
+_SPELLED_IP = rf"{_OCTET}(?:(?:{_DOT}|\s+dot\s+|\.){_OCTET}){{3}}(?![A-Za-z0-9])"
+_GROUP = rf"(?:plus|{_WORD}|[0-9]++)"
+#: The same with IP addresses of spelled digits, and runs in which only some digits are spelled.
+_PARTLY = re.compile(
+    rf"(?P<ip>(?<![A-Za-z0-9]){_SPELLED_IP})|{_SIGN}"
+    rf"|(?P<partly>(?<![A-Za-z0-9]){_GROUP}(?:[\s,.()-]{{1,3}}(?!{_SPELLED_IP}){_GROUP})*(?![A-Za-z0-9]))"
+    rf"|{_ODD}", re.IGNORECASE)
+_GROUPS = re.compile(_GROUP, re.IGNORECASE)
+_IP_PARTS = re.compile(rf"{_WORD}|[0-9]|dot|\.", re.IGNORECASE)
 _NUMBER_WORDS = re.compile(_NUMBER_WORD, re.IGNORECASE)
 #: Every disguise holds one of these, and few clean texts do; the first is sought in lower case.
-_HINT = re.compile(rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\b(?:{'|'.join(_DIGITS)})[\s,.-]{{1,3}}{_NUMBER_WORD}\b")
+_HINT = re.compile(rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\b(?:{'|'.join(_DIGITS)})[\s,.-]{{1,3}}{_NUMBER_WORD}\b"
+                   rf"|[0-9][\s,.()-]{{1,3}}{_WORD}\b|\b{_WORD}[\s,.()-]{{1,3}}[0-9]")
 _ODD_HINT = re.compile(rf"[{_INVISIBLE}Ͱ-ԯ٠-٩۰-۹‐-―−！-～\U0001d400-\U0001d7ff]")
 
 
@@ -93,7 +108,7 @@ def find_plain(text: str) -> dict[str, list[Span]]:
     return spans
 
 
-def rewrite(text: str) -> tuple[str, list[int], list[int], list[bool]]:
+def rewrite(text: str, disguise: re.Pattern = _DISGUISE) -> tuple[str, list[int], list[int], list[bool]]:
     """The text without disguises; for each character its source start, end, and whether it was rewritten."""
     out, starts, ends, changed = [], [], [], []
 
@@ -105,14 +120,29 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[bool]]:
             changed.append(new)
 
     at = 0
-    for m in _DISGUISE.finditer(text):
+    for m in disguise.finditer(text):
         put(text[at:m.start()], at, new=False)
         at = m.end()
-        if m["at"]:
+        if m.lastgroup == "at":
             put("@", *m.span())
-        elif m["dot"]:
+        elif m.lastgroup == "dot":
             put(".", *m.span())
-        elif m["digits"]:
+        elif m.lastgroup == "ip":
+            for part in _IP_PARTS.finditer(text, *m.span()):
+                put(_DIGITS.get(part[0].lower(), "." if len(part[0]) > 1 else part[0]), *part.span(), new=len(part[0]) > 1)
+        elif m.lastgroup == "partly":
+            groups = [*_GROUPS.finditer(text, *m.span())]
+            if sum(len(g[0]) if g[0].isdigit() else 1 for g in groups) < 8 or all(g[0].isdigit() for g in groups):
+                put(m[0], m.start(), new=False)
+                continue
+            for before, group in zip([None, *groups], groups):
+                if group[0].isdigit():
+                    # What stands between plain numbers stays, as it can tell them apart.
+                    start = before.end() if before and before[0].isdigit() else group.start()
+                    put(text[start:group.end()], start, new=False)
+                else:
+                    put(_DIGITS.get(group[0].lower(), "+"), *group.span())
+        elif m.lastgroup == "digits":
             for word in _NUMBER_WORDS.finditer(text, *m.span()):
                 put(_DIGITS.get(word[0].lower(), "+" if len(word[0]) > 1 else word[0]), *word.span())
         elif m["odd"] not in _INVISIBLE:
@@ -133,16 +163,21 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
     character, or is cut from a longer word of another script.
     """
     spans = {kind: [] for kind in KINDS}
-    if not (_ODD_HINT.search(text) or _HINT.search(text.lower())):
+    hinted = _HINT.search(text.lower())
+    if not (hinted or _ODD_HINT.search(text)):
         return spans
-    clear, starts, ends, changed = rewrite(text)
     taken = sorted(span for found in plain.values() for span in found)
-    for kind, found in find_plain(clear).items():
-        for a, b in found:
-            start, end = starts[a], ends[b - 1]
-            whole = not (start and text[start - 1].isalnum()) and not text[end:end + 1].isalnum()
-            if whole and any(changed[a:b]) and not any(s < end and start < e for s, e in taken):
-                spans[kind].append((start, end))
+    for disguise in (_DISGUISE, _PARTLY) if hinted else (_DISGUISE,):
+        clear, starts, ends, changed = rewrite(text, disguise)
+        new = []
+        for kind, found in find_plain(clear).items():
+            for a, b in found:
+                start, end = starts[a], ends[b - 1]
+                whole = not (start and text[start - 1].isalnum()) and not text[end:end + 1].isalnum()
+                if whole and any(changed[a:b]) and not any(s < end and start < e for s, e in taken):
+                    spans[kind].append((start, end))
+                    new.append((start, end))
+        taken += new
     return spans
 
 

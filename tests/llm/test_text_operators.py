@@ -296,6 +296,12 @@ def test_suspicious_documents_depend_on_their_host(spark):
     ("call +1 (555) 010-9999 now", "phone:5:22"),
     ("joe (at) mail [dot] example", "email:0:27"),
     ("ring plus one five five five zero one zero nine nine nine nine", "phone:5:62"),
+    ("pay 4111 1111 1111 one one one one now", "card:4:34"),
+    ("pay four 111 1111 1111 1111 now", "card:4:27"),
+    ("call +1 (555) 010-nine nine nine nine now", "phone:5:37"),
+    ("host one nine two dot one six eight dot one dot one is up", "ip:5:51"),
+    ("host 192.168.one.1 is up", "ip:5:18"),
+    ("in 2019, 2020 and 2021 one of 12 dot points", ""),
     ("jоe@mаil.example", "email:0:16"),
     ("we met at noon and look at example.com", ""),
 ])
