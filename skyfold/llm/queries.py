@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyfold.llm import (
-    byte_bpe, fingerprints, hidden_markov, host_rules, mixing, near_duplicates, passage_dedup, personal_data, suffix_dedup, warc)
+    byte_bpe, fingerprints, hidden_markov, host_rules, lexical_search, mixing, near_duplicates, passage_dedup, personal_data,
+    suffix_dedup, token_counts, warc)
 from skyfold.llm.columns import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -72,3 +74,15 @@ def run_remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame
 def run_remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What remains of each document without passages of 50 words that an earlier one has."""
     return passage_dedup.remove_repeated_passages(read_table(spark, base_dir, "documents")).drop("kept_text")
+
+
+def run_count_tokens(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for a context of 512 tokens."""
+    model = token_counts.read_tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, model).drop("text")
+
+
+def run_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
