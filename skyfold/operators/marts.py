@@ -125,6 +125,34 @@ def forecast_accuracy(observation_history: DataFrame, forecast_history: DataFram
     return out.where(F.col("accuracy_date").isNotNull())
 
 
+def city_daily_extremes(observation_history: DataFrame, forecast_history: DataFrame) -> DataFrame:
+    """When each city's least and greatest temperature of a UTC day were observed, and when forecasts placed them.
+
+    All issues and lead times of a day count alike.  Of equal temperatures the
+    earliest time counts.  A shift is forecast time minus observed time, in
+    hours.  Rows without city, time or temperature are left out; a city-day
+    found on one side only keeps its row.
+    """
+    def extremes(rows: DataFrame, at: str, side: str) -> DataFrame:
+        lowest, highest = F.min(F.struct("temp", at)), F.min(F.struct((-F.col("temp")).alias("temp"), at))
+        found = rows.dropna(subset=["city", at, "temp"]).groupBy("city", day_of(at).alias("day")).agg(
+            lowest.alias("lowest"), highest.alias("highest"))
+        return found.select(
+            "city", "day", F.col("lowest.temp").alias(f"{side}_min_temp"), F.col(f"lowest.{at}").alias(f"{side}_min_at"),
+            (-F.col("highest.temp")).cast("decimal(18,6)").alias(f"{side}_max_temp"),
+            F.col(f"highest.{at}").alias(f"{side}_max_at"))
+
+    def shift(extreme: str) -> Column:
+        return (F.unix_micros(f"forecast_{extreme}_at") - F.unix_micros(f"observed_{extreme}_at")) / 3.6e9
+
+    both = extremes(observation_history, "observation_dt", "observed").join(
+        extremes(forecast_history, "forecast_timestamp", "forecast"), ["city", "day"], "full_outer")
+    return both.select(
+        "city", "day",
+        "observed_min_temp", "observed_min_at", "forecast_min_temp", "forecast_min_at", shift("min").alias("min_shift_hours"),
+        "observed_max_temp", "observed_max_at", "forecast_max_temp", "forecast_max_at", shift("max").alias("max_shift_hours"))
+
+
 def refresh_daily_stats(spark: SparkSession, observation_history: DataFrame, path: str,
                         as_of: _dt.datetime, lookback_days: int = DAILY_STATS_LOOKBACK_DAYS,
                         full_refresh: bool = False) -> None:
@@ -219,3 +247,17 @@ from ({DAILY_ACTUALS_SQL}) a full outer join ({DAILY_FORECASTS_SQL}) f
   on a.city = f.city and a.weather_date = f.forecast_date
 where coalesce(a.weather_date, f.forecast_date) is not null
 """
+
+CITY_DAILY_EXTREMES_SQL = f"""
+with o as (select city, cast(observation_dt as date) as day, min(temp) as lo, arg_min(observation_dt, (temp, observation_dt)) as lo_at,
+                  max(temp) as hi, arg_min(observation_dt, (-temp, observation_dt)) as hi_at
+           from ({OBSERVATION_HISTORY_SQL}) where city is not null and observation_dt is not null and temp is not null group by all),
+f as (select city, cast(forecast_timestamp as date) as day, min(temp) as lo, arg_min(forecast_timestamp, (temp, forecast_timestamp)) as lo_at,
+             max(temp) as hi, arg_min(forecast_timestamp, (-temp, forecast_timestamp)) as hi_at
+      from ({FORECAST_HISTORY_SQL}) where city is not null and forecast_timestamp is not null and temp is not null group by all)
+select city, day, o.lo as observed_min_temp, o.lo_at as observed_min_at, f.lo as forecast_min_temp, f.lo_at as forecast_min_at,
+       (epoch_us(f.lo_at) - epoch_us(o.lo_at)) / 3.6e9 as min_shift_hours,
+       o.hi as observed_max_temp, o.hi_at as observed_max_at, f.hi as forecast_max_temp, f.hi_at as forecast_max_at,
+       (epoch_us(f.hi_at) - epoch_us(o.hi_at)) / 3.6e9 as max_shift_hours
+from o full outer join f using (city, day)
+"""

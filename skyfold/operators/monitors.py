@@ -46,14 +46,15 @@ def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min
     n = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in prev), F.lit(0))
     total = sum((F.coalesce(x, F.lit(0.0)) for x in prev), F.lit(0.0))
     lo, hi = F.least(*prev), F.greatest(*prev)
-    # A sum of equal values divided by their number can miss the value by a rounding error.
-    mean = F.when(n > 0, F.when(lo == hi, lo).otherwise(total / n))
     squares = sum((F.when(x.isNotNull(), (x - F.col("mean")) * (x - F.col("mean"))).otherwise(0.0) for x in prev),
                   F.lit(0.0))
-    sd = F.when(n > 1, F.when(F.col("_lo") == F.col("_hi"), F.lit(0.0)).otherwise(F.sqrt(squares / (n - 1))))
-    scored = lagged.select(*keys, "day", "value", *prev, mean.alias("mean"), n.alias("_n"), lo.alias("_lo"),
+    constant = F.col("_lo") == F.col("_hi")
+    sd = F.when(F.col("_n") > 1, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(squares / (F.col("_n") - 1))))
+    scored = lagged.select(*keys, "day", "value", *prev, F.when(n > 0, total / n).alias("mean"), n.alias("_n"), lo.alias("_lo"),
                            hi.alias("_hi"))
-    scored = scored.select(*keys, "day", "value", "mean", sd.alias("stddev"), "_n")
+    # A sum of equal values divided by their number can miss the value by a rounding error.
+    scored = scored.select(*keys, "day", "value", F.when(constant, F.col("_lo")).otherwise(F.col("mean")).alias("mean"),
+                           sd.alias("stddev"), "_n")
     flag = (
         F.when(F.col("value").isNull() | (F.col("_n") < min_history), F.lit(False))
         .when(F.col("stddev") == 0, F.col("value") != F.col("mean"))

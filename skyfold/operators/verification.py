@@ -23,6 +23,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, functions as F
 
 from skyfold.functions.columns import canonical_city
+from skyfold.operators.asof import last_known
 from skyfold.operators.history import latest_per_key
 
 WINDOW_SECONDS = 3 * 3600
@@ -106,6 +107,32 @@ def accuracy_by_lead_time(pairs: DataFrame) -> DataFrame:
     )
 
 
+def skill_against_persistence(pairs: DataFrame, current_weather: DataFrame) -> DataFrame:
+    """Per city and lead time: whether forecasts beat assuming that the temperature at issue time persists.
+
+    ``pairs`` are those of ``verify_forecast_points``.  The persisted
+    temperature is the city's last one observed at or before the issue, however
+    old; of several documents of that time, the smallest id counts.  Pairs
+    without one, without both temperatures or issued at their valid time or
+    later are left out.
+    """
+    observed = (
+        current_weather.dropna(subset=["city", "dt", "temp"])
+        .groupBy(canonical_city(F.col("city")).alias("city"), F.col("dt").alias("at"))
+        .agg(F.min(F.struct("_id", "temp"))["temp"].alias("value"))
+    )
+    judged = pairs.where("forecast_dt > collection_dt and temp_forecast is not null and temp_actual is not null")
+    issues = judged.select("city", F.col("collection_dt").alias("at")).distinct()
+    persisted = last_known(issues, observed, "city").select(
+        "city", F.col("at").alias("collection_dt"), F.col("value").alias("persisted"))
+    errors = judged.join(persisted, ["city", "collection_dt"]).groupBy("city", lead_hours(pairs).alias("lead_hours")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("temp_absolute_error").alias("forecast_mae"),
+        F.avg(F.abs(F.col("persisted") - F.col("temp_actual"))).alias("persistence_mae"),
+    )
+    return errors.withColumn("mae_ratio", F.col("forecast_mae") / F.nullif("persistence_mae", F.lit(0.0)))
+
+
 def condition_confusion(pairs: DataFrame) -> DataFrame:
     """Per lead time, how often each forecast condition met each observed condition.
 
@@ -261,3 +288,16 @@ from ({FORECAST_HISTORY_SQL}) group by all
 
 CURRENT_FORECAST_BY_VALID_TIME_SQL = _current_forecast_sql()
 FORECAST_REVISIONS_SQL = _revisions_sql()
+
+SKILL_AGAINST_PERSISTENCE_SQL = f"""
+with p as (select * from ({VERIFY_FORECAST_POINTS_SQL})
+           where forecast_dt > collection_dt and temp_forecast is not null and temp_actual is not null),
+o as (select case when lower(city) in ('kaliningrad', 'калининград') then 'Kaliningrad' else city end as city, dt,
+             arg_min(temp, _id) as temp
+      from current_weather where city is not null and dt is not null and temp is not null group by all)
+select p.city, cast(floor((forecast_dt - collection_dt) / 10800) * 3 as int) as lead_hours, count(*) as pairs,
+       avg(abs(temp_forecast - temp_actual)) as forecast_mae, avg(abs(o.temp - temp_actual)) as persistence_mae,
+       avg(abs(temp_forecast - temp_actual)) / nullif(avg(abs(o.temp - temp_actual)), 0) as mae_ratio
+from p asof join o on p.city = o.city and p.collection_dt >= o.dt
+group by all
+"""

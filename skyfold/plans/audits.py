@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfold.operators import audit, verification
+from skyfold.operators import audit, marts, spells, verification
 from skyfold.plans.inputs import Inputs
 
 
@@ -93,3 +93,21 @@ def run_load_lag_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay from collection to raw load per source and hour of loading."""
     i = Inputs(spark, base_dir)
     return audit.load_lag_by_hour(i.stg_observations, i.stg_forecasts)
+
+
+def run_skill_against_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast errors next to those of assuming that the last observed temperature persists."""
+    i = Inputs(spark, base_dir)
+    pairs = verification.verify_forecast_points(i.forecasts, i.current_weather)
+    return verification.skill_against_persistence(pairs, i.current_weather)
+
+
+def run_condition_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's unbroken spells of one condition."""
+    return spells.condition_spells(Inputs(spark, base_dir).observation_history)
+
+
+def run_city_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When daily temperature extremes were observed, and when forecasts placed them."""
+    i = Inputs(spark, base_dir)
+    return marts.city_daily_extremes(i.observation_history, i.forecast_history)

@@ -10,26 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from skyfold.operators import history, staging
 from skyfold.runtime import landing_as_of, warehouse_as_of
 from skyfold.session import configure
-from skyfold.sources.tables import read_input, spread_for_parsing
+from skyfold.sources.tables import read_input
 
 
 class Inputs:
-    """Lazily read input tables and the models built from the whole raw layer."""
+    """Lazily read input tables and the models built from the whole raw layer.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    JSON text is parsed by the tasks that scan it.  Where a table is a few large
+    files with one row group each, ``parse_tasks`` deals its rows out to that
+    many tasks first, which sends all text over the network once.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, parse_tasks: int | None = None):
         self.spark = configure(spark)
         self.base_dir = base_dir
+        self.parse_tasks = parse_tasks
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.base_dir, name)
 
+    def _text_table(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        return rows if self.parse_tasks is None else rows.repartition(self.parse_tasks)
+
     @cached_property
     def raw_current_weather(self) -> DataFrame:
-        return spread_for_parsing(self.table("raw_current_weather"))
+        return self._text_table("raw_current_weather")
 
     @cached_property
     def raw_forecasts(self) -> DataFrame:
-        return spread_for_parsing(self.table("raw_forecasts"))
+        return self._text_table("raw_forecasts")
 
     @cached_property
     def current_weather(self) -> DataFrame:
@@ -41,7 +51,7 @@ class Inputs:
 
     @cached_property
     def api_payloads(self) -> DataFrame:
-        return spread_for_parsing(self.table("api_payloads"))
+        return self._text_table("api_payloads")
 
     @cached_property
     def cities(self) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyfold.operators.staging import stage_observations
+from skyfold.schemas import RAW
 from skyfold.session import configure, new_run_dir
-from skyfold.streaming import ingest, latest, refresh
+from skyfold.streaming import daily_stats, ingest, latest, refresh
+from skyfold.streaming.files import read_stream
 
 
 def run_stream_ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,3 +32,11 @@ def run_stream_latest_observation_per_city(spark: SparkSession, base_dir: str) -
     run = new_run_dir(spark, "stream-latest")
     return latest.stream_latest_per_city(spark, f"{base_dir}/current_weather.parquet", f"{run}/served",
                                          f"{run}/checkpoint")
+
+
+def run_stream_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw observations into daily windows that close; returns the statistics."""
+    configure(spark)
+    run = new_run_dir(spark, "stream-daily-stats")
+    raw = read_stream(spark, f"{base_dir}/raw_current_weather.parquet", RAW)
+    return daily_stats.stream_daily_stats(spark, stage_observations(raw), f"{run}/state", f"{run}/checkpoint")

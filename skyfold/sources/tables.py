@@ -30,11 +30,6 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{base_dir}/{name}.parquet")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Deal rows out over the cluster before their JSON text is parsed, as a few large files are scanned by few tasks."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +44,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none when it doesn't exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table this package wrote; one that was never written, or only without rows, has none."""
     if not exists(spark, path):
