@@ -97,6 +97,17 @@ def percent_error(actual: Column, forecast: Column) -> Column:
     return F.when(actual != 0, absolute_error(actual, forecast) / actual * 100)
 
 
+def day_label(day: Column) -> Column:
+    """The label under which a date's rows are stored: the date as text, so that labels sort like dates.
+
+    Misread times fall on any day of many thousand years.  Dates before 2000 and
+    after 2099 share 16 labels each, so folders grow with real dates only.
+    """
+    pool = F.lpad(F.pmod(F.unix_date(day), F.lit(16)).cast("string"), 2, "0")
+    return (F.when(F.year(day) < 2000, F.concat(F.lit("0000-"), pool))
+            .when(F.year(day) > 2099, F.concat(F.lit("9999-"), pool)).otherwise(day.cast("string")))
+
+
 def day_start(as_of: _dt.datetime, days_back: int) -> _dt.datetime:
     """Midnight of ``date(as_of) - days_back``: the start of a calendar lookback."""
     d = as_of.date() - _dt.timedelta(days=days_back)

@@ -10,7 +10,7 @@ Deduplication is ``groupBy(key).agg(max(struct(order..., payload...)))``: a
 hash aggregate with a map-side partial step, so a hot city does not land in
 one task, and no sort or window is needed.
 
-Tables are partitioned by the UTC date of the event time.  An incremental run
+Tables are partitioned by the UTC date of the event time; far-off dates share a few partitions.  An incremental run
 reads the target's high-water mark (``max(loaded_at)``), keeps staged rows
 strictly above it, reads only the target partitions those rows touch, replaces
 matching keys and overwrites just those partitions.
@@ -18,9 +18,13 @@ matching keys and overwrites just those partitions.
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from skyfold.operators.staging import STAGE_FORECASTS_SQL, STAGE_OBSERVATIONS_SQL
+from skyfold.functions.columns import day_label
+from skyfold.operators.staging import STAGE_FORECASTS_SQL, STAGE_OBSERVATIONS_SQL, stage_observations
 from skyfold.schemas import FORECAST_HISTORY, OBSERVATION_HISTORY
 from skyfold.sources import tables
 
@@ -86,8 +90,8 @@ def forecast_history(stg_forecasts: DataFrame, dedupe: bool = True) -> DataFrame
 
 
 def partition_value(ts_col: str) -> Column:
-    """The partition label of a row: its UTC date as ``yyyy-MM-dd`` text (null stays null)."""
-    return F.to_date(F.col(ts_col)).cast("string")
+    """The partition label of a row's UTC date (null stays null)."""
+    return day_label(F.to_date(F.col(ts_col)))
 
 
 def after_high_water_mark(staged: DataFrame, mark) -> DataFrame:
@@ -109,11 +113,17 @@ OBS_STORED = T.StructType(OBSERVATION_HISTORY.fields + [
     T.StructField("mongo_collection_ts", T.TimestampType()), T.StructField("raw_id", T.StringType())])
 
 
-def _stored_observations(staged: DataFrame) -> DataFrame:
-    return observation_history(staged, ties=True)
+def stored_observations(staged: DataFrame) -> DataFrame:
+    """The observation history as its table holds it: with what decides ties, and the partition label."""
+    return observation_history(staged, ties=True).withColumn(OBS_PARTITION, partition_value("observation_dt"))
+
+
+def stored_forecasts(staged: DataFrame) -> DataFrame:
+    """The forecast history as its table holds it: with the partition label."""
+    return forecast_history(staged).withColumn(FC_PARTITION, partition_value("forecast_timestamp"))
 
 
-def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, order, schema: T.StructType, part_col, part_src,
+def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, order, schema: T.StructType, part_col,
             full_refresh: bool, ordered_loads: bool) -> dict:
     """Shared incremental step; returns counts of what it did.
 
@@ -123,45 +133,64 @@ def _upsert(spark: SparkSession, staged: DataFrame, path: str, build, key, order
     skipped unread.
     """
     if full_refresh or not tables.exists(spark, path):
-        rows = build(staged).withColumn(part_col, partition_value(part_src))
-        tables.replace_table(spark, rows, path, partition_by=part_col)
+        tables.replace_table(spark, build(staged), path, partition_by=part_col)
         return {"mode": "full", "new_rows": None}
     target = tables.read_table(spark, path, T.StructType(schema.fields + [T.StructField(part_col, T.StringType())]))
     mark = target.agg(F.max("loaded_at")).first()[0] if ordered_loads else None
-    new = build(after_high_water_mark(staged, mark)).withColumn(part_col, partition_value(part_src))
-    new = tables.materialize(spark, new, "upsert-batch")
+    new = tables.materialize(spark, build(after_high_water_mark(staged, mark)), "upsert-batch")
     touched = [r[0] for r in new.select(part_col).distinct().collect()]
     if not touched:
         return {"mode": "incremental", "new_rows": 0}
-    both = read_partitions(target, part_col, touched).unionByName(new)
+    _merge(spark, target, new, path, touched, key, order, part_col)
+    return {"mode": "incremental", "new_rows": new.count()}
+
+
+def _merge(spark: SparkSession, target: DataFrame, new: DataFrame, path: str, labels: list, key, order, part_col: str) -> None:
+    """Merge new rows into the partitions with these labels."""
+    both = read_partitions(target, part_col, labels).unionByName(new)
     rest = tuple(c for c in both.columns if c not in key + order)
     merged = latest_per_key(both, key, order, rest).select(*both.columns)
     tables.overwrite_partitions(tables.materialize(spark, merged, "upsert-merged"), path, part_col)
-    return {"mode": "incremental", "new_rows": new.count()}
 
 
 def upsert_observations(spark: SparkSession, stg_observations: DataFrame, path: str,
                         full_refresh: bool = False, ordered_loads: bool = True) -> dict:
     """Bring the observation history table at ``path`` up to date with staged rows."""
-    return _upsert(spark, stg_observations, path, _stored_observations, OBS_KEY, ("loaded_at", *OBS_TIES), OBS_STORED,
-                   OBS_PARTITION, "observation_dt", full_refresh, ordered_loads)
+    return _upsert(spark, stg_observations, path, stored_observations, OBS_KEY, ("loaded_at", *OBS_TIES), OBS_STORED,
+                   OBS_PARTITION, full_refresh, ordered_loads)
 
 
 def upsert_forecasts(spark: SparkSession, stg_forecasts: DataFrame, path: str,
                      full_refresh: bool = False, ordered_loads: bool = True) -> dict:
     """Bring the forecast history table at ``path`` up to date with staged rows."""
-    return _upsert(spark, stg_forecasts, path, forecast_history, FC_KEY, ("loaded_at", "raw_id"), FORECAST_HISTORY,
-                   FC_PARTITION, "forecast_timestamp", full_refresh, ordered_loads)
+    return _upsert(spark, stg_forecasts, path, stored_forecasts, FC_KEY, ("loaded_at", "raw_id"), FORECAST_HISTORY,
+                   FC_PARTITION, full_refresh, ordered_loads)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, part_col: str, since: _dt.date | None,
+          labels: list | None) -> DataFrame:
+    rows = tables.read_table(spark, path, T.StructType(schema.fields + [T.StructField(part_col, T.StringType())]))
+    if since is not None:
+        rows = rows.where(F.col(part_col) >= since.isoformat())
+    if labels is not None:
+        rows = read_partitions(rows, part_col, labels)
+    return rows.select(*schema.names)
 
 
-def read_observation_history(spark: SparkSession, path: str) -> DataFrame:
-    """The observation history at ``path``; no rows when nothing was written yet."""
-    return tables.read_table(spark, path, OBSERVATION_HISTORY)
+def read_observation_history(spark: SparkSession, path: str, since: _dt.date | None = None,
+                             labels: list | None = None) -> DataFrame:
+    """The observation history at ``path``; no rows when nothing was written yet.
+
+    With ``since`` or ``labels``, only the partitions of dates from then on, or
+    with these labels, are opened.
+    """
+    return _read(spark, path, OBSERVATION_HISTORY, OBS_PARTITION, since, labels)
 
 
-def read_forecast_history(spark: SparkSession, path: str) -> DataFrame:
-    """The forecast history at ``path``; no rows when nothing was written yet."""
-    return tables.read_table(spark, path, FORECAST_HISTORY)
+def read_forecast_history(spark: SparkSession, path: str, since: _dt.date | None = None,
+                          labels: list | None = None) -> DataFrame:
+    """The forecast history at ``path``; the rest as for the observation history."""
+    return _read(spark, path, FORECAST_HISTORY, FC_PARTITION, since, labels)
 
 
 # DuckDB statements of the histories built from the whole raw layer.
@@ -212,32 +241,49 @@ def replay_report(stg_observations: DataFrame) -> DataFrame:
     )
 
 
-REPLAY_LOG_SCHEMA = "batch_hour timestamp, new_rows bigint, history_rows bigint"
+REPLAY_LOG = T.StructType([T.StructField("batch_hour", T.TimestampType()), T.StructField("new_rows", T.LongType()),
+                           T.StructField("history_rows", T.LongType())])
 
 
-def replay_batches(spark: SparkSession, stg_observations: DataFrame, history_path: str, log_path: str,
-                   max_batches: int | None = None) -> DataFrame:
-    """Replay the loads hour by hour into the history table, committing after each batch.
+def replay_batches(spark: SparkSession, raw_current_weather: DataFrame, history_path: str, log_path: str,
+                   max_commits: int | None = None, hours_per_commit: int = 24) -> DataFrame:
+    """Replay the raw loads hour by hour into the history table; returns the log, a row for each hour.
 
-    Each batch runs the incremental upsert; its hour is then appended to the
-    replay log.  A restart reads the log and resumes at the first hour not in
-    it.  ``max_batches`` stops after that many batches (a planned pause).
-    Returns the log.
+    The loads are staged once.  ``hours_per_commit`` hours are merged into the
+    dates that they touch and then appended to the log together, since a commit
+    takes far longer than the rows of an hour; 1 commits each hour on its own.
+    A restart reads the log and resumes at the first hour not in it, and hours
+    that were merged but not logged change nothing the second time.
+    ``max_commits`` stops after that many (a planned pause).
     """
-    hours = sorted(r[0] for r in stg_observations.select(batch_hour().alias("h")).distinct().collect())
-    done = set()
-    if tables.exists(spark, log_path):
-        done = {r[0] for r in spark.read.schema(REPLAY_LOG_SCHEMA).parquet(log_path).select("batch_hour").collect()}
-    ran = 0
-    for h in hours:
-        if h in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        batch = stg_observations.where(batch_hour() == F.lit(h))
-        upsert_observations(spark, batch, history_path)
-        new_rows = batch.count()
-        size = spark.read.parquet(history_path).count()
-        spark.createDataFrame([(h, new_rows, size)], REPLAY_LOG_SCHEMA).write.mode("append").parquet(log_path)
-        ran += 1
-    return spark.read.schema(REPLAY_LOG_SCHEMA).parquet(log_path)
+    log = tables.read_table(spark, log_path, REPLAY_LOG)
+    waiting = raw_current_weather.join(
+        log.select(F.col("batch_hour").alias("done")), F.date_trunc("hour", "loaded_at") == F.col("done"), "left_anti")
+    staged = tables.materialize(spark, stage_observations(waiting).withColumn("batch", F.unix_micros(batch_hour())).withColumn(
+        OBS_PARTITION, partition_value("observation_dt")), "replay-staged")
+    # One row for each load hour.
+    batches = sorted(staged.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("rows"), F.collect_set(F.coalesce(OBS_PARTITION, F.lit(""))).alias("labels")).collect())
+
+    stored = T.StructType([*OBS_STORED.fields, T.StructField(OBS_PARTITION, T.StringType())])
+    size = read_observation_history(spark, history_path).count()
+    for start in range(0, len(batches), hours_per_commit)[:max_commits]:
+        hours = batches[start:start + hours_per_commit]
+        rows = staged.where(F.col("batch").between(hours[0].batch, hours[-1].batch))
+        labels = list({label or None for hour in hours for label in hour.labels})
+        target = tables.read_table(spark, history_path, stored)
+        first_loads = rows.groupBy(*OBS_KEY).agg(F.min("batch").alias("batch"))
+        known = read_partitions(target, OBS_PARTITION, labels).select(*[F.col(k).alias(f"known_{k}") for k in OBS_KEY])
+        same_key = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in OBS_KEY])
+        gained = dict(first_loads.join(known, same_key, "left_anti").groupBy("batch").count().collect())
+        if size:
+            _merge(spark, target, stored_observations(rows), history_path, labels, OBS_KEY, ("loaded_at", *OBS_TIES), OBS_PARTITION)
+        else:
+            tables.replace_table(spark, stored_observations(rows), history_path, partition_by=OBS_PARTITION)
+        done = []
+        for hour in hours:
+            size += gained.get(hour.batch, 0)
+            done.append((hour.batch, hour.rows, size))
+        tables.append(spark.createDataFrame(done, "batch long, new_rows long, history_rows long").select(
+            F.timestamp_micros("batch").alias("batch_hour"), "new_rows", "history_rows").coalesce(1), log_path)
+    return tables.read_table(spark, log_path, REPLAY_LOG)

@@ -14,20 +14,18 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from skyfold.functions.columns import absolute_error, day_start, percent_error
-from skyfold.operators.history import FORECAST_HISTORY_SQL, OBSERVATION_HISTORY_SQL
+from skyfold.functions.columns import absolute_error, day_label, day_start, percent_error
+from skyfold.operators.history import FORECAST_HISTORY_SQL, OBSERVATION_HISTORY_SQL, read_partitions
 from skyfold.runtime import WAREHOUSE_AS_OF_SQL
+from skyfold.schemas import DAILY_STATS, FORECAST_ACCURACY
 from skyfold.sources import tables
 
 ACCURACY_LOOKBACK_DAYS = 30
 ACCURACY_APPEND_DAYS = 7
 DAILY_STATS_LOOKBACK_DAYS = 3
 
-DAILY_STATS_COLUMNS = ("stat_date", "city", "avg_temp", "min_temp", "max_temp", "records_count", "dbt_updated_at")
-ACCURACY_COLUMNS = (
-    "accuracy_date", "city", "avg_temp_error", "max_temp_error", "min_temp_error",
-    "avg_temp_error_percent", "actual_avg_temp", "forecast_avg_temp", "forecast_count", "calculated_at",
-)
+DAILY_STATS_COLUMNS = tuple(DAILY_STATS.names)
+ACCURACY_COLUMNS = tuple(FORECAST_ACCURACY.names)
 
 
 def day_of(ts: str, zone: str | None = None) -> Column:
@@ -162,12 +160,26 @@ def refresh_daily_stats(spark: SparkSession, observation_history: DataFrame, pat
     ``stat_date``); older dates keep their values.  A missing mart is built in full.
     """
     if full_refresh or not tables.exists(spark, path):
-        rows = daily_stats(observation_history, as_of).withColumn("stat_day", F.col("stat_date").cast("string"))
-        tables.replace_table(spark, rows, path, partition_by="stat_day")
+        tables.replace_table(spark, stored_daily_stats(daily_stats(observation_history, as_of)), path, partition_by="stat_day")
         return
-    rows = daily_stats(observation_history, as_of, since=day_start(as_of, lookback_days))
-    rows = rows.withColumn("stat_day", F.col("stat_date").cast("string"))
-    tables.overwrite_partitions(tables.materialize(spark, rows, "daily-stats"), path, "stat_day")
+    replace_days(spark, daily_stats(observation_history, as_of, since=day_start(as_of, lookback_days)), path)
+
+
+def stored_daily_stats(rows: DataFrame) -> DataFrame:
+    """Daily statistics as their table holds them: with the partition label."""
+    return rows.withColumn("stat_day", day_label(F.col("stat_date")))
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the dates that occur in ``rows``, for all cities, in the daily statistics table at ``path``."""
+    rows = tables.materialize(spark, stored_daily_stats(rows), "daily-stats")
+    days = rows.select("stat_date", "stat_day").distinct()
+    # Where a partition holds several dates, those not recomputed stay in it.
+    stored = tables.read_table(spark, path, rows.schema)
+    pooled = [r[0] for r in days.select("stat_day").where("stat_day < '0001' or stat_day > '9999'").distinct().collect()]
+    others = read_partitions(stored, "stat_day", pooled).join(days.select("stat_date"), "stat_date", "left_anti")
+    everything = tables.materialize(spark, rows.unionByName(others.select(*rows.columns)), "daily-stats")
+    tables.overwrite_partitions(everything, path, "stat_day")
 
 
 def append_accuracy(spark: SparkSession, observation_history: DataFrame, forecast_history: DataFrame,
@@ -181,16 +193,21 @@ def append_accuracy(spark: SparkSession, observation_history: DataFrame, forecas
     """
     acc = forecast_accuracy(observation_history, forecast_history, as_of)
     if tables.exists(spark, path):
-        log = spark.read.parquet(path)
+        log = tables.read_table(spark, path, FORECAST_ACCURACY)
         if log.where(F.col("calculated_at") == F.lit(as_of).cast("timestamp")).limit(1).count():
             return 0
         acc = acc.where(F.col("accuracy_date") >= F.lit(as_of.date() - _dt.timedelta(days=append_days)))
     written = Observation(f"accuracy-snapshot-{uuid.uuid4().hex[:8]}")
-    acc = acc.withColumn("accuracy_day", F.col("accuracy_date").cast("string"))
+    acc = stored_accuracy(acc)
     tables.append(acc.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by="accuracy_day")
     return written.get["rows"]
 
 
+def stored_accuracy(rows: DataFrame) -> DataFrame:
+    """Accuracy rows as their table holds them: with the partition label."""
+    return rows.withColumn("accuracy_day", day_label(F.col("accuracy_date")))
+
+
 def latest_accuracy(log: DataFrame) -> DataFrame:
     """One current row per (accuracy_date, city): the rows of the greatest ``calculated_at``.
 

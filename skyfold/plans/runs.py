@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from skyfold.operators import history, marts, quality, staging
 from skyfold.plans.inputs import Inputs
-from skyfold.schemas import CURRENT_WEATHER, FORECASTS, RAW
+from skyfold.functions.columns import day_start
+from skyfold.schemas import (
+    CURRENT_WEATHER, DAILY_STATS as DAILY_STATS_SCHEMA, FORECAST_ACCURACY, FORECASTS, RAW, STG_FORECASTS, STG_OBSERVATIONS)
 from skyfold.runtime import payloads_as_of
 from skyfold.session import new_run_dir
 from skyfold.sources import tables
@@ -35,10 +37,7 @@ _RUN_LOG_SCHEMA = T.StructType([
 
 
 def _finished(spark: SparkSession, wh: str, job: str, as_of: _dt.datetime) -> dict[str, int]:
-    path = f"{wh}/{RUN_LOG}"
-    if not tables.exists(spark, path):
-        return {}
-    rows = (spark.read.schema(_RUN_LOG_SCHEMA).parquet(path)
+    rows = (tables.read_table(spark, f"{wh}/{RUN_LOG}", _RUN_LOG_SCHEMA)
             .where((F.col("job") == job) & (F.col("as_of") == F.lit(as_of).cast("timestamp"))).collect())
     return {r.step: r.rows_written for r in rows}
 
@@ -50,29 +49,48 @@ def _mark_finished(spark: SparkSession, wh: str, job: str, as_of: _dt.datetime,
 
 
 def _raw(spark: SparkSession, wh: str, name: str) -> DataFrame:
-    return spark.read.schema(RAW).parquet(f"{wh}/{name}")
+    return tables.read_table(spark, f"{wh}/{name}", RAW)
 
 
-def transform(spark: SparkSession, wh: str, as_of: _dt.datetime, full_refresh: bool = False) -> DataFrame:
+def _staged(spark: SparkSession, raw: DataFrame, path: str, stage, schema: T.StructType, full_refresh: bool) -> DataFrame:
+    """The staged table at ``path``, after parsing the raw rows loaded since it was last brought up to date."""
+    if not full_refresh and tables.exists(spark, path):
+        mark = tables.read_table(spark, path, schema).agg(F.max(F.unix_micros("pg_loaded_at"))).first()[0]
+        tables.append(stage(raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))), path)
+    else:
+        tables.replace_table(spark, stage(raw), path)
+    return tables.read_table(spark, path, schema)
+
+
+def stage_warehouse(spark: SparkSession, wh: str, full_refresh: bool = False, raw_current_weather: DataFrame | None = None,
+                    raw_forecasts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both staged tables of a warehouse, brought up to date with its raw tables or with the given ones."""
+    obs = _raw(spark, wh, "raw_current_weather") if raw_current_weather is None else raw_current_weather
+    fc = _raw(spark, wh, "raw_forecasts") if raw_forecasts is None else raw_forecasts
+    return (_staged(spark, obs, f"{wh}/stg_current_weather", staging.stage_observations, STG_OBSERVATIONS, full_refresh),
+            _staged(spark, fc, f"{wh}/stg_forecasts", staging.stage_forecasts, STG_FORECASTS, full_refresh))
+
+
+def transform(spark: SparkSession, wh: str, as_of: _dt.datetime, full_refresh: bool = False,
+              raw_current_weather: DataFrame | None = None, raw_forecasts: DataFrame | None = None) -> DataFrame:
     """Stage, upsert both histories, refresh both marts, run the checks and write the report.
 
     Reads ``raw_current_weather`` and ``raw_forecasts`` from the warehouse folder
-    ``wh``.  A failing check never undoes written tables.  Returns the report.
+    ``wh``, unless they are given.  Only rows loaded since the last run are
+    parsed, and the marts open only the dates that they look back on.  A failing
+    check never undoes written tables.  Returns the report.
     """
-    stg_obs = tables.materialize(spark, staging.stage_observations(_raw(spark, wh, "raw_current_weather")),
-                                 "stg-observations")
-    stg_fc = tables.materialize(spark, staging.stage_forecasts(_raw(spark, wh, "raw_forecasts")), "stg-forecasts")
+    stg_obs, stg_fc = stage_warehouse(spark, wh, full_refresh, raw_current_weather, raw_forecasts)
     history.upsert_observations(spark, stg_obs, f"{wh}/{OBS_HISTORY}", full_refresh)
     history.upsert_forecasts(spark, stg_fc, f"{wh}/{FC_HISTORY}", full_refresh)
-    obs = history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}")
-    fc = history.read_forecast_history(spark, f"{wh}/{FC_HISTORY}")
-    marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of, full_refresh=full_refresh)
-    marts.append_accuracy(spark, obs, fc, f"{wh}/{ACCURACY}", as_of)
-    log = spark.read.parquet(f"{wh}/{ACCURACY}").select(*marts.ACCURACY_COLUMNS)
+    refresh_marts(spark, wh, as_of, full_refresh)
     models = quality.Models(
-        stg_current_weather=stg_obs, stg_forecasts=stg_fc, ods_weather_history=obs, ods_forecast_history=fc,
-        dm_daily_stats=spark.read.parquet(f"{wh}/{DAILY_STATS}").select(*marts.DAILY_STATS_COLUMNS),
-        dm_forecast_accuracy=log.where(F.col("calculated_at") == F.lit(as_of).cast("timestamp")),
+        stg_current_weather=stg_obs, stg_forecasts=stg_fc,
+        ods_weather_history=history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}"),
+        ods_forecast_history=history.read_forecast_history(spark, f"{wh}/{FC_HISTORY}"),
+        dm_daily_stats=tables.read_table(spark, f"{wh}/{DAILY_STATS}", DAILY_STATS_SCHEMA),
+        dm_forecast_accuracy=tables.read_table(spark, f"{wh}/{ACCURACY}", FORECAST_ACCURACY).where(
+            F.col("calculated_at") == F.lit(as_of).cast("timestamp")),
     )
     # A repeated run replaces its own report.
     report = quality.quality_report(models).withColumn("run_micros", F.unix_micros(F.lit(as_of).cast("timestamp")).cast("string"))
@@ -81,6 +99,20 @@ def transform(spark: SparkSession, wh: str, as_of: _dt.datetime, full_refresh: b
     return report.drop("run_micros")
 
 
+def refresh_marts(spark: SparkSession, wh: str, as_of: _dt.datetime, full_refresh: bool = False) -> None:
+    """Refresh the daily statistics and append an accuracy snapshot, from the histories of the warehouse."""
+    def since(days: int) -> _dt.date:
+        return day_start(as_of, days).date()
+
+    whole = full_refresh or not tables.exists(spark, f"{wh}/{DAILY_STATS}")
+    obs = history.read_observation_history(
+        spark, f"{wh}/{OBS_HISTORY}", None if whole else since(marts.DAILY_STATS_LOOKBACK_DAYS))
+    marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of, full_refresh=full_refresh)
+    lookback = since(marts.ACCURACY_LOOKBACK_DAYS)
+    marts.append_accuracy(spark, history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}", lookback),
+                          history.read_forecast_history(spark, f"{wh}/{FC_HISTORY}", lookback), f"{wh}/{ACCURACY}", as_of)
+
+
 def seed_warehouse(i: Inputs, wh: str, names=("raw_current_weather", "raw_forecasts")) -> None:
     """Copy given tables into a writable warehouse folder."""
     for name in names:
@@ -90,42 +122,37 @@ def seed_warehouse(i: Inputs, wh: str, names=("raw_current_weather", "raw_foreca
 def run_transform_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly transformation at the latest load time, starting from an empty warehouse."""
     i = Inputs(spark, base_dir)
-    wh = new_run_dir(spark, "warehouse")
-    seed_warehouse(i, wh)
-    return transform(spark, wh, i.warehouse_as_of)
+    return transform(spark, new_run_dir(spark, "warehouse"), i.warehouse_as_of,
+                     raw_current_weather=i.raw_current_weather, raw_forecasts=i.raw_forecasts)
 
 
-def full_refresh(spark: SparkSession, wh: str, as_of: _dt.datetime) -> DataFrame:
+def full_refresh(spark: SparkSession, wh: str, as_of: _dt.datetime, raw_current_weather: DataFrame | None = None,
+                 raw_forecasts: DataFrame | None = None) -> DataFrame:
     """Rebuild both histories and both marts from the whole raw layer.
 
-    Each table is computed into a staging folder before it replaces the old
-    one, so a failure leaves the previous tables readable.  Returns row counts.
+    All four tables are built beside the old ones and published in one step, so
+    readers see either the old set or the new one, wherever a run stops.
+    Returns row counts.
     """
-    stg_obs = tables.materialize(spark, staging.stage_observations(_raw(spark, wh, "raw_current_weather")),
-                                 "stg-observations")
-    stg_fc = tables.materialize(spark, staging.stage_forecasts(_raw(spark, wh, "raw_forecasts")), "stg-forecasts")
-    history.upsert_observations(spark, stg_obs, f"{wh}/{OBS_HISTORY}", full_refresh=True)
-    history.upsert_forecasts(spark, stg_fc, f"{wh}/{FC_HISTORY}", full_refresh=True)
-    obs = history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}")
-    fc = history.read_forecast_history(spark, f"{wh}/{FC_HISTORY}")
-    marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of, full_refresh=True)
-    acc = marts.forecast_accuracy(obs, fc, as_of).withColumn("accuracy_day", F.col("accuracy_date").cast("string"))
-    tables.replace_table(spark, acc, f"{wh}/{ACCURACY}", partition_by="accuracy_day")
-    counts = [spark.read.parquet(f"{wh}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count")
-              for name in (OBS_HISTORY, FC_HISTORY, DAILY_STATS, ACCURACY)]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    stg_obs, stg_fc = stage_warehouse(spark, wh, True, raw_current_weather, raw_forecasts)
+    built = {}
+
+    def build(rows: DataFrame, name: str, partition_by: str) -> DataFrame:
+        built[name] = tables.build_table(rows, f"{wh}/{name}", partition_by)
+        return spark.read.schema(rows.schema).parquet(f"{wh}/{built[name]}")
+
+    obs = build(history.stored_observations(stg_obs), OBS_HISTORY, history.OBS_PARTITION)
+    fc = build(history.stored_forecasts(stg_fc), FC_HISTORY, history.FC_PARTITION)
+    made = [obs, fc, build(marts.stored_daily_stats(marts.daily_stats(obs, as_of)), DAILY_STATS, "stat_day"),
+            build(marts.stored_accuracy(marts.forecast_accuracy(obs, fc, as_of)), ACCURACY, "accuracy_day")]
+    tables.publish(spark, wh, built)
+    return spark.createDataFrame([(name, rows.count()) for name, rows in zip(built, made)], "table_name string, row_count long")
 
 
 def run_full_refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full rebuild of histories and marts at the latest load time."""
     i = Inputs(spark, base_dir)
-    wh = new_run_dir(spark, "warehouse")
-    seed_warehouse(i, wh)
-    return tables.materialize(spark, full_refresh(spark, wh, i.warehouse_as_of), "full-refresh-counts")
+    return full_refresh(spark, new_run_dir(spark, "warehouse"), i.warehouse_as_of, i.raw_current_weather, i.raw_forecasts)
 
 
 def _default_cut(as_of: _dt.datetime) -> _dt.datetime:
@@ -171,7 +198,7 @@ def run_refresh_daily_stats_mart(spark: SparkSession, base_dir: str) -> DataFram
         staging.stage_observations(i.raw_current_weather.where(F.col("loaded_at") <= F.lit(cut))))
     marts.refresh_daily_stats(spark, old_history, path, cut)
     marts.refresh_daily_stats(spark, i.observation_history, path, as_of)
-    return spark.read.parquet(path).select(*marts.DAILY_STATS_COLUMNS)
+    return tables.read_table(spark, path, DAILY_STATS_SCHEMA)
 
 
 def default_snapshot_runs(as_of: _dt.datetime) -> list[_dt.datetime]:
@@ -191,19 +218,21 @@ def run_append_accuracy_snapshot(spark: SparkSession, base_dir: str) -> DataFram
     """The accuracy log after runs two days before the latest load, at it, and at it again."""
     i = Inputs(spark, base_dir)
     path = accuracy_log(spark, i, default_snapshot_runs(i.warehouse_as_of))
-    return spark.read.parquet(path).select(*marts.ACCURACY_COLUMNS)
+    return tables.read_table(spark, path, FORECAST_ACCURACY)
 
 
 def run_latest_accuracy_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest row per city and day of that accuracy log."""
     i = Inputs(spark, base_dir)
     path = accuracy_log(spark, i, default_snapshot_runs(i.warehouse_as_of))
-    return marts.latest_accuracy(spark.read.parquet(path).select(*marts.ACCURACY_COLUMNS))
+    return marts.latest_accuracy(tables.read_table(spark, path, FORECAST_ACCURACY))
 
 
 def run_replay_history_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per load hour, the staged rows arriving and the history size after replaying that hour."""
-    return history.replay_report(Inputs(spark, base_dir).stg_observations)
+    """Replay the raw observation loads hour by hour into a new history; returns the log of its batches."""
+    i = Inputs(spark, base_dir)
+    run = new_run_dir(spark, "replay")
+    return history.replay_batches(spark, i.raw_current_weather, f"{run}/{OBS_HISTORY}", f"{run}/replay_log")
 
 
 HOURLY_STEPS = ("ingest", "load", "transform")
@@ -228,8 +257,8 @@ def hourly_collection_run(spark: SparkSession, wh: str, api_payloads: DataFrame,
         _, landed = ingest(spark, hour, wh, f"{wh}/quarantine")
         _mark_finished(spark, wh, job, as_of, "ingest", landed)
     if "load" not in done:
-        cw = spark.read.schema(CURRENT_WEATHER).parquet(f"{wh}/current_weather")
-        fc = spark.read.schema(FORECASTS).parquet(f"{wh}/forecasts")
+        cw = tables.read_table(spark, f"{wh}/current_weather", CURRENT_WEATHER)
+        fc = tables.read_table(spark, f"{wh}/forecasts", FORECASTS)
         loaded = load_raw_documents(spark, cw, fc, wh, as_of).agg(F.sum("inserted")).first()[0]
         _mark_finished(spark, wh, job, as_of, "load", loaded or 0)
     if "transform" not in done:

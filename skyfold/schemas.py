@@ -89,6 +89,16 @@ FORECAST_HISTORY = _struct(
     ("forecast_weather_main", S), ("loaded_at", TS),
 )
 
+DAILY_STATS = _struct(
+    ("stat_date", T.DateType()), ("city", S), ("avg_temp", D), ("min_temp", DEC), ("max_temp", DEC),
+    ("records_count", L), ("dbt_updated_at", TS),
+)
+FORECAST_ACCURACY = _struct(
+    ("accuracy_date", T.DateType()), ("city", S), ("avg_temp_error", D), ("max_temp_error", T.DecimalType(19, 6)),
+    ("min_temp_error", T.DecimalType(19, 6)), ("avg_temp_error_percent", D), ("actual_avg_temp", D),
+    ("forecast_avg_temp", D), ("forecast_count", L), ("calculated_at", TS),
+)
+
 # Document keys each landing collection is declared to carry.
 OBSERVATION_DOC_KEYS = (
     "_id", "city", "country", "dt", "temp", "feels_like", "pressure", "humidity", "wind_speed",

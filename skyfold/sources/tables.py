@@ -10,13 +10,15 @@ Writes:
 * ``append`` adds files; readers see old and new rows.
 * ``overwrite_partitions`` replaces only the date partitions present in the new
   rows (dynamic partition overwrite), used by incremental refreshes.
-* ``replace_table`` rebuilds a whole table.  The new rows are first written to
-  a folder of this run and only then copied over the table, so a failure while
-  computing leaves the previous table readable.
+* ``replace_table`` rebuilds a whole table in a folder of its own.  Readers find it
+  through the list of tables that ``publish`` writes beside them, one small file
+  that appears at once.  A run that stops anywhere leaves the tables listed before,
+  and several tables can be published together.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, types as T
@@ -36,14 +38,58 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+_LISTS = "_tables"
+#: Folders that replaced tables of this process live in, oldest first.
+_made: dict[str, list[str]] = {}
+
+
+def _listed(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """Number and content of the newest list of tables under ``root``."""
+    fs, lists = _fs(spark, f"{root}/{_LISTS}")
+    numbers = [n for s in (fs.listStatus(lists) if fs.exists(lists) else []) if (n := s.getPath().getName()).isdigit()]
+    if not numbers:
+        return 0, {}
+    newest = max(numbers, key=int)
+    stream = fs.open(_fs(spark, f"{root}/{_LISTS}/{newest}")[1])
+    try:
+        return int(newest), json.loads(bytes(stream.readAllBytes()).decode())
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, root: str, built: dict[str, str]) -> None:
+    """From now on, readers find the tables named in ``built`` in these folders of ``root``, all at once."""
+    number, tables = _listed(spark, root)
+    fs, new = _fs(spark, f"{root}/{_LISTS}/{number + 1}")
+    draft = _fs(spark, f"{root}/{_LISTS}/.{uuid.uuid4().hex}")[1]
+    out = fs.create(draft)
+    out.write(json.dumps(tables | built).encode())
+    out.close()
+    if fs.exists(new) or not fs.rename(draft, new):
+        raise OSError(f"another run has published tables in {root}")
+
+
+def located(spark: SparkSession, path: str) -> str:
+    """The folder that holds the files of the table at ``path``."""
+    root, name = path.rsplit("/", 1)
+    folder = _listed(spark, root)[1].get(name)
+    return path if folder is None else f"{root}/{folder}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder exists and holds at least one data file."""
-    fs, jpath = _fs(spark, path)
+    """True when a table holds at least one data file or partition."""
+    fs, jpath = _fs(spark, located(spark, path))
     if not fs.exists(jpath):
         return False
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
 
 
+def complete(spark: SparkSession, folder: str) -> bool:
+    """True when a write to this folder has ended well."""
+    fs, mark = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(mark)
+
+
 def folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in a folder; none when it doesn't exist."""
     fs, jpath = _fs(spark, path)
@@ -56,14 +102,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Read a table this package wrote; one that was never written, or only without rows, has none."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(located(spark, path)).select(*schema.names)
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.parquet(located(df.sparkSession, path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
@@ -77,35 +123,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
-        .parquet(path)
+        .parquet(located(df.sparkSession, path))
     )
 
 
+def build_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Write a new table for ``path`` beside the one that readers see; returns its folder for ``publish``."""
+    folder = f"{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex[:12]}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path.rsplit('/', 1)[0]}/{folder}")
+    return folder
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Rebuild a table from ``df`` and return a reader of the new contents.
 
-    The new table is written beside the old one and takes its name only when it
-    is complete, so a failed run leaves the old table as it was.  The old files
-    stay beside it, under a name with ``.replaced-``, until the folder's
-    retention policy expires them.
+    The table before stays for those still reading it.  Of tables that this
+    process replaces again and again, older ones are deleted.
     """
-    name = uuid.uuid4().hex[:12]
-    building, replaced = f"{path}.building-{name}", f"{path}.replaced-{name}"
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(building)
-    fs, live = _fs(spark, path)
-    new, old = _fs(spark, building)[1], _fs(spark, replaced)[1]
-    had_table = fs.exists(live)
-    if had_table and not fs.rename(live, old):
-        raise OSError(f"{path} can't be moved aside")
-    if not fs.rename(new, live):
-        if had_table:
-            fs.rename(old, live)
-        raise OSError(f"{building} can't take the name {path}")
-    spark.catalog.refreshByPath(path)
-    return spark.read.schema(df.schema).parquet(path)
+    root, name = path.rsplit("/", 1)
+    folder = build_table(df, path, partition_by)
+    publish(spark, root, {name: folder})
+    made = _made.setdefault(path, [])
+    made.append(f"{root}/{folder}")
+    while len(made) > 2:
+        fs, oldest = _fs(spark, made.pop(0))
+        fs.delete(oldest, True)
+    return spark.read.schema(df.schema).parquet(f"{root}/{folder}")
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

@@ -35,12 +35,8 @@ def latest_per_city_stream(docs: DataFrame) -> DataFrame:
 def serve_batch(spark: SparkSession, changed: DataFrame, served: str) -> None:
     """Replace the served rows of the cities this batch changed."""
     changed = tables.materialize(spark, changed, "latest-changed")
-    if tables.exists(spark, served):
-        current = spark.read.parquet(served)
-        rows = current.join(changed.select("city"), "city", "left_anti").unionByName(changed)
-    else:
-        rows = changed
-    tables.replace_table(spark, rows, served)
+    current = tables.read_table(spark, served, changed.schema)
+    tables.replace_table(spark, current.join(changed.select("city"), "city", "left_anti").unionByName(changed), served)
 
 
 def stream_latest_per_city(spark: SparkSession, source: str, served: str, checkpoint: str,
@@ -54,4 +50,4 @@ def stream_latest_per_city(spark: SparkSession, source: str, served: str, checkp
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(served).select(*COLUMNS)
+    return tables.read_table(spark, served, latest_per_city_stream(docs).schema)

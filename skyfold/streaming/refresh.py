@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from skyfold.functions.columns import day_start
 from skyfold.operators import history, marts, staging
 from skyfold.schemas import RAW
+from skyfold.sources import tables
 from skyfold.streaming.files import read_stream, run_available
 
 OBS_HISTORY = "ods_weather_history"
@@ -32,11 +34,10 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, wh: str) -> None:
         history.upsert_observations(spark, staging.stage_observations(obs_raw), f"{wh}/{OBS_HISTORY}",
                                     ordered_loads=False)
         history.upsert_forecasts(spark, staging.stage_forecasts(fc_raw), f"{wh}/{FC_HISTORY}", ordered_loads=False)
-        from skyfold.sources import tables
-
-        if tables.exists(spark, f"{wh}/{OBS_HISTORY}"):
-            obs = history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}")
-            marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of)
+        # The mart opens only the dates that it looks back on, unless it is built for the first time.
+        since = day_start(as_of, marts.DAILY_STATS_LOOKBACK_DAYS).date() if tables.exists(spark, f"{wh}/{DAILY_STATS}") else None
+        obs = history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}", since)
+        marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of)
     finally:
         batch.unpersist()
 

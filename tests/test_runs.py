@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from skyfold.operators import history, marts, staging
 from skyfold.plans import runs
 from skyfold.plans.inputs import Inputs
-from skyfold.schemas import RAW
+from skyfold.schemas import DAILY_STATS, RAW
+from skyfold.sources import tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck, rows_of
 
@@ -22,7 +23,7 @@ CASES = [
     ("latest_accuracy_view", runs.run_latest_accuracy_view, runs.LATEST_ACCURACY_VIEW_SQL),
     ("full_refresh_warehouse", runs.run_full_refresh_warehouse, runs.FULL_REFRESH_WAREHOUSE_SQL),
     ("transform_run", runs.run_transform_run, runs.TRANSFORM_RUN_SQL),
-    ("replay_history_by_batch", runs.run_replay_history_by_batch, runs.REPLAY_HISTORY_BY_BATCH_SQL),
+    ("replay_report", lambda spark, base: history.replay_report(Inputs(spark, base).stg_observations), runs.REPLAY_HISTORY_BY_BATCH_SQL),
 ]
 
 
@@ -33,6 +34,11 @@ def test_matches_statement(spark, scale, name, run, sql):
     assert_same(run(spark, base), duck(base), sql)
 
 
+def test_replay_job_matches_its_statement(spark):
+    base = data_dir("sf0.001")
+    assert_same(runs.run_replay_history_by_batch(spark, base), duck(base), runs.REPLAY_HISTORY_BY_BATCH_SQL)
+
+
 def _raw(spark, rows):
     # Made-up raw envelopes for the test.
     return spark.createDataFrame(rows, RAW)
@@ -76,7 +82,7 @@ def test_daily_stats_refresh_keeps_older_dates(spark, tmp_path):
         [("X", dt.datetime(2025, 1, 28, 5), 3.0), ("X", dt.datetime(2025, 1, 27, 5), 3.0)],
         "city string, observation_dt timestamp, temp double").withColumn("temp", F.col("temp").cast("decimal(18,6)")))
     marts.refresh_daily_stats(spark, late, path, as_of)
-    rows = {r.stat_date.day: r.records_count for r in spark.read.parquet(path).collect()}
+    rows = {r.stat_date.day: r.records_count for r in tables.read_table(spark, path, DAILY_STATS).collect()}
     assert rows == {28: 2, 27: 1}
 
 
@@ -93,10 +99,11 @@ def test_snapshot_skips_repeated_run_time(spark, tmp_path):
 def test_replay_commits_and_resumes(spark, tmp_path):
     i = Inputs(spark, data_dir("sf0.001"))
     hours = sorted(r[0] for r in i.stg_observations.select(history.batch_hour().alias("h")).distinct().collect())
-    stg = i.stg_observations.where(history.batch_hour() <= F.lit(hours[5]))
+    raw = i.raw_current_weather.where(F.date_trunc("hour", "loaded_at") <= F.lit(hours[5]))
+    stg = staging.stage_observations(raw)
     hpath, lpath = str(tmp_path / "h"), str(tmp_path / "log")
-    history.replay_batches(spark, stg, hpath, lpath, max_batches=3)
-    log = history.replay_batches(spark, stg, hpath, lpath)
+    history.replay_batches(spark, raw, hpath, lpath, max_commits=3, hours_per_commit=1)
+    log = history.replay_batches(spark, raw, hpath, lpath, hours_per_commit=2)
     got = sorted((r.batch_hour, r.new_rows, r.history_rows) for r in log.collect())
     want = sorted((r.batch_hour, r.new_rows, r.history_rows) for r in history.replay_report(stg).collect())
     assert got == want and len(got) == 6
