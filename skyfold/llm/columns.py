@@ -21,6 +21,14 @@ def read_table(spark, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the same with underscores before it where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def replace_columns(df: DataFrame, new: dict[str, Column]) -> DataFrame:
     """``df`` with the new columns last; a column that had one of their names is replaced.
 

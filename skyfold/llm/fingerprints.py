@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 _PARAGRAPH_END = r"(?<=[.!?|])"
+#: Quantiles at which ids are cut into ranges.
+_QUANTILES = 64
 _DIGITS = 8
 
 
@@ -58,6 +60,25 @@ def changed_sections(one: Column, other: Column) -> Column:
     return F.filter(F.transform(nodes, lambda node, i: F.when(~F.array_contains(known, node), i)), F.isnotnull)
 
 
+def id_range(docs: DataFrame, doc_id: str, bucket_rows: int) -> Column:
+    """The number of the range that a document's id falls in; ranges follow each other, -1 is for missing ids.
+
+    Ids are cut at quantiles and evenly in between, so that ids far from all
+    others don't leave the rest in one range.
+    """
+    share = F.array(*[F.lit(i / _QUANTILES) for i in range(_QUANTILES + 1)])
+    cuts, n = docs.agg(F.percentile_approx(doc_id, share, F.lit(10_000)), F.count(doc_id)).first()
+    cuts = sorted(set(cuts or [0]))
+    each = -(-n // (bucket_rows * max(len(cuts) - 1, 1)))
+    out = F.lit(-1)
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:] or cuts)):
+        # In doubles: ids may lie further apart than a long can count.
+        part = F.floor((F.col(doc_id).cast("double") - float(low)) / (max(float(high) - float(low), 1.0) / max(each, 1)))
+        inside = i * each + F.greatest(F.least(part, F.lit(each - 1)), F.lit(0))
+        out = F.when(F.col(doc_id) >= low, inside).otherwise(out) if i else F.when(F.col(doc_id).isNotNull(), inside).otherwise(out)
+    return out.cast("long")
+
+
 def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_rows: int = 1000) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: the text of the next document by descending id, the first's after the last.
 
@@ -66,9 +87,7 @@ def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     from the first of the next range.  Texts are shuffled once.  Documents
     without an id come last; those that share an id follow each other by text.
     """
-    low, high, n = docs.agg(F.min(doc_id), F.max(doc_id), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * bucket_rows // max(n, 1)))
-    bucket = F.coalesce(F.floor((F.col(doc_id) - (low or 0)) / width), F.lit(-1)).cast("long")
+    bucket = id_range(docs, doc_id, bucket_rows)
     rows = docs.select(bucket.alias("bucket"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("doc_id"), "text")
     ranked = rows.select("*", F.lead("text").over(order).alias("next_text"), F.row_number().over(order).alias("_rank"))

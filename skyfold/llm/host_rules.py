@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from skyfold.llm.columns import per_text, replace_columns
+from skyfold.llm.columns import free_name, per_text, replace_columns
 from skyfold.sources.tables import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -116,13 +116,14 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
     measures = _measures(F.col(text))
     held = replace_columns(docs, {"_measures": measures})
     measured = replace_columns(held, {name: F.col(f"_measures.{name}") for name in MEASURES}).drop("_measures")
+    of_host, rate = free_name(measured, "of_host"), free_name(measured, "rate")
     rates = materialize(docs.sparkSession, host_rates(measured, host).select(
-        F.col("host").alias("_host"), F.col("host_rate").alias("_rate")), "host-rates")
+        F.col("host").alias(of_host), F.col("host_rate").alias(rate)), "host-rates")
     if rates.count() <= BROADCAST_HOSTS:  # else texts are shuffled by host
         rates = F.broadcast(rates)
-    joined = measured.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
+    joined = measured.join(rates, F.col(host).eqNullSafe(F.col(of_host)), "left")
     return replace_columns(joined, {
         "base_failed": base_failed(),
-        "host_rate": F.col("_rate"),
-        "kept": ~base_failed() & ~(suspicious() & (F.col("_rate") > strict_above)),
-    }).drop("_host", "_rate")
+        "host_rate": F.col(rate),
+        "kept": ~base_failed() & ~(suspicious() & (F.col(rate) > strict_above)),
+    }).drop(of_host, rate)

@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from skyfold.llm.columns import WORD_PATTERN, replace_columns
+from skyfold.llm.columns import WORD_PATTERN, free_name
 from skyfold.sources.tables import materialize
 
 GOLDEN = 0.6180339887498949
 _CHUNKS = 4096
 _SLOTS_PER_CHUNK = 65_536
+#: Up to so many sources, their targets are sent to every executor.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -119,8 +121,10 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     shuffled = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
     order = sizes.withColumn("_order", shuffled).withColumn("_chunk", F.pmod("_order", F.lit(_CHUNKS)))
-    laid = running_total(order, "key", "_chunk", ["_order", "doc_id"], F.col("size")).join(
-        targets.join(slots.groupBy("key").agg(F.first("blocks").alias("blocks")), "key", "left"), "key")
+    blocks = targets.join(slots.groupBy("key").agg(F.first("blocks").alias("blocks")), "key", "left")
+    if targets.count() <= BROADCAST_SOURCES:  # else documents are shuffled by source
+        blocks = F.broadcast(blocks)
+    laid = running_total(order, "key", "_chunk", ["_order", "doc_id"], F.col("size")).join(blocks, "key")
 
     def start(block: Column) -> Column:
         """First word of a block."""
@@ -145,9 +149,10 @@ def repeat_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     A document at the edge of a block may be taken in part; it comes once more
     if over half of it is taken.  Columns are those of ``docs``.
     """
+    own_id, own_hash, copies, copy = (free_name(docs, name) for name in ("own_id", "own_hash", "copies", "copy"))
     mixed = mix_sources(docs, doc_id, text, source).groupBy("doc_id", "text_hash").agg(
-        F.round(F.avg("taken") / F.greatest(F.avg("size"), F.lit(1.0))).cast("int").alias("_copies")).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "_copies")
-    same = F.col(doc_id).eqNullSafe(F.col("_doc_id")) & (F.xxhash64(F.col(text)) == F.col("_text_hash"))
-    copies = docs.join(mixed, same).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return copies.select(*[F.col(f"`{c}`") for c in docs.columns])
+        F.round(F.avg("taken") / F.greatest(F.avg("size"), F.lit(1.0))).cast("int").alias(copies)).select(
+        F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), copies)
+    same = F.col(doc_id).eqNullSafe(F.col(own_id)) & (F.xxhash64(F.col(text)) == F.col(own_hash))
+    repeated = docs.join(mixed, same).where(F.col(copies) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

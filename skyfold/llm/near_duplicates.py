@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from skyfold.llm.columns import free_name
 from skyfold.llm.shingles import run_hashes, word_hashes
 from skyfold.sources.tables import materialize
 
@@ -149,11 +150,20 @@ def lists_of_those_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
     return others.union(apart).select(F.xxhash64("list", "column", "row").alias("list"), "doc_id").distinct()
 
 
-def without_repeats(lists: DataFrame) -> DataFrame:
-    """Each list once: long texts with much in common would meet under hundreds of hashes."""
+def without_contained(lists: DataFrame) -> DataFrame:
+    """The lists without those whose documents all meet in another list anyway; no two documents are kept apart.
+
+    Alike documents share most of their retained hashes, so most lists repeat
+    or lie within another one, and each would send their full sets again.
+    """
     members = lists.groupBy("list").agg(F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.count("*").alias("n"))
-    first = members.where("n > 1").groupBy("members", "n").agg(F.min("list").alias("list"))
-    return lists.join(first, "list", "left_semi")
+    once = members.where("n > 1").groupBy("members", "n").agg(F.min("list").alias("list")).select("list", "n")
+    lists = lists.join(once, "list")
+    largest = lists.groupBy("doc_id").agg(F.max(F.struct("n", "list"))["list"].alias("largest"))
+    # Where all documents of a list have the same largest list, they all are in it.
+    common = lists.join(largest, "doc_id").groupBy("list").agg(F.min("largest").alias("one"), F.max("largest").alias("other"))
+    needed = common.where("one != other or one = list").select("list")
+    return lists.select("list", "doc_id").join(needed, "list", "left_semi")
 
 
 def _together(sets: list[np.ndarray]) -> np.ndarray:
@@ -269,6 +279,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     firsts = materialize(spark, firsts.where("doc_id is not null"), "distinct-sets")
     lists, in_long = inverted_lists(firsts)
+    lists = without_contained(materialize(spark, lists, "lists"))
     lists = lists.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # few lists for each document
     links = materialize(spark, find_links(full_sets(rows.join(lists, "doc_id"), width), percent), "links")
     components = connect(spark, links)
@@ -276,7 +287,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = materialize(spark, full_sets(rows.join(in_long, "doc_id", "left_semi"), width), "sets-of-long-lists")
     apart = materialize(spark, lists_of_those_apart(rare_hash_lists(sets, percent), components), "lists-of-those-apart")
     if not apart.isEmpty():
-        lists = without_repeats(apart).groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
+        lists = without_contained(apart).groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
         more = materialize(spark, find_links(sets.join(lists, "doc_id"), percent), "links")
         components = connect(spark, links.union(more))
     labelled = firsts.join(components, "doc_id", "left").select(
@@ -289,5 +300,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def keep_first_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without near duplicates: the document with the smallest id of each component stays."""
-    kept = near_duplicates(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept_id = free_name(docs, "kept_id")
+    kept = near_duplicates(docs, doc_id, text).where("kept").select(F.col("doc_id").alias(kept_id)).distinct()
+    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col(kept_id)), "left_semi")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from skyfold.llm.repeated_windows import Context, covered, repeated_windows, text_key
 from skyfold.llm.shingles import word_hashes
 
-_ANCHOR_WORDS = 12
+_ANCHOR_WORDS = 8
 _NO_ID = (1 << 63) - 1
 
 

@@ -38,7 +38,8 @@ _DIGITS = {word: str(i % 10) for i, word in enumerate(
     ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "oh"])}
 _NUMBER_WORD = "(?:plus|" + "|".join(_DIGITS) + "|[0-9])"
 
-_BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
+# White space before a bracket is taken from its start on or not at all, so that long runs of it are read once.
+_BRACKETED = r"(?<!\s)\s*+[\[({{<]\s*{}\s*[\])}}>]\s*"
 _AT, _DOT = _BRACKETED.format("(?:at|@)"), _BRACKETED.format(r"(?:dot|\.)")
 _SPOKEN = r"(?<=[A-Za-z0-9])\s+{}\s+(?=[A-Za-z0-9])"
 _SIGN = (
@@ -217,8 +218,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of plain identifiers per kind, ``n_disguised``, ``plain_spans`` and ``spans``.
 
     Spans count code points, end exclusive.  Null and empty texts have none;
-    rows are handled one by one, so repeated rows agree; an input column with
-    the name of a result column is replaced.
+    rows are handled one by one, so repeated rows agree; very long texts are
+    searched whole; an empty table gives no rows; an input column with the name
+    of a result column is replaced.
     """
     held = replace_columns(docs, {"_found": _detect(F.col(text))})
     names = [*(f"n_{k}" for k in KINDS), "n_disguised", "plain_spans", "spans"]

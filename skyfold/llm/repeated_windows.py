@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from skyfold.llm.shingles import mixed
 from skyfold.sources.tables import materialize
@@ -170,10 +170,14 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
     partly = cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "context").mapInArrow(
         settle, "anchor long, context long, _earliest long, _from int, _to int")
 
-    equal = Window.partitionBy("window")
-    elsewhere = F.min("doc_id").over(equal) < F.col("doc_id") if earlier_only else F.count("*").over(equal) > 1
-    crowded = send(differing.where(F.col("kinds") > _GATHERED), cut_windows, "place int, window long").withColumn("elsewhere", elsewhere)
-    crowded = crowded.where("elsewhere").groupBy("anchor", "context", "doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    single = materialize(docs.sparkSession, send(
+        differing.where(F.col("kinds") > _GATHERED), cut_windows, "place int, window long"), "windows")
+    # Summed before the shuffle, however often a window occurs; equal windows have equal anchors.
+    seen = single.groupBy("anchor", "window").agg(F.count("*").alias("times"), F.min("doc_id").alias("earliest")).where("times > 1")
+    crowded = single.join(seen, ["anchor", "window"])
+    if earlier_only:
+        crowded = crowded.where("earliest < doc_id")
+    crowded = crowded.groupBy("anchor", "context", "doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     # Neighbouring windows form one run.
     starts = F.filter("places", lambda place, i: F.coalesce(F.get("places", i - 1) != place - 1, F.lit(True)))
     ends = F.filter("places", lambda place, i: F.coalesce(F.get("places", i + 1) != place + 1, F.lit(True)))

@@ -17,6 +17,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -174,6 +175,11 @@ def parse_record(record: bytes) -> tuple:
     return page("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, page("WARC-Refers-To"), size, digest, payload
 
 
+def arrow_uri(path: str) -> str:
+    """A file's path as Spark names it, for Arrow: escaped, and with Arrow's names of the stores."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", quote(path, safe=":/@")))
+
+
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 8 << 20, payloads: bool = True) -> DataFrame:
     """The records of all archives in ``path``, as ``RECORDS``; revisits have no payload of their own.
 
@@ -188,7 +194,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 8 << 20, pa
 
         for batch in batches:
             for uri, length, start in zip(*(column.to_pylist() for column in batch.columns)):
-                store, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+                store, name = fs.FileSystem.from_uri(arrow_uri(uri))
                 with store.open_input_file(name) as file:
                     rows, held = [], 0
                     for record in read_range(file, start, min(start + range_bytes, length)):
