@@ -3,8 +3,8 @@
 A document's set holds the hashes of its runs of consecutive words.  The k
 smallest hashes are its sketch.  Two alike sets share almost all of the smallest
 hashes of their union, so alike documents meet in the inverted list of a retained
-hash.  In each list, the sketches' unions estimate how alike two documents are,
-and the full sets decide.
+hash.  In each list, the sketches' unions estimate how alike two documents are.
+Only documents with a likely partner send their full sets, which decide.
 
 Exact copies are merged first and take part once.  A list that is too long is
 split by the next retained hashes, which alike documents also share; what is
@@ -18,7 +18,7 @@ a link from a document to the first one of those it is connected with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,10 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_hash`` (equal for equal sets) and ``sketch``, smallest hash first."""
+    """``doc_id``, ``n_shingles``, ``set_hash`` (equal for equal sets) and ``sketch``, smallest hash first.
+
+    ``smallest`` holds more of the smallest hashes, to estimate from.
+    """
     from xxhash import xxh3_128_hexdigest
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +67,11 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_hash": pa.array([xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets], pa.string()),
-                "sketch": pa.array([_short(s[:RETAINED + 2]) for s in sets], pa.list_(pa.int64()))})
+                "sketch": pa.array([_short(s[:RETAINED + 2]) for s in sets], pa.list_(pa.int64())),
+                "smallest": pa.array([_short(s[:_ESTIMATED_FROM]).astype(np.uint32).tobytes() for s in sets], pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketches, "doc_id long, n_shingles long, set_hash string, sketch array<long>")
+        sketches, "doc_id long, n_shingles long, set_hash string, sketch array<long>, smallest binary")
 
 
 def inverted_lists(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -186,24 +190,24 @@ def _together(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the alike documents of one list, each to the first of its group."""
-    # The smallest hashes of a union, estimated within both sketches' reach.
-    sketches = [s[:_ESTIMATED_FROM] for s in sets]
+def likely_partners(sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which documents may be alike to another one, estimated from the smallest hashes of both, with room for chance."""
     sizes = np.array([len(s) for s in sketches])
     likely = _together(sketches) >= (percent / 100 - 0.3) * np.minimum.outer(sizes, sizes)
     np.fill_diagonal(likely, False)
-    rest = np.flatnonzero(likely.any(1))
-    if len(rest) < 2:
-        return []
-    n = np.array([len(sets[i]) for i in rest])
-    common = _together([sets[i] for i in rest])
+    return likely.any(1)
+
+
+def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the alike documents of one list, each to the first of its group."""
+    n = np.array([len(s) for s in sets])
+    common = _together(sets)
     alike = 100 * common >= percent * (n[:, None] + n[None, :] - common)
-    label = np.array([ids[i] for i in rest])
+    label = np.array(ids)
     while True:
         lowest = np.where(alike, label[None, :], label[:, None]).min(1)
         if (lowest == label).all():
-            return [(ids[i], int(to)) for i, to in zip(rest, label) if to != ids[i]]
+            return [(own, int(to)) for own, to in zip(ids, label) if to != own]
         label = lowest
 
 
@@ -218,27 +222,48 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(*kept.columns, "text").mapInArrow(sets, T.StructType([*kept.schema, T.StructField("set", T.BinaryType())]))
 
 
-def find_links(sets: DataFrame, percent: int) -> DataFrame:
-    """``a`` and ``b``: links between documents that share one of their ``lists`` and whose full sets are alike."""
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, ids, own = None, [], []
+def by_list(rows: DataFrame, value: str, schema: str, decide: Callable[[list[int], list[bytes]], Iterator[tuple]]) -> DataFrame:
+    """What ``decide`` yields for the documents of each list: ``rows`` has ``list``, ``doc_id`` and ``value``."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, ids, values = None, [], []
 
         def found() -> Iterator[pa.RecordBatch]:
-            pairs = linked(ids, own, percent) if len(ids) > 1 else []
-            if pairs:
-                yield pa.record_batch({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+            out = [(held, *row) if "list" in names else row for row in decide(ids, values)] if len(ids) > 1 else []
+            if out:
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*out)], names=names)
 
         for batch in batches:
-            for key, doc_id, members in zip(*(batch.column(c) for c in ("list", "doc_id", "set"))):
+            for key, doc_id, own in zip(*(batch.column(c) for c in ("list", "doc_id", value))):
                 if key.as_py() != held:
                     yield from found()
-                    held, ids, own = key.as_py(), [], []
+                    held, ids, values = key.as_py(), [], []
                 ids.append(doc_id.as_py())
-                own.append(np.frombuffer(members.as_py(), np.uint64))
+                values.append(own.as_py())
         yield from found()
 
-    return sets.select(F.explode("lists").alias("list"), "doc_id", "set").repartition("list").sortWithinPartitions(
-        "list").mapInArrow(links, "a long, b long").distinct()
+    return rows.select("list", "doc_id", value).repartition("list").sortWithinPartitions("list").mapInArrow(run, schema)
+
+
+def likely_lists(lists: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and its ``lists`` in which it may have an alike document; only these take full sets."""
+    def decide(ids: list[int], smallest: list[bytes]) -> Iterator[tuple]:
+        likely = likely_partners([np.frombuffer(own, np.uint32) for own in smallest], percent)
+        return ((ids[i],) for i in np.flatnonzero(likely))
+
+    sketched = without_contained(lists).join(firsts.select("doc_id", "smallest"), "doc_id")
+    likely = materialize(lists.sparkSession, by_list(sketched, "smallest", "list long, doc_id long", decide), "likely-lists")
+    # Few lists for each document.
+    return without_contained(likely).groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
+
+
+def find_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b``: links between documents that share one of their ``lists`` and whose full sets are alike."""
+    def decide(ids: list[int], members: list[bytes]) -> Iterator[tuple]:
+        return iter(linked(ids, [np.frombuffer(own, np.uint64) for own in members], percent))
+
+    return by_list(sets.select(F.explode("lists").alias("list"), "doc_id", "set"), "set", "a long, b long", decide).distinct()
 
 
 def connect(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -276,23 +301,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = materialize(spark, sketch_documents(rows, width), "sketches")
     firsts = sketches.where("set_hash is not null").groupBy("set_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+        F.first("smallest").alias("smallest"))
     firsts = materialize(spark, firsts.where("doc_id is not null"), "distinct-sets")
     lists, in_long = inverted_lists(firsts)
-    lists = without_contained(materialize(spark, lists, "lists"))
-    lists = lists.groupBy("doc_id").agg(F.collect_set("list").alias("lists"))  # few lists for each document
+    lists = likely_lists(materialize(spark, lists, "lists"), firsts, percent)
     links = materialize(spark, find_links(full_sets(rows.join(lists, "doc_id"), width), percent), "links")
     components = connect(spark, links)
 
     sets = materialize(spark, full_sets(rows.join(in_long, "doc_id", "left_semi"), width), "sets-of-long-lists")
     apart = materialize(spark, lists_of_those_apart(rare_hash_lists(sets, percent), components), "lists-of-those-apart")
     if not apart.isEmpty():
-        lists = without_contained(apart).groupBy("doc_id").agg(F.collect_set("list").alias("lists"))
-        more = materialize(spark, find_links(sets.join(lists, "doc_id"), percent), "links")
+        more = materialize(spark, find_links(sets.join(likely_lists(apart, firsts, percent), "doc_id"), percent), "links")
         components = connect(spark, links.union(more))
     labelled = firsts.join(components, "doc_id", "left").select(
         "set_hash", F.coalesce("component_id", "doc_id").alias("_component"))
-    joined = sketches.drop("sketch").join(labelled, "set_hash", "left")
+    joined = sketches.drop("sketch", "smallest").join(labelled, "set_hash", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
