@@ -65,3 +65,23 @@ def test_incremental_upsert_reads_only_touched_partitions(spark, tmp_path):
     plan = _plan(picked)
     assert "PartitionFilters: [" in plan and "observation_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert picked.count() == table.where("observation_date = '2025-11-02'").count() > 0
+
+
+def test_raw_text_is_parsed_by_the_tasks_that_scan_it(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    for staged in (i.stg_observations, i.stg_forecasts):
+        assert "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refreshes_open_only_the_dates_they_look_back_on(spark):
+    import datetime as dt
+
+    from skyfold.operators import history
+    from skyfold.session import new_run_dir
+
+    i = Inputs(spark, data_dir("sf0.001"))
+    path = new_run_dir(spark, "test-pruning") + "/history"
+    history.upsert_observations(spark, i.stg_observations, path)
+    plan = history.read_observation_history(spark, path, dt.date(2025, 11, 3))._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "observation_date" in filters and "2025-11-03" in filters
