@@ -78,6 +78,18 @@ def integral_int(x: Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def only_json_value(text: Column) -> Column:
+    """The JSON value that is all of the text, as a ``VARIANT``; null for anything else."""
+    # Read as the only item of a list: text after the value makes the list unreadable or longer.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
+
+
+def is_json_object(value: Column) -> Column:
+    """True for a ``VARIANT`` that is an object; false for null."""
+    return value.isNotNull() & F.schema_of_variant(value).startswith("OBJECT")
+
+
 def first_condition(weather: Column, flat: Column | None = None) -> Column:
     """Condition of the first element of a ``weather`` array, else the flat field.
 

@@ -21,14 +21,14 @@ from skyfold.functions.columns import (
 from skyfold.schemas import RAW_FORECAST_DOC, RAW_OBSERVATION_DOC
 
 
-def parse_observation_docs(raw: DataFrame) -> DataFrame:
-    """``id, d (parsed document), loaded_at`` for raw observation envelopes."""
-    return raw.select("id", F.from_json("doc", RAW_OBSERVATION_DOC).alias("d"), "loaded_at")
+def parse_observation_docs(raw: DataFrame, *more: str) -> DataFrame:
+    """``id, d (parsed document), loaded_at`` and columns named in ``more`` for raw observation envelopes."""
+    return raw.select("id", F.from_json("doc", RAW_OBSERVATION_DOC).alias("d"), "loaded_at", *more)
 
 
-def parse_forecast_docs(raw: DataFrame) -> DataFrame:
-    """``id, d (parsed document), loaded_at`` for raw forecast envelopes."""
-    return raw.select("id", F.from_json("doc", RAW_FORECAST_DOC).alias("d"), "loaded_at")
+def parse_forecast_docs(raw: DataFrame, *more: str) -> DataFrame:
+    """``id, d (parsed document), loaded_at`` and columns named in ``more`` for raw forecast envelopes."""
+    return raw.select("id", F.from_json("doc", RAW_FORECAST_DOC).alias("d"), "loaded_at", *more)
 
 
 def _fail_on_lost_fields(parsed: DataFrame, typed: list, fields: dict[str, str]) -> DataFrame:

@@ -42,32 +42,40 @@ def verify_forecast_points(forecasts: DataFrame, current_weather: DataFrame,
     return pair_forecasts(forecasts, current_weather, window_seconds).select(*PAIR_COLUMNS)
 
 
+def valid_times(forecasts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Each city's distinct ``forecast_dt``, once for either ``bucket`` of time that its window touches."""
+    first = F.floor(F.col("forecast_dt") / window_seconds)
+    return (forecasts.dropna(subset=["city", "forecast_dt"]).select("city", "forecast_dt").distinct()
+            .withColumn("bucket", F.explode(F.array(first, first + 1))))
+
+
 def pair_forecasts(forecasts: DataFrame, current_weather: DataFrame,
-                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The verified pairs with both conditions kept (``forecast_condition``, ``observed_condition``)."""
+                   window_seconds: int = WINDOW_SECONDS, keep_unverified: bool = False) -> DataFrame:
+    """The verified pairs with more columns; with ``keep_unverified``, forecasts without an observation too.
+
+    Added are both conditions (``forecast_condition``, ``observed_condition``),
+    when the forecast was issued (``issued_at``) and when the observation was
+    collected (``learned_at``).
+    """
     obs = (
         current_weather.where(F.col("city").isNotNull() & F.col("dt").isNotNull())
         .select(canonical_city(F.col("city")).alias("city"), "dt", "_id", "temp", "humidity", "pressure",
-                "weather_main")
+                "weather_main", "collected_ts")
         .groupBy("city", "dt")
-        .agg(F.min(F.struct("_id", "temp", "humidity", "pressure", "weather_main")).alias("o"))
+        .agg(F.min(F.struct("_id", "temp", "humidity", "pressure", "weather_main", "collected_ts")).alias("o"))
         .select("city", "dt", (F.floor(F.col("dt") / window_seconds)).alias("bucket"), "o")
     )
-    fc = forecasts.where(F.col("city").isNotNull()).withColumn("city", canonical_city(F.col("city")))
-    probes = (
-        fc.where(F.col("forecast_dt").isNotNull()).select("city", "forecast_dt").distinct()
-        .withColumn("bucket", F.explode(F.array(
-            F.floor(F.col("forecast_dt") / window_seconds), F.floor(F.col("forecast_dt") / window_seconds) + 1)))
-    )
+    fc = forecasts.withColumn("city", canonical_city(F.col("city")))
     matches = (
-        probes.join(obs, ["city", "bucket"])
+        valid_times(fc, window_seconds).join(obs, ["city", "bucket"])
         .where((F.col("dt") >= F.col("forecast_dt")) & (F.col("dt") < F.col("forecast_dt") + window_seconds))
         .groupBy("city", "forecast_dt")
         .agg(F.min(F.struct(F.col("dt"), F.col("o._id").alias("_id"), F.col("o.temp").alias("temp"),
                             F.col("o.humidity").alias("humidity"), F.col("o.pressure").alias("pressure"),
-                            F.col("o.weather_main").alias("weather_main"))).alias("m"))
+                            F.col("o.weather_main").alias("weather_main"),
+                            F.col("o.collected_ts").alias("collected_ts"))).alias("m"))
     )
-    p = fc.join(matches, ["city", "forecast_dt"])
+    p = fc.join(matches, ["city", "forecast_dt"], "left" if keep_unverified else "inner")
     temp_error = F.col("temp") - F.col("m.temp")
     return p.select(
         F.col("_id").alias("forecast_id"),
@@ -89,6 +97,8 @@ def pair_forecasts(forecasts: DataFrame, current_weather: DataFrame,
         (F.col("weather_main") == F.col("m.weather_main")).alias("weather_match"),
         F.col("weather_main").alias("forecast_condition"),
         F.col("m.weather_main").alias("observed_condition"),
+        F.col("collection_dt").alias("issued_at"),
+        F.col("m.collected_ts").alias("learned_at"),
     )
 
 

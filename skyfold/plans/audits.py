@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfold.operators import audit, marts, spells, verification
+from skyfold.operators import audit, calibration, marts, spells, verification
 from skyfold.plans.inputs import Inputs
+from skyfold.sources import tables
 
 
 def run_verify_forecast_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,3 +112,18 @@ def run_city_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """When daily temperature extremes were observed, and when forecasts placed them."""
     i = Inputs(spark, base_dir)
     return marts.city_daily_extremes(i.observation_history, i.forecast_history)
+
+
+def run_bias_corrected_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Temperature forecasts corrected by the mean error known when they were issued."""
+    i = Inputs(spark, base_dir)
+    judged = verification.pair_forecasts(i.forecasts, i.current_weather, keep_unverified=True)
+    needed = judged.select("forecast_id", "city", "forecast_dt", "collection_dt", "issued_at", "learned_at",
+                           "temp_forecast", "temp_actual", "temp_error")
+    return calibration.bias_corrected_forecasts(tables.materialize(spark, needed, "judged-forecasts"))
+
+
+def run_precipitation_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often it was wet after each stated probability of precipitation."""
+    i = Inputs(spark, base_dir)
+    return calibration.precipitation_reliability(i.forecasts, i.current_weather)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from skyfold.functions.columns import integral_int
+from skyfold.functions.columns import integral_int, is_json_object, only_json_value
 
 # Defaults the collector applies when a key is missing (not when it is null).
 DEFAULT_CITY = "Kaliningrad"
@@ -70,11 +70,8 @@ def _seconds(v: Column, path: str) -> Column:
 
 def with_rejection(api_payloads: DataFrame) -> DataFrame:
     """Distinct payloads with ``v`` (parsed body) and ``reason`` (null when accepted)."""
-    # Read as the only item of a list: text after the object makes the list unreadable or longer.
-    listed = _get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    p = distinct_payloads(api_payloads).withColumn("v", F.when(F.size(listed) == 1, F.get(listed, 0)))
+    p = distinct_payloads(api_payloads).withColumn("v", only_json_value(F.col("body")))
     v = F.col("v")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     items = _get(v, "$.list", "array<variant>")
     weather_endpoint = F.col("endpoint") == "weather"
     forecast_endpoint = F.col("endpoint") == "forecast"
@@ -85,7 +82,7 @@ def with_rejection(api_payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(~is_object, F.lit("invalid_json"))
+        .when(~is_json_object(v), F.lit("invalid_json"))
         .when(empty_weather, F.lit("empty_weather"))
         .when(null_main, F.lit("null_main"))
     )
