@@ -36,6 +36,8 @@ _TYPICAL = 4
 _COUNTERS = 1 << 16
 #: Elements of a membership matrix held at once.
 _CELLS = 1 << 22
+#: Sizes of sets in one part of a list differ by a factor of e ** (1 / _BANDS) at most.
+_BANDS = 20
 
 
 def text_set(text: str | None, width: int) -> np.ndarray:
@@ -100,11 +102,13 @@ def inverted_lists(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rare_hash_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``list`` and ``doc_id``: each document under the rarest hashes of its set.
+    """``list``, ``doc_id``, ``size`` and ``reach``: each document under the rarest hashes of its set.
 
     Alike sets share at least ``percent`` hundredths of either one, so when both
     are in the same order, the hashes beyond that share and one more can't all
     differ.  Any common order will do; with rare hashes first, lists stay short.
+    If a hash is the first one shared, all before it are lost to the overlap;
+    ``reach`` is the greatest size that an alike set can then have.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, np.int64)
@@ -125,9 +129,34 @@ def rare_hash_lists(sets: DataFrame, percent: int) -> DataFrame:
             for doc_id, members in zip(batch.column("doc_id"), batch.column("set")):
                 own = np.frombuffer(members.as_py(), np.uint64)
                 first = own[np.lexsort((own, common.value[own % np.uint64(_COUNTERS)]))][:len(own) + 1 - -(-percent * len(own) // 100)]
-                yield pa.record_batch({"list": pa.array(_short(first)), "doc_id": pa.array([doc_id.as_py()] * len(first), pa.int64())})
+                reach = (100 + percent) * (len(own) - np.arange(len(first))) // percent - len(own)
+                yield pa.record_batch({"list": pa.array(_short(first)), "doc_id": pa.array([doc_id.as_py()] * len(first), pa.int64()),
+                                       "size": pa.array([len(own)] * len(first), pa.int64()), "reach": pa.array(reach, pa.int64())})
 
-    return sets.mapInArrow(rarest, "list long, doc_id long").distinct()
+    return sets.mapInArrow(rarest, "list long, doc_id long, size long, reach long").distinct()
+
+
+def within_reach(lists: DataFrame) -> DataFrame:
+    """The lists split by size of set, without documents whose reach rules out all others there.
+
+    A part holds the sets of about one size, and smaller ones that reach it.  Of
+    two alike sets, each is within the reach of the other, so they meet in the
+    part of the larger one.
+    """
+    def band(size: str) -> Column:
+        return F.floor(F.log(size) * _BANDS)
+
+    shared = lists.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list")
+    parts = lists.join(shared, "list").withColumn("own", band("size")).withColumn(
+        "band", F.explode(F.sequence("own", F.greatest("own", band(F.greatest("size", "reach"))))))
+    larger = F.col("own") == F.col("band")
+    limits = parts.groupBy("list", "band").agg(
+        F.min("size").alias("smallest"), F.min(F.when(larger, F.col("size"))).alias("smallest_larger"),
+        F.max(F.when(larger, F.col("reach"))).alias("farthest")).where("smallest_larger is not null")
+    as_larger = larger & (F.col("reach") >= F.col("smallest"))
+    as_smaller = (F.col("reach") >= F.greatest("size", "smallest_larger")) & (F.col("farthest") >= F.col("size"))
+    return parts.join(limits, ["list", "band"]).where(as_larger | as_smaller).select(
+        F.xxhash64("list", "band").alias("list"), "doc_id").distinct()
 
 
 def lists_of_those_apart(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -310,7 +339,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     components = connect(spark, links)
 
     sets = materialize(spark, full_sets(rows.join(in_long, "doc_id", "left_semi"), width), "sets-of-long-lists")
-    apart = materialize(spark, lists_of_those_apart(rare_hash_lists(sets, percent), components), "lists-of-those-apart")
+    apart = materialize(spark, lists_of_those_apart(within_reach(rare_hash_lists(sets, percent)), components), "lists-of-those-apart")
     if not apart.isEmpty():
         more = materialize(spark, find_links(sets.join(likely_lists(apart, firsts, percent), "doc_id"), percent), "links")
         components = connect(spark, links.union(more))

@@ -312,3 +312,25 @@ def test_spans_lie_in_the_original(text, spans):
 def test_long_runs_stay_linear():
     for text in ("1" * 200_000 + ".", "a" * 200_000, "x@" * 50_000, "0." * 50_000):
         personal_data.detect(text)
+
+
+def test_alike_sets_meet_within_reach(spark):
+    """Copies of one set with changes of their own: every alike pair meets, also at exactly the threshold."""
+    r = np.random.default_rng(5)
+    whole = r.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = []
+    for n in range(120):
+        kept = whole[r.permutation(60)[:60 - r.integers(0, 12)]]
+        sets.append(np.unique(np.concatenate([kept, r.integers(0, 2**63, r.integers(0, 12), dtype=np.uint64)])))
+    rows = spark.createDataFrame([(n, bytearray(own.tobytes())) for n, own in enumerate(sets)], "doc_id long, set binary")
+    lists = near_duplicates.rare_hash_lists(rows, 80)
+    parts = near_duplicates.within_reach(lists).groupBy("list").agg(F.collect_set("doc_id").alias("ids")).collect()
+    met = {(a, b) for part in parts for a in part.ids for b in part.ids if a < b}
+    alike = set()
+    for a in range(120):
+        for b in range(a + 1, 120):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                alike.add((a, b))
+    assert alike and alike <= met
+    assert len(met) < 120 * 119 // 2
