@@ -48,16 +48,18 @@ def ingest(spark: SparkSession, api_payloads: DataFrame, landing_dir: str,
     """
     checked = tables.materialize(spark, payloads.with_rejection(api_payloads).drop("v"), "checked-payloads")
     checked = checked.withColumn("v", F.try_parse_json("body"))
+    span = landing.span_of(checked, "requested_at")
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "payload_id", "endpoint", "city_id", "requested_at", "reason")
     if tables.exists(spark, quarantine_dir):
-        rejected = rejected.join(spark.read.parquet(quarantine_dir).select("payload_id"), "payload_id", "left_anti")
+        stored = landing.stored_near(spark.read.schema(rejected.schema).parquet(quarantine_dir), "requested_at", span)
+        rejected = rejected.join(stored.select("payload_id"), "payload_id", "left_anti")
     tables.append(tables.materialize(spark, rejected, "quarantine-batch"), quarantine_dir)
     steps = payloads.explode_forecast_rows(checked)
     landed = landing.append_new_documents(
         spark, landing.observation_documents(payloads.flatten_observation_rows(checked)),
-        f"{landing_dir}/current_weather")
-    landed += landing.append_new_documents(spark, landing.forecast_documents(steps), f"{landing_dir}/forecasts")
+        f"{landing_dir}/current_weather", span)
+    landed += landing.append_new_documents(spark, landing.forecast_documents(steps), f"{landing_dir}/forecasts", span)
     return payloads.ingest_outcome(checked, steps), landed
 
 

@@ -39,17 +39,19 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, out_dir: str, raw_dir: s
     """
     checked = tables.materialize(spark, payloads.with_rejection(batch).drop("v"), "stream-checked")
     checked = checked.withColumn("v", F.try_parse_json("body"))
+    span = landing.span_of(checked, "requested_at")
     rejects = checked.where(F.col("reason").isNotNull()).select(
         "payload_id", "endpoint", "city_id", "requested_at", "reason")
     q = f"{out_dir}/quarantine"
     if tables.exists(spark, q):
-        rejects = rejects.join(spark.read.parquet(q).select("payload_id"), "payload_id", "left_anti")
+        stored = landing.stored_near(spark.read.schema(rejects.schema).parquet(q), "requested_at", span)
+        rejects = rejects.join(stored.select("payload_id"), "payload_id", "left_anti")
     tables.append(rejects, q)
     obs_docs = landing.observation_documents(payloads.flatten_observation_rows(checked))
     fc_docs = landing.forecast_documents(payloads.explode_forecast_rows(checked))
-    landing.append_new_documents(spark, obs_docs, f"{out_dir}/current_weather")
-    landing.append_new_documents(spark, fc_docs, f"{out_dir}/forecasts")
-    landing.append_new_documents(spark, landed_documents(checked), f"{out_dir}/documents")
+    landing.append_new_documents(spark, obs_docs, f"{out_dir}/current_weather", span)
+    landing.append_new_documents(spark, fc_docs, f"{out_dir}/forecasts", span)
+    landing.append_new_documents(spark, landed_documents(checked), f"{out_dir}/documents", span)
     if raw_dir is not None:
         loaded_at = checked.agg(F.max("requested_at")).first()[0]
         if loaded_at is not None:

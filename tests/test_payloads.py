@@ -120,3 +120,30 @@ def test_bodies_must_be_one_object_and_times_whole_seconds(spark):
     rejected = {r.payload_id: r.reason for r in P.quarantine_payloads(p).collect()}
     assert rejected == dict.fromkeys(["trailing", "two", "pair", "list"], "invalid_json")
     assert {r.payload_id: r.dt for r in P.flatten_observations(p).collect()} == {"newline": 1762000000, "fraction": None}
+
+
+def test_loads_read_only_stored_rows_of_their_own_time(spark, tmp_path):
+    from skyfold.schemas import CURRENT_WEATHER
+    from skyfold.sources import landing
+
+    def docs(day, *ids):
+        return spark.createDataFrame([dict({f.name: None for f in CURRENT_WEATHER.fields}, _id=i, temp=float(day),
+                                           collected_ts=T0 + dt.timedelta(days=day)) for i in ids], CURRENT_WEATHER)
+
+    raw, store = str(tmp_path / "raw"), str(tmp_path / "store")
+    # Rows that something else wrote have no collection time, and count as possible repeats of any batch.
+    spark.createDataFrame([("x", "{}", T0)], "id string, doc string, loaded_at timestamp").write.parquet(raw)
+    for day in range(0, 40, 10):
+        batch = docs(day, f"a{day}", f"b{day}", "x")
+        assert landing.load_raw(spark, batch, raw, T0 + dt.timedelta(days=day))["inserted"] == 2
+        assert landing.append_new_documents(spark, docs(day, f"a{day}", f"b{day}"), store, landing.span_of(batch, "collected_ts")) == 2
+    # A late batch is stamped with a later load; its ids are still found.
+    assert landing.load_raw(spark, docs(10, "a10", "late"), raw, T0 + dt.timedelta(days=50)) == {
+        "existing": 9, "inserted": 1, "skipped": 1}
+    again = docs(20, "a20", "b20", "c20")
+    span = landing.span_of(again, "collected_ts")
+    assert landing.append_new_documents(spark, again, store, span) == 1
+    near = landing.stored_near(spark.read.schema(CURRENT_WEATHER).parquet(store), "collected_ts", span)
+    assert {r[0] for r in near.select("_id").collect()} == {"a20", "b20", "c20"}
+    assert "GreaterThanOrEqual(collected_ts" in near.select("_id")._jdf.queryExecution().executedPlan().toString()  # reaches the files
+    assert landing.span_of(again.limit(0), "collected_ts") is None
