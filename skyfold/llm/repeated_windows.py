@@ -39,7 +39,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 @dataclass(frozen=True)
 class Context:
-    """A stretch of windows with one anchor: its hash, the first document that has it, and the units that its windows span."""
+    """A stretch of windows with one anchor: its hash, the first document that has it, and the units that its windows span, packed."""
 
     hash: int
     doc_id: int
@@ -92,12 +92,14 @@ def contexts(hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray,
 
 
 def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable[[str], np.ndarray],
-                     units: Callable[[str], np.ndarray], compare: Compare, earlier_only: bool) -> DataFrame:
+                     units: Callable[[str], np.ndarray], compare: Compare, earlier_only: bool,
+                     pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> DataFrame:
     """``key`` and ``windows``, an array of (first, last) runs of repeated windows, for texts that have any.
 
     ``docs`` has ``key``, ``doc_id`` and ``text``.  A window counts as repeated
     if it starts anywhere else too or, with ``earlier_only``, if it starts in a
-    document with a smaller id.
+    document with a smaller id.  ``pack`` turns the units of a context into what
+    is sent to ``compare``.
     """
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +134,7 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
                     "anchor": pa.array([p["anchor"] for p in at], pa.int64()),
                     "context": pa.array([p["context"] for p in at], pa.int64()),
                     "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()),
-                    "units": pa.array([own[p["first"]:p["last"] + window].tobytes() for p in at], pa.binary())})
+                    "units": pa.array([pack(own[p["first"]:p["last"] + window]) for p in at], pa.binary())})
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

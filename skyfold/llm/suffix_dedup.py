@@ -1,9 +1,14 @@
-"""Remove long byte strings that occur more than once, with sorted suffixes.
+"""Remove long byte strings that occur more than once, by a distributed merge sort of suffixes.
 
 Suffixes of different texts that start with the same 400 bytes are neighbours in
-sorted order.  Texts that may share a string meet at its anchor.  There the
-suffixes of each context form a run, known to begin alike, and the merged runs
-are searched for neighbours whose common prefix is long enough.
+sorted order.  Texts that may share a string meet at its anchor (see
+``repeated_windows``).  Where a text is read, the suffixes of each context are
+sorted into a run and front-coded: an entry says how many bytes it shares with the
+entry before it, and where in the context the rest stands.  These runs are
+exchanged, and a loser tree merges those of one anchor.  It knows how much each
+waiting suffix shares with the last one that left the tree, so prefixes that were
+compared once aren't compared again, and a suffix that shares 400 bytes with the
+one before it is a repeat.
 """
 
 from __future__ import annotations
@@ -24,15 +29,90 @@ _ANCHOR_BYTES = 100
 _BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def compare_by_sorting(width: int, group: list[Context]) -> Iterator[tuple[int, int, int]]:
+def shared_prefix(one: bytes, other: bytes) -> int:
+    """How many bytes two strings have in common from their start."""
+    n, step = 0, 16
+    most = min(len(one), len(other))
+    while n < most and one[n:n + step] == other[n:n + step]:
+        n += step
+    while n < most and one[n] == other[n]:
+        n += 1
+    return min(n, most)
+
+
+def front_coded_run(width: int, units: np.ndarray) -> bytes:
+    """The sorted suffixes of a context, cut to ``width`` bytes: where each starts, what each shares with the one before, and the text."""
+    text = units.tobytes()
+    suffixes = sorted((text[i:i + width], i) for i in range(len(text) - width + 1))
+    shared = [0, *(shared_prefix(one, other) if one[0] == other[0] else 0 for (one, _), (other, _) in zip(suffixes, suffixes[1:]))]
+    return np.array([[i for _, i in suffixes], shared], np.min_scalar_type(2 * width)).tobytes() + text
+
+
+def read_run(width: int, run: bytes) -> tuple[list[int], list[int], bytes]:
+    """Starts, shared lengths and text of a front-coded run."""
+    of = np.min_scalar_type(2 * width)
+    # A text of m bytes has m - width + 1 suffixes with two numbers each.
+    n = (len(run) - width + 1) // (2 * of.itemsize + 1)
+    starts, shared = np.frombuffer(run, of, 2 * n).reshape(2, n).tolist()
+    return starts, shared, run[2 * n * of.itemsize:]
+
+
+def merge_runs(width: int, runs: list[tuple[list[int], list[int], bytes]]) -> Iterator[tuple[int, int, int]]:
+    """All suffixes in order: their run, their start, and how many bytes they share with the one before.
+
+    Each inner node of the tree keeps the suffix that lost there and what it
+    shares with the winner.  Of two suffixes that follow the same one, that which
+    shares more with it comes first; only on a tie are bytes compared, from where
+    the shared part ends.
+    """
+    k = len(runs)
+    texts = [text for _, _, text in runs]
+    # Behind its last suffix, a run shares -1 bytes with anything, and so loses to all others.
+    ahead = [iter([*zip(starts, shared), (0, -1)]) for starts, shared, _ in runs]
+    heads = [next(a)[0] for a in ahead]
+    losers, known = [0] * k, [0] * k
+
+    def differ(one: int, other: int, shared: int) -> tuple[bool, int]:
+        """Whether the head of ``other`` comes before that of ``one``, and what they share, at least ``shared``."""
+        i, j = heads[one], heads[other]
+        x, y = texts[one][i + shared:i + width], texts[other][j + shared:j + width]
+        return (False, width) if x == y else (y < x, shared + shared_prefix(x, y))
+
+    winners = [0] * k + list(range(k))
+    for node in range(k - 1, 0, -1):
+        one, other = winners[2 * node], winners[2 * node + 1]
+        swap, known[node] = differ(one, other, 0)
+        winners[node], losers[node] = (other, one) if swap else (one, other)
+    run, shared = winners[1], 0
+    while shared >= 0:
+        yield run, heads[run], shared
+        heads[run], shared = next(ahead[run])
+        node = (run + k) >> 1
+        while node:
+            waiting = known[node]
+            if shared < waiting:
+                losers[node], run, known[node], shared = run, losers[node], shared, waiting
+            elif shared == waiting and 0 <= shared < width:
+                other = losers[node]
+                own, others = texts[run][heads[run] + shared], texts[other][heads[other] + shared]
+                if own == others:
+                    swap, known[node] = differ(run, other, shared)
+                else:  # mostly, the next byte decides
+                    swap = others < own
+                if swap:
+                    losers[node], run = run, other
+            node >>= 1
+
+
+def compare_by_merging(width: int, group: list[Context]) -> Iterator[tuple[int, int, int]]:
     """Windows of ``width`` bytes that start more than once among the contexts of one anchor."""
-    suffixes = sorted((context.units[i:i + width], at, i) for at, context in enumerate(group)
-                      for i in range(len(context.units) - width + 1))
     found = defaultdict(set)
-    for one, other in zip(suffixes, suffixes[1:]):
-        if one[0] == other[0]:
-            found[one[1]].add(one[2])
-            found[other[1]].add(other[2])
+    before = None
+    for at, i, shared in merge_runs(width, [read_run(width, context.units) for context in group]):
+        if shared == width:
+            found[before[0]].add(before[1])
+            found[at].add(i)
+        before = at, i
     for at, starts in found.items():
         first = last = None
         for i in sorted(starts):
@@ -59,7 +139,8 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
         return np.frombuffer(t.encode(), np.uint8)
 
     found = repeated_windows(rows, least_bytes, min(_ANCHOR_BYTES, least_bytes), lambda t: _BYTE_HASHES[units(t)], units,
-                             lambda group: compare_by_sorting(least_bytes, group), earlier_only=False)
+                             lambda group: compare_by_merging(least_bytes, group), earlier_only=False,
+                             pack=lambda context: front_coded_run(least_bytes, context))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
