@@ -113,16 +113,18 @@ def repeated_windows(docs: DataFrame, window: int, anchor: int, hashes: Callable
 
     filed = materialize(docs.sparkSession, docs.select("key", "doc_id", "text").mapInArrow(
         file, "key long, doc_id long, anchor long, context long, first int, last int"), "contexts")
-    kinds = filed.groupBy("anchor", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first", "last")).alias("one"))
+    # Written once, since several steps read a few columns or rows of it.
+    kinds = materialize(docs.sparkSession, filed.groupBy("anchor", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first", "last")).alias("one")), "kinds")
     whole = kinds.where("n > 1").select("anchor", "context", F.col("one.doc_id").alias("_earliest"),
                                         F.lit(None).cast("int").alias("_from"), F.lit(None).cast("int").alias("_to"))
 
-    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    differing = materialize(docs.sparkSession, kinds.join(
+        kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "anchor"), "differing")
 
-    def send(anchors: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """One of each kind of context of these anchors, cut from its text."""
-        places = kinds.join(anchors.select("anchor"), "anchor").select("anchor", "context", "one.*").groupBy("key").agg(
+    def send(some: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """One of each of these kinds of context, cut from its text."""
+        places = some.select("anchor", "context", "one.*").groupBy("key").agg(
             F.collect_list(F.struct("anchor", "context", "first", "last")).alias("places"))
         return docs.select("key", "doc_id", "text").join(places, "key").mapInArrow(cut, f"anchor long, context long, doc_id long, {schema}")
 
