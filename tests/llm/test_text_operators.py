@@ -334,3 +334,22 @@ def test_alike_sets_meet_within_reach(spark):
                 alike.add((a, b))
     assert alike and alike <= met
     assert len(met) < 120 * 119 // 2
+
+
+def test_merged_runs_are_in_order_and_know_their_shared_prefixes():
+    random = np.random.default_rng(3)
+    for _ in range(300):
+        width, letters = int(random.integers(1, 30)), int(random.integers(1, 4))
+        passage = random.integers(97, 97 + letters, 2 * width, np.uint8)
+        texts = []
+        for _ in range(random.integers(1, 9)):  # stretches of one passage, some with a changed byte
+            text = passage[random.integers(0, width + 1):].copy()
+            text[random.integers(0, len(text))] = 97
+            texts.append(text)
+        runs = [suffix_dedup.read_run(width, suffix_dedup.front_coded_run(width, text)) for text in texts]
+        merged = list(suffix_dedup.merge_runs(width, runs))
+        suffixes = [texts[at].tobytes()[i:i + width] for at, i, _ in merged]
+        assert suffixes == sorted(t.tobytes()[i:i + width] for t in texts for i in range(len(t) - width + 1))
+        assert len({(at, i) for at, i, _ in merged}) == len(merged)
+        for one, other, (_, _, shared) in zip(suffixes, suffixes[1:], merged[1:]):
+            assert one[:shared] == other[:shared] and one[shared:shared + 1] != other[shared:shared + 1] or shared == width and one == other
