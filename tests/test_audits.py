@@ -44,6 +44,19 @@ def test_city_hour_coverage_matches_statement(spark):
     assert_same(audits.run_city_hour_coverage(spark, base), duck(base), audit.CITY_HOUR_COVERAGE_SQL)
 
 
+def test_city_hour_coverage_sends_no_calendar_days(spark):
+    # Times made up for the test: the second city's last one lies far in the future, as misread milliseconds do.
+    seen = [("A", "2025-01-01 05:10:00"), ("A", "2025-01-01 05:50:00"), ("A", "2025-01-04 23:00:00"),
+            ("B", "2025-01-01 00:00:00"), ("B", "9025-01-01 00:00:00"), (None, "2025-01-01 00:00:00"), ("C", None)]
+    h = spark.createDataFrame(seen, "city string, t string").select("city", F.col("t").cast("timestamp").alias("observation_dt"))
+    got = audit.city_hour_coverage(h)
+    assert [(r.day.day, r.hours_covered, r.hours_missing, r.observations) for r in got.where("city = 'A'").orderBy("day").collect()] == [
+        (1, 1, 23, 2), (2, 0, 24, 0), (3, 0, 24, 0), (4, 1, 23, 1)]
+    days = (dt.date(9025, 1, 1) - dt.date(2025, 1, 1)).days + 1
+    assert got.where("city = 'B'").agg(F.count("day"), F.countDistinct("day"), F.sum("observations")).first()[:] == (days, days, 2)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _within_rank(values, got, p):
     values = sorted(values)
     n = len(values)
