@@ -22,6 +22,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from skyfold.functions.columns import HOT_CITY
+from skyfold.operators.calendars import each_day
 from skyfold.schemas import FORECAST_DOC_KEYS, OBSERVATION_DOC_KEYS
 
 LOOKBACK_DAYS = 14
@@ -30,9 +31,11 @@ SIGMAS = 3.0
 
 
 def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min_history: int = MIN_HISTORY,
-          sigmas: float = SIGMAS) -> DataFrame:
+          sigmas: float = SIGMAS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``mean``, ``stddev`` and ``is_anomaly`` to a dense ``keys..., day, value`` frame.
 
+    Columns named in ``keep`` are carried along behind them.
+
     The preceding values are ``lag(value, 1..lookback)`` over one sort per
     series; mean and two-pass sample deviation are plain arithmetic on them,
     so no per-row frame is re-aggregated.  A history whose values are all
@@ -40,7 +43,7 @@ def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min
     """
     w = Window.partitionBy(*keys).orderBy("day")
     v = F.col("value").cast("double")
-    lagged = series.select(*keys, "day", v.alias("value"),
+    lagged = series.select(*keys, *keep, "day", v.alias("value"),
                            *[F.lag(v, k).over(w).alias(f"_l{k}") for k in range(1, lookback + 1)])
     prev = [F.col(f"_l{k}") for k in range(1, lookback + 1)]
     n = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in prev), F.lit(0))
@@ -50,17 +53,41 @@ def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min
                   F.lit(0.0))
     constant = F.col("_lo") == F.col("_hi")
     sd = F.when(F.col("_n") > 1, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(squares / (F.col("_n") - 1))))
-    scored = lagged.select(*keys, "day", "value", *prev, F.when(n > 0, total / n).alias("mean"), n.alias("_n"), lo.alias("_lo"),
+    scored = lagged.select(*keys, *keep, "day", "value", *prev, F.when(n > 0, total / n).alias("mean"), n.alias("_n"), lo.alias("_lo"),
                            hi.alias("_hi"))
     # A sum of equal values divided by their number can miss the value by a rounding error.
-    scored = scored.select(*keys, "day", "value", F.when(constant, F.col("_lo")).otherwise(F.col("mean")).alias("mean"),
+    scored = scored.select(*keys, *keep, "day", "value", F.when(constant, F.col("_lo")).otherwise(F.col("mean")).alias("mean"),
                            sd.alias("stddev"), "_n")
     flag = (
         F.when(F.col("value").isNull() | (F.col("_n") < min_history), F.lit(False))
         .when(F.col("stddev") == 0, F.col("value") != F.col("mean"))
         .otherwise(F.abs(F.col("value") - F.col("mean")) > sigmas * F.col("stddev"))
     )
-    return scored.select(*keys, "day", "value", "mean", "stddev", F.coalesce(flag, F.lit(False)).alias("is_anomaly"))
+    return scored.select(*keys, "day", "value", "mean", "stddev", F.coalesce(flag, F.lit(False)).alias("is_anomaly"), *keep)
+
+
+def score_counts(daily: DataFrame, series: DataFrame, keys: list[str], first_day: _dt.date | None, as_of: _dt.datetime) -> DataFrame:
+    """What ``score`` gives for the daily counts of every series, on all days from ``first_day`` on, 0 where there is none.
+
+    A day is scored if it is one of the first or has a count on it or in the
+    days that it looks back on.  All others are 0 after nothing but 0, which is
+    never an anomaly; they are only written out, and not at all where just the
+    anomalies are asked for.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_complete_day(as_of))
+    counts = daily.select(*keys, F.col("day").alias("seen"), "value").unionByName(
+        series.select(*keys, first.alias("seen"), F.lit(0.0).alias("value"))).where(F.col("seen").between(first, last))
+    # The days before a count are what it is compared with.
+    near = counts.select("*", F.explode(F.sequence(F.date_sub("seen", LOOKBACK_DAYS), F.date_add("seen", LOOKBACK_DAYS))).alias("day")).where(
+        F.col("day").between(first, last)).groupBy(*keys, "day").agg(
+        F.sum(F.when(F.col("day") == F.col("seen"), F.col("value")).otherwise(0.0)).alias("value"),
+        F.bool_or(F.col("day") >= F.col("seen")).alias("scored"))
+    scored = score(near, keys, keep=("scored",)).where("scored").drop("scored")
+    following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    quiet = near.where("scored").select(*keys, F.date_add("day", 1).alias("first"), F.coalesce(F.date_sub(following, 1), last).alias("last"))
+    zero = F.lit(0.0)
+    return scored.unionByName(each_day(quiet, "first", "last").select(
+        *keys, "day", zero.alias("value"), zero.alias("mean"), zero.alias("stddev"), F.lit(False).alias("is_anomaly")))
 
 
 def last_complete_day(as_of: _dt.datetime) -> _dt.date:
@@ -173,8 +200,7 @@ def dimension_anomalies(observation_history: DataFrame, as_of: _dt.datetime,
              .groupBy(*dims, F.to_date("observation_dt").alias("day"))
              .agg(F.count(F.lit(1)).cast("double").alias("value")))
     first_day = h.agg(F.min(F.to_date("observation_dt"))).first()[0]
-    series = h.groupBy(*dims).agg(F.lit(first_day).cast("date").alias("first_day"))
-    return score(_dense(daily, dims, series, as_of, 0.0), dims)
+    return score_counts(daily, h.select(*dims).distinct(), dims, first_day, as_of)
 
 
 COLUMN_METRICS = ("null_count", "null_rate", "zero_count", "zero_rate", "min", "max", "average", "stddev",

@@ -65,6 +65,23 @@ def test_dimension_flags_a_combination_that_stops(spark):
     assert [(r.weather_main, r.day.day) for r in got] == [("Rain", 9)]
 
 
+def test_dimension_scores_equal_those_of_a_whole_calendar(spark):
+    h = _history(spark, [3, 0, 5] + [0] * 40 + [7] * 9 + [0] * 3 + [1] + [0] * 15 + [2] + [0] * 30)
+    as_of = dt.datetime(2025, 4, 20)
+    daily = h.groupBy("city", F.to_date("observation_dt").alias("day")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    calendar = h.select("city").distinct().select("city", F.explode(F.sequence(F.lit(dt.date(2025, 1, 1)), F.lit(dt.date(2025, 4, 19)))).alias("day"))
+    dense = calendar.join(daily, ["city", "day"], "left").withColumn("value", F.coalesce("value", F.lit(0.0)))
+    want, got = monitors.score(dense, ["city"]), monitors.dimension_anomalies(h, as_of, ("city",))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_dimension_anomalies_alone_need_no_calendar(spark):
+    h = _history(spark, [24] * 20)
+    flagged = monitors.dimension_anomalies(h, dt.datetime(2025, 3, 1)).where("is_anomaly")
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "Repartition" not in plan
+
+
 def test_freshness_sees_a_load_gap(spark):
     h = _history(spark, [24] * 12)
     gap = h.where(~((F.col("loaded_at") >= F.lit(dt.datetime(2025, 1, 10, 3)))
