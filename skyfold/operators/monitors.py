@@ -53,8 +53,9 @@ def score(series: DataFrame, keys: list[str], lookback: int = LOOKBACK_DAYS, min
                   F.lit(0.0))
     constant = F.col("_lo") == F.col("_hi")
     sd = F.when(F.col("_n") > 1, F.when(constant, F.lit(0.0)).otherwise(F.sqrt(squares / (F.col("_n") - 1))))
-    scored = lagged.select(*keys, *keep, "day", "value", *prev, F.when(n > 0, total / n).alias("mean"), n.alias("_n"), lo.alias("_lo"),
-                           hi.alias("_hi"))
+    # Made by a generator, these are computed once; a filter on the result would otherwise repeat them inside each other.
+    scored = lagged.select(*keys, *keep, "day", "value", *prev, F.inline(F.array(F.struct(
+        F.when(n > 0, total / n).alias("mean"), n.alias("_n"), lo.alias("_lo"), hi.alias("_hi")))))
     # A sum of equal values divided by their number can miss the value by a rounding error.
     scored = scored.select(*keys, *keep, "day", "value", F.when(constant, F.col("_lo")).otherwise(F.col("mean")).alias("mean"),
                            sd.alias("stddev"), "_n")
