@@ -72,7 +72,7 @@ def declared_tests(models: quality.Models, as_of: _dt.datetime, tags: Iterable[s
         "model", "column_name", "check_name", "failures", "severity")
     for monitor in MONITORS:
         if monitor.model in chosen:
-            found = found.unionByName(monitor.run(models, as_of).agg(F.count_if("is_anomaly").alias("failures")).select(
+            found = found.unionByName(monitor.run(models, as_of).where("is_anomaly").agg(F.count(F.lit(1)).alias("failures")).select(
                 F.lit(monitor.model).alias("model"), F.lit(monitor.column).alias("column_name"),
                 F.lit(monitor.name).alias("check_name"), "failures", F.lit(monitor.severity).alias("severity")))
     if "ods_weather_history" in chosen:
