@@ -24,22 +24,19 @@ DAILY_STATS = "dm_daily_stats"
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, wh: str) -> None:
     """Stage one micro-batch, upsert both histories, then refresh the daily mart."""
-    batch = batch.persist()
-    try:
-        obs_raw = batch.where(F.col("source") == "observation").drop("source")
-        fc_raw = batch.where(F.col("source") == "forecast").drop("source")
-        as_of = batch.agg(F.max("loaded_at")).first()[0]
-        if as_of is None:
-            return
-        history.upsert_observations(spark, staging.stage_observations(obs_raw), f"{wh}/{OBS_HISTORY}",
-                                    ordered_loads=False)
-        history.upsert_forecasts(spark, staging.stage_forecasts(fc_raw), f"{wh}/{FC_HISTORY}", ordered_loads=False)
-        # The mart opens only the dates that it looks back on, unless it is built for the first time.
-        since = day_start(as_of, marts.DAILY_STATS_LOOKBACK_DAYS).date() if tables.exists(spark, f"{wh}/{DAILY_STATS}") else None
-        obs = history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}", since)
-        marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of)
-    finally:
-        batch.unpersist()
+    # Not cached: a file's documents take many times its size in memory, and each step reads them once.
+    obs_raw = batch.where(F.col("source") == "observation").drop("source")
+    fc_raw = batch.where(F.col("source") == "forecast").drop("source")
+    as_of = batch.agg(F.max("loaded_at")).first()[0]
+    if as_of is None:
+        return
+    history.upsert_observations(spark, staging.stage_observations(obs_raw), f"{wh}/{OBS_HISTORY}",
+                                ordered_loads=False)
+    history.upsert_forecasts(spark, staging.stage_forecasts(fc_raw), f"{wh}/{FC_HISTORY}", ordered_loads=False)
+    # The mart opens only the dates that it looks back on, unless it is built for the first time.
+    since = day_start(as_of, marts.DAILY_STATS_LOOKBACK_DAYS).date() if tables.exists(spark, f"{wh}/{DAILY_STATS}") else None
+    obs = history.read_observation_history(spark, f"{wh}/{OBS_HISTORY}", since)
+    marts.refresh_daily_stats(spark, obs, f"{wh}/{DAILY_STATS}", as_of)
 
 
 def stream_refresh(spark: SparkSession, raw_current_weather: str, raw_forecasts: str, wh: str, checkpoint: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from skyfold.operators import serving
+from skyfold.operators import history, serving
 from skyfold.plans import streams
 from skyfold.plans.inputs import Inputs
 from skyfold.session import new_run_dir
@@ -117,3 +117,15 @@ def test_stream_ingest_keeps_responses_that_arrive_late(spark):
         p.where((F.unix_micros("requested_at") > mid) == newer).write.mode("append").parquet(f"{run}/inbox")
         got = ingest.stream_ingest(spark, f"{run}/inbox", f"{run}/out", f"{run}/ck")
     assert rows_of(got) == rows_of(_expected_documents(p))
+
+
+def test_refresh_keeps_no_raw_documents_in_memory(spark, tmp_path, monkeypatch):
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    before, during, upsert = cached(), [], history.upsert_observations
+    monkeypatch.setattr(history, "upsert_observations", lambda *args, **more: (during.append(cached()), upsert(*args, **more)))
+    i = Inputs(spark, data_dir("sf0.001"))
+    batch = i.raw_current_weather.selectExpr("*", "'observation' as source").unionByName(i.raw_forecasts.selectExpr("*", "'forecast' as source"))
+    refresh.refresh_batch(spark, batch, str(tmp_path / "warehouse"))
+    assert during == [before]
