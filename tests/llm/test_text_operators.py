@@ -353,3 +353,9 @@ def test_merged_runs_are_in_order_and_know_their_shared_prefixes():
         assert len({(at, i) for at, i, _ in merged}) == len(merged)
         for one, other, (_, _, shared) in zip(suffixes, suffixes[1:], merged[1:]):
             assert one[:shared] == other[:shared] and one[shared:shared + 1] != other[shared:shared + 1] or shared == width and one == other
+
+
+def test_a_filter_on_the_verdict_measures_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a b c", "host")], "doc_id long, text string, source string")
+    kept = host_rules.judge_documents(docs).where("kept").select(*docs.columns)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
