@@ -110,6 +110,16 @@ def test_replay_commits_and_resumes(spark, tmp_path):
     assert rows_of(history.read_observation_history(spark, hpath)) == rows_of(history.observation_history(stg))
 
 
+def test_a_commit_of_the_replay_takes_few_jobs(spark, tmp_path):
+    raw, n = Inputs(spark, data_dir("sf0.001")).raw_current_weather, []
+    for commits in (1, 5):
+        spark.sparkContext.setJobGroup(f"replay-{commits}", "counts jobs")
+        history.replay_batches(spark, raw, str(tmp_path / f"h{commits}"), str(tmp_path / f"log{commits}"), max_commits=commits)
+        n.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{commits}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 4 <= n[1] - n[0] <= 4 * 5
+
+
 def test_hourly_run_rerun_writes_nothing(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     from skyfold.session import new_run_dir

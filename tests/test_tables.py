@@ -56,3 +56,11 @@ def test_far_off_dates_share_a_few_labels(spark):
     assert len(labels) == 32
     one = spark.sql("select date'2025-11-01' as day union all select null").select(day_label(F.col("day"))).collect()
     assert {r[0] for r in one} == {"2025-11-01", None}
+
+
+def test_chosen_partitions_are_read_with_their_label(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n long, day string")
+    tables.replace_table(spark, rows, f"{tmp_path}/t", "day")
+    for labels, want in ((["a", None, "absent"], [(1, "a"), (2, None)]), (["absent"], [])):
+        got = tables.read_partitions(spark, f"{tmp_path}/t", rows.schema, "day", labels)
+        assert sorted(tuple(r) for r in got.collect()) == want
