@@ -29,7 +29,10 @@ def _missed(spark: SparkSession, docs: DataFrame, at: str, target: str, as_of: _
         docs = docs.where(F.to_date(at) >= F.lit(first_day))
     if last_day is not None:
         docs = docs.where(F.to_date(at) <= F.lit(last_day))
-    return raw_envelope(docs.dropDuplicates(["_id"]), as_of).join(tables.read_table(spark, target, RAW).select("id"), "id", "left_anti")
+    # The few missed ones are found first; only they are written as JSON.
+    held = tables.read_table(spark, target, RAW).select("id")
+    missed = docs.join(held, F.col("_id").cast("string") == F.col("id"), "left_anti")
+    return raw_envelope(missed.dropDuplicates(["_id"]), as_of)
 
 
 def _labels(days: DataFrame, day: str) -> list:

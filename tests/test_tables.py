@@ -58,6 +58,12 @@ def test_far_off_dates_share_a_few_labels(spark):
     assert {r[0] for r in one} == {"2025-11-01", None}
 
 
+def test_a_date_of_a_new_table_is_one_file(spark, tmp_path):
+    rows = spark.range(400, numPartitions=8).selectExpr("id", "cast(id % 3 as string) as day")
+    folder = tmp_path / tables.build_table(rows, f"{tmp_path}/t", "day")
+    assert [len(list(day.glob("*.parquet"))) for day in folder.glob("day=*")] == [1, 1, 1]
+
+
 def test_chosen_partitions_are_read_with_their_label(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "n long, day string")
     tables.replace_table(spark, rows, f"{tmp_path}/t", "day")
