@@ -56,12 +56,13 @@ def test_incremental_upsert_reads_only_touched_partitions(spark, tmp_path):
     from skyfold.operators import history
     from skyfold.plans.inputs import Inputs
     from skyfold.schemas import OBSERVATION_HISTORY
+    from skyfold.sources import tables
 
     i = Inputs(spark, data_dir("sf0.001"))
     path = str(tmp_path / "h")
     history.upsert_observations(spark, i.stg_observations, path)
     schema = T.StructType(OBSERVATION_HISTORY.fields + [T.StructField(history.OBS_PARTITION, T.StringType())])
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(tables.located(spark, path))
     picked = history.read_partitions(table, history.OBS_PARTITION, ["2025-11-02"])
     plan = _plan(picked)
     assert "PartitionFilters: [" in plan and "observation_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
