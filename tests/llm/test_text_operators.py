@@ -257,6 +257,17 @@ def test_encoding_equals_the_reference_library(spark, docs, texts):
     assert same.count() == len(texts)
 
 
+def test_encoding_merges_a_repeated_word_once(spark, monkeypatch):
+    codec = byte_bpe.ByteBpe(byte_bpe.serialise_model(byte_bpe.read_ranks(spark, vocabulary_path())))
+    learned, learn = [], codec._learn
+    monkeypatch.setattr(codec, "_learn", lambda parts: (learned.extend(parts), learn(parts)))
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED", 8)
+    texts = [[f" often{'xyz'[i % 3]}q rare{i}", " oftenxq oftenyq oftenzq 😀"] for i in range(40)]
+    ids = [codec.encode(some) for some in texts]
+    assert [codec.decode(of).to_pylist() for of in ids] == [[text.encode() for text in some] for some in texts]
+    assert [learned.count(f" often{c}q") for c in "xyz"] == [1, 1, 1]
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     pages = spark.createDataFrame(
         [(1, "http://a/ b\n", "x" * 1500), (2, None, "x" * 1500), (3, "u", "short"), (4, "u", "short"), (5, "u", None),
