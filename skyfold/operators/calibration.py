bias_corrected_forecasts: keep one running total of known errors

Symptom: the query wrote 483 MB of shuffle data for 0.02 GB of input, since each forecast was looked up in running totals at both ends of its 30-day window and then joined to what was found.
Evidence: on 1.3 million forecasts, the totals, their ends and the joins between them moved about 2.9 million rows several times; the joins were the slowest stages.
Fix: an error is now added to the total when it is learned and taken off when it is too old, so one window function over a city, lead time and day puts what is known beside each forecast, without a join; results are the same, also for repeated ids and forecasts without a city.
Effect: at 1 GB of input CPU 1398 -> 606 s, shuffle 6.82 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.65 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 6535 -> 2144 s, shuffle 42.09 -> 12.21 GB, spill 3.04 -> 0.00 GB, read 6.22 -> 4.56 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 1356 -> 648 s, shuffle 6.82 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.65 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -1,10 +1,10 @@
 """Learn from past forecasts: correct their mean error, and compare stated chances of rain with what came.
 
 The errors known when a forecast was issued are a sum over a window of time.  It
-is the difference of two running totals, which are kept within days and carried
-from day to day, so no task sorts all forecasts of a city.  Errors are summed as
-decimals: differences of such totals are exact, and past errors of zero leave a
-forecast as it is.
+is a running total, to which errors are added and from which old ones are taken
+off again.  The total is kept within days and carried from day to day, so no task
+sorts all forecasts of a city.  Errors are summed as decimals: adding and taking
+off is exact, and past errors of zero leave a forecast as it is.
 """
 
 from __future__ import annotations
@@ -28,34 +28,38 @@ def _total(c: str | Column) -> Column:
 
 
 def _known_errors(errors: DataFrame, issues: DataFrame, past_days: int) -> DataFrame:
-    """Number and sum of the errors that were learned in the days up to each issue.
+    """``issues`` with the number (``known``) and sum (``known_total``) of the errors learned in the days up to each.
 
     ``errors`` has ``at`` and ``error``, ``issues`` has ``issued``, all times in
-    microseconds; both have ``city`` and ``lead_hours``.
+    microseconds; both have ``city`` and ``lead_hours``.  An error is added when
+    it is learned and taken off when it is too old, so what is known is a
+    running total of these changes.  Each day starts with the total of the days
+    before it.
     """
     group = ["city", "lead_hours"]
-    ends = issues.withColumn("end", F.explode(F.array(
-        F.struct(F.col("issued").alias("at"), F.lit(1).alias("sign")),
-        F.struct((F.col("issued") - past_days * _DAY - 1).alias("at"), F.lit(-1).alias("sign")))))
-    ends = ends.select(*group, "issued", "end.at", "end.sign")
-    moments = (
-        errors.select(*group, "at", F.lit(1).alias("n"), "error")
-        .unionByName(ends.select(*group, "at", F.lit(0).alias("n"), F.lit(0).cast(_EXACT).alias("error")))
-        .groupBy(*group, "at").agg(F.sum("n").alias("n"), _total("error").alias("total"))
-        .withColumn("day", F.floor(F.col("at") / _DAY))
-    )
-    in_day = Window.partitionBy(*group, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    day = F.floor(F.col("moment") / _DAY).alias("day")
+    learned = errors.groupBy(*group, "at").agg(F.count("error").alias("n"), _total("error").alias("total"))
+    too_old = F.col("at") + past_days * _DAY + 1
+    changes = learned.select(*group, F.stack(F.lit(2), "at", "n", "total", too_old, -F.col("n"), -F.col("total")).alias(
+        "moment", "n", "total")).select("*", day)
+    issues = issues.withColumn("moment", F.col("issued")).select("*", day)
+
     earlier_days = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy(*group, "day").agg(F.sum("n").alias("n"), _total("total").alias("total")).select(
-        *group, "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum("total").over(earlier_days).cast(_EXACT), F.lit(0).cast(_EXACT)).alias("total_before"))
-    running = moments.select(*group, "day", "at", F.sum("n").over(in_day).alias("n"),
-                             F.sum("total").over(in_day).cast(_EXACT).alias("total")).join(days, [*group, "day"])
-    until = running.select(*group, "at", (F.col("n") + F.col("n_before")).alias("n"),
-                           (F.col("total") + F.col("total_before")).cast(_EXACT).alias("total"))
-    return ends.join(until, [*group, "at"]).groupBy(*group, "issued").agg(
-        F.sum(F.col("sign") * F.col("n")).alias("known"),
-        _total(F.when(F.col("sign") > 0, F.col("total")).otherwise(-F.col("total"))).alias("known_total"))
+    days = (
+        changes.select(*group, "day", "n", "total")
+        .unionByName(issues.select(*group, "day", F.lit(0).alias("n"), F.lit(0).cast(_EXACT).alias("total")))
+        .groupBy(*group, "day").agg(F.sum("n").alias("n"), _total("total").alias("total"))
+    )
+    # Without a moment, these come first in their day.
+    starts = days.select(*group, "day", F.sum("n").over(earlier_days).alias("n"),
+                         F.sum("total").over(earlier_days).cast(_EXACT).alias("total"))
+    until = Window.partitionBy(*group, "day").orderBy(F.col("moment").asc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (
+        issues.unionByName(changes, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
+        .withColumns({"known": F.coalesce(F.sum("n").over(until), F.lit(0)), "known_total": F.sum("total").over(until).cast(_EXACT)})
+        .where("issued is not null").drop("moment", "day", "n", "total")
+    )
 
 
 def bias_corrected_forecasts(judged: DataFrame, past_days: int = PAST_DAYS) -> DataFrame:
@@ -74,14 +78,11 @@ def bias_corrected_forecasts(judged: DataFrame, past_days: int = PAST_DAYS) -> D
         F.unix_micros("issued_at").alias("issued"), F.unix_micros("learned_at").alias("at"),
         F.when(usual, F.col("temp_error")).cast(_EXACT).alias("error"),
         (F.col("forecast_dt") > F.col("collection_dt")).alias("ahead"))
-    issued = rows.where("ahead")
-    known = _known_errors(rows.dropna(subset=["city", "at", "error"]),
-                          issued.where("city is not null").select("city", "lead_hours", "issued").distinct(), past_days)
-    own = F.col("known").isNotNull() & F.col("error").isNotNull() & F.col("at").between(F.col("issued") - past_days * _DAY, F.col("issued"))
-    own = F.coalesce(own, F.lit(False))
-    pairs = F.coalesce("known", F.lit(0)) - own.cast("long")
-    total = F.col("known_total") - F.when(own, F.col("error")).otherwise(F.lit(0).cast(_EXACT))
-    out = issued.join(known, ["city", "lead_hours", "issued"], "left").withColumn("pairs", pairs).withColumn(
+    own = F.when(F.col("city").isNotNull() & F.col("at").between(F.col("issued") - past_days * _DAY, F.col("issued")), F.col("error"))
+    issued = rows.where("ahead").withColumn("own_error", own).drop("at", "error", "ahead")
+    known = _known_errors(rows.dropna(subset=["city", "at", "error"]), issued, past_days)
+    total = F.col("known_total") - F.coalesce("own_error", F.lit(0).cast(_EXACT))
+    out = known.withColumn("pairs", F.col("known") - F.col("own_error").isNotNull().cast("long")).withColumn(
         "bias", F.when(F.col("pairs") > 0, total.cast("double") / F.col("pairs")))
     return out.select(
         "forecast_id", "city", "forecast_dt", F.col("issued_at").alias("collection_dt"), "lead_hours", "temp_forecast",

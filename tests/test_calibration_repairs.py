@@ -68,6 +68,34 @@ def test_known_errors_by_brute_force(spark, seed):
         assert one.temp_corrected == (None if forecast is None else pytest.approx(forecast - (one.bias or 0)))
 
 
+JUDGED = ("forecast_id string, city string, forecast_dt long, collection_dt long, issued_at timestamp, learned_at timestamp, "
+          "temp_forecast double, temp_actual double, temp_error double")
+
+
+def test_known_errors_are_added_without_a_join(spark, tmp_path):
+    """Running totals stand beside the forecasts, which are sent over the network once for them."""
+    spark.createDataFrame([], JUDGED).write.parquet(str(tmp_path / "judged"))
+    judged = spark.read.schema(JUDGED).parquet(str(tmp_path / "judged"))
+    plan = calibration.bias_corrected_forecasts(judged)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Window" in plan
+
+
+def test_forecasts_that_come_twice_and_those_without_a_city(spark):
+    """Copies know each other's errors but not their own; to the microsecond, an error counts for the whole window."""
+    month, late = 30 * 86400, dt.timedelta(microseconds=1)
+
+    def row(name, city, issued, learned, error):
+        return (name, city, int(issued.timestamp()) + 3600, int(issued.timestamp()), issued, learned, 5.0, None if error is None else 5.0 - error, error)
+
+    first = row("first", "a", at(START), at(START), 2.0)
+    rows = [first, first, row("last", "a", at(START + month), None, None), row("late", "a", at(START + month) + late, None, None),
+            row("early", "a", at(START) - late, None, None), row("none", None, at(START), at(START), 2.0), row("alone", "b", at(START), at(START), 2.0)]
+    got = calibration.bias_corrected_forecasts(spark.createDataFrame(rows, JUDGED)).collect()
+    assert sorted((x.forecast_id, x.pairs, x.bias, x.temp_corrected) for x in got) == [
+        ("alone", 0, None, 5.0), ("early", 0, None, 5.0), ("first", 1, 2.0, 3.0), ("first", 1, 2.0, 3.0), ("last", 2, 2.0, 3.0),
+        ("late", 0, None, 5.0), ("none", 0, None, 5.0)]
+
+
 def test_faultless_past_changes_nothing(spark):
     rows = [(str(n), "a", START + n * 3600 + 60, START + n * 3600, at(START + n * 3600), at(START + n * 3600 + 60), 0.1 * n, 0.1 * n, 0.0)
             for n in range(40)]
