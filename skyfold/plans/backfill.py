@@ -71,11 +71,15 @@ def backfill_late_documents(spark: SparkSession, wh: str, current_weather: DataF
     """
     plan = f"{wh}/{PLANS}/{int(as_of.timestamp() * 1_000_000)}"
     targets = {"raw_current_weather": (current_weather, "collected_ts"), "raw_forecasts": (forecasts, "collection_dt")}
-    if not tables.complete(spark, f"{plan}/before"):  # nothing was changed yet
+    begun = tables.complete(spark, f"{plan}/before")
+    if not begun:  # nothing was changed yet
         for name, (docs, at) in targets.items():
             _missed(spark, docs, at, f"{wh}/{name}", as_of, first_day, last_day).write.mode("overwrite").parquet(f"{plan}/{name}")
     missed = {name: spark.read.schema(RAW).parquet(f"{plan}/{name}") for name in targets}
-    waiting = {name: rows.join(tables.read_table(spark, f"{wh}/{name}", RAW).select("id"), "id", "left_anti") for name, rows in missed.items()}
+    waiting = missed
+    if begun:  # the raw tables may hold some of them by now
+        waiting = {name: tables.materialize(spark, rows.join(tables.read_table(spark, f"{wh}/{name}", RAW).select("id"), "id", "left_anti").select(
+            *RAW.names), "backfill-envelopes") for name, rows in missed.items()}
     report = ["day", "city", *[f"{c}_{when}" for c in ("observations", "avg_temp", "forecasts") for when in ("before", "after")]]
     if all(rows.isEmpty() for rows in waiting.values()):
         return spark.createDataFrame([], "day date, city string, observations_before long, observations_after long, "
@@ -84,9 +88,10 @@ def backfill_late_documents(spark: SparkSession, wh: str, current_weather: DataF
     obs = tables.materialize(spark, staging.stage_observations(missed["raw_current_weather"]), "backfill-observations")
     fc = tables.materialize(spark, staging.stage_forecasts(missed["raw_forecasts"]), "backfill-forecasts")
     observed = obs.select(marts.day_of("observation_dt").alias("day"), "city").distinct()
-    affected = observed.union(fc.select(marts.day_of("forecast_timestamp").alias("day"), "city")).distinct()
+    affected = tables.materialize(
+        spark, observed.union(fc.select(marts.day_of("forecast_timestamp").alias("day"), "city")).distinct(), "backfill-days")
     labels = _labels(affected, "day")
-    if not tables.complete(spark, f"{plan}/before"):
+    if not begun:
         _state(spark, wh, affected, labels).write.mode("overwrite").parquet(f"{plan}/before")
 
     history.upsert_observations(spark, obs, f"{wh}/{OBS_HISTORY}", ordered_loads=False)
@@ -106,7 +111,7 @@ def backfill_late_documents(spark: SparkSession, wh: str, current_weather: DataF
         "n.day", "n.city", *[F.col(f"{side}.{c}").alias(f"{c}_{when}") for c in ("observations", "avg_temp", "forecasts")
                              for side, when in (("b", "before"), ("n", "after"))]).select(*report), "backfill-report")
     for name, rows in waiting.items():
-        tables.append(tables.materialize(spark, rows.select(*RAW.names), "backfill-envelopes"), f"{wh}/{name}")
+        tables.append(rows, f"{wh}/{name}")
     return changes
 
 

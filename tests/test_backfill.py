@@ -90,3 +90,28 @@ def test_a_stopped_backfill_is_continued(spark, warehouse, monkeypatch, module,
     got = backfill.backfill_late_documents(spark, warehouse, *missed(spark), as_of)
     assert [tuple(r) for r in got.collect()] == [WANT]
     assert tables.read_table(spark, f"{warehouse}/raw_current_weather", RAW).where(F.col("id") == "late").count() == 1
+
+
+def test_a_backfill_stopped_between_the_raw_tables_is_continued(spark, warehouse, monkeypatch):
+    as_of, append = LOADED + dt.timedelta(hours=1), tables.append
+
+    def stop(rows, path, *args, **kwargs):
+        if path.endswith("raw_forecasts"):
+            raise RuntimeError("stopped for the test")
+        append(rows, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "append", stop)
+        with pytest.raises(RuntimeError):
+            backfill.backfill_late_documents(spark, warehouse, *missed(spark), as_of)
+    assert [tuple(r) for r in backfill.backfill_late_documents(spark, warehouse, *missed(spark), as_of).collect()] == [WANT]
+    for name in ("raw_current_weather", "raw_forecasts"):
+        assert tables.read_table(spark, f"{warehouse}/{name}", RAW).where(F.col("id") == "late").count() == 1
+
+
+def test_raw_tables_are_searched_once(spark, warehouse, monkeypatch):
+    """Only a continued run has to ask again which documents the raw tables hold."""
+    read, opened = tables.read_table, []
+    monkeypatch.setattr(tables, "read_table", lambda spark, path, schema: opened.append(path.rsplit("/", 1)[1]) or read(spark, path, schema))
+    assert backfill.backfill_late_documents(spark, warehouse, *missed(spark), LOADED + dt.timedelta(hours=1)).count() == 1
+    assert sorted(name for name in opened if name.startswith("raw_")) == ["raw_current_weather", "raw_forecasts"]
