@@ -102,6 +102,8 @@ def load_raw(spark: SparkSession, batch: DataFrame, path: str, loaded_at: _dt.da
     skipped counts.  Rows that reached the table by other means carry no
     collection time and are always compared.
     """
+    # The batch is selected from the whole store, or parsed from responses, and used several times below.
+    batch = tables.materialize(spark, batch, "load-batch")
     at = collected_at(batch)
     once = batch.dropDuplicates(["_id"])
     new = raw_envelope(once, loaded_at, F.col(at).alias("collected_at"))

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyfold.plans import collection
 from skyfold.schemas import API_PAYLOADS
@@ -110,6 +111,25 @@ def test_raw_load_first_write_wins(spark, tmp_path):
     assert "created_at" in json.loads(rows[0].doc)
 
 
+def test_raw_load_selects_its_batch_once(spark, tmp_path):
+    """Ids that repeat within the batch, or are stored already, count as skipped."""
+    from skyfold.schemas import CURRENT_WEATHER
+    from skyfold.sources import landing
+
+    selected = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def select(_id):
+        selected.add(1)
+        return True
+
+    docs = spark.createDataFrame([dict({f.name: None for f in CURRENT_WEATHER.fields}, _id=i, collected_ts=T0) for i in "aabc"], CURRENT_WEATHER)
+    path = str(tmp_path / "raw")
+    landing.load_raw(spark, docs.where("_id = 'c'"), path, T0)
+    assert landing.load_raw(spark, docs.where(select("_id")), path, T0) == {"existing": 1, "inserted": 2, "skipped": 2}
+    assert selected.value == 4
+
+
 def test_bodies_must_be_one_object_and_times_whole_seconds(spark):
     # Made-up response bodies for the test.
     good = {"name": "Oslo", "dt": 1762000000, "main": {"temp": 1.0}, "weather": [{"main": "Snow"}]}
